@@ -108,8 +108,9 @@ def scenario_grid(econ_with_yield: DataFrame, scenarios: DataFrame) -> DataFrame
             )
         )
     ).scalar()
-    applicable = F.filter(params, lambda s: s["m"].isNull() | (s["m"] == F.col("month")))
-    rows = econ_with_yield.select("*", F.explode(applicable).alias("s"))
+    with_params = econ_with_yield.withColumn("_params", params)
+    applicable = F.filter(F.col("_params"), lambda s: s["m"].isNull() | (s["m"] == F.col("month")))
+    rows = with_params.select("*", F.explode(applicable).alias("s")).drop("_params")
     return scenario_rows(rows, F.col("s.id"), F.col("s.fuel"), F.col("s.lf"))
 
 
