@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import guarded_ratio
-from skyledger.plans.segments import MARKET_KEYS
+from skyledger.plans.segments import FACT_SEGMENTS_ALL_CARRIERS_SQL, MARKET_KEYS
 
 
 def carrier_market_share(segments_all: DataFrame) -> DataFrame:
@@ -62,3 +62,21 @@ def carrier_unit_benchmark(econ_all: DataFrame) -> DataFrame:
     )
     unranked = g.where(F.col("casm").isNull()).withColumn("casm_rank", F.lit(None).cast("int"))
     return ranked.unionByName(unranked)
+
+
+# Reference SQL (DuckDB) for carrier passenger shares per directed market and month.
+CARRIER_MARKET_SHARE_SQL = f"""WITH seg AS ({FACT_SEGMENTS_ALL_CARRIERS_SQL}),
+m AS (SELECT carrier, month, origin, dest, SUM(pax) AS pax FROM seg GROUP BY ALL)
+SELECT month, origin, dest, carrier, pax, SUM(pax) OVER w AS market_pax,
+       CASE WHEN SUM(pax) OVER w <> 0 THEN pax / SUM(pax) OVER w END AS share,
+       CAST(row_number() OVER (PARTITION BY month, origin, dest ORDER BY pax DESC, carrier) AS INTEGER) AS rank
+FROM m WINDOW w AS (PARTITION BY month, origin, dest)
+"""
+
+# Reference SQL for competition per directed market and month.
+MARKET_CONCENTRATION_SQL = f"""WITH s AS ({CARRIER_MARKET_SHARE_SQL})
+SELECT month, origin, dest, COUNT(*) FILTER (WHERE pax > 0) AS carriers,
+       arg_min(carrier, rank) AS leader, arg_min(share, rank) AS leader_share,
+       10000.0 * SUM(share * share) AS hhi
+FROM s WHERE market_pax > 0 GROUP BY month, origin, dest
+"""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import guarded_ratio
 from skyledger.functions.rules import COST_COLUMNS, DEFAULT_RULES, POOL_COLUMNS, AllocationRules
 from skyledger.operators.allocation import allocate
-from skyledger.plans.segments import MARKET_KEYS, SEGMENT_COLUMNS, fuel_driver
+from skyledger.plans.fares import FARES_TRAFFIC_SQL_BODY
+from skyledger.plans.financials import FACT_FINANCIALS_SQL_BODY, MONTHLY_FUEL_SQL_BODY, MONTHLY_OPEX_SQL_BODY
+from skyledger.plans.segments import FACT_SEGMENTS_SQL_BODY, MARKET_KEYS, SEGMENT_COLUMNS, fuel_driver
 from skyledger.sources.tables import ECONOMICS_COLUMNS
 
 COST_ORDER = ["fuel_cost", "labor_cost", "maint_cost", "station_cost"]
@@ -102,3 +104,66 @@ def allocate_month(
     """
     m = F.col("month") == F.lit(month)
     return route_economics(segments.where(m), financials.where(m), fares.where(m), rules)
+
+
+# Reference SQL (DuckDB) for route economics of carrier WN: common table
+# expressions ending in ``econ_y`` (economics plus the yield used) and ``econ``.
+_BURN_CASE = (
+    "CASE fleet_type WHEN 'B737-700' THEN 800.0 WHEN 'B737-800' THEN 880.0 "
+    "WHEN 'B737-8' THEN 890.0 ELSE 800.0 END"
+)
+ECONOMICS_SQL_CTES = f"""
+seg AS ({FACT_SEGMENTS_SQL_BODY}),
+fuel AS ({MONTHLY_FUEL_SQL_BODY}),
+opex AS ({MONTHLY_OPEX_SQL_BODY}),
+fin AS ({FACT_FINANCIALS_SQL_BODY}),
+ft AS ({FARES_TRAFFIC_SQL_BODY}),
+fares AS (SELECT month, origin, dest, yield_est, avg_fare, pax, coverage, confidence FROM ft),
+eb AS (
+  SELECT s.*, COALESCE(f.yield_est, 0.125) AS yield_used, s.block_hours * ({_BURN_CASE}) AS fuel_driver
+  FROM seg s LEFT JOIN fares f ON s.month = f.month AND s.origin = f.origin AND s.dest = f.dest
+),
+tot AS (
+  SELECT month, SUM(fuel_driver) AS t_fd, SUM(block_hours) AS t_bh, SUM(departures) AS t_dep, SUM(pax) AS t_pax
+  FROM eb GROUP BY month
+),
+sh AS (
+  SELECT eb.*, fin.fuel_expense, fin.labor_expense, fin.maint_expense, fin.station_other,
+         CASE WHEN t_fd > 0 THEN fuel_driver / t_fd ELSE 0.0 END AS s_fd,
+         CASE WHEN t_bh > 0 THEN block_hours / t_bh ELSE 0.0 END AS s_bh,
+         CASE WHEN t_dep > 0 THEN departures / t_dep ELSE 0.0 END AS s_dep,
+         CASE WHEN t_pax > 0 THEN pax / t_pax ELSE 0.0 END AS s_pax
+  FROM eb JOIN tot ON eb.month = tot.month JOIN fin ON eb.month = fin.month
+),
+c AS (
+  SELECT month, origin, dest, fleet_type, departures, block_hours, ASMs, RPMs, pax, yield_used,
+         RPMs * yield_used AS revenue,
+         fuel_expense * (1.0 * s_fd) AS fuel_cost,
+         labor_expense * (0.7 * s_bh + 0.3 * s_dep) AS labor_cost,
+         maint_expense * (1.0 * s_bh + 0.0 * s_dep) AS maint_cost,
+         station_other * (0.5 * s_dep + 0.5 * s_pax) AS station_cost
+  FROM sh
+),
+k AS (SELECT *, fuel_cost + labor_cost + maint_cost + station_cost AS total_cost FROM c),
+econ_y AS (
+  SELECT month, origin, dest, fleet_type, departures, block_hours, ASMs, RPMs, pax, revenue,
+         CASE WHEN ASMs > 0 THEN revenue / ASMs END AS rasm,
+         fuel_cost, labor_cost, maint_cost, station_cost, total_cost,
+         CASE WHEN ASMs > 0 THEN total_cost / ASMs END AS casm,
+         revenue - total_cost AS margin,
+         CASE WHEN ASMs > 0 THEN (revenue - total_cost) / ASMs END AS margin_per_ASM,
+         yield_used
+  FROM k
+),
+econ AS (
+  SELECT month, origin, dest, fleet_type, departures, block_hours, ASMs, RPMs, pax, revenue, rasm,
+         fuel_cost, labor_cost, maint_cost, station_cost, total_cost, casm, margin, margin_per_ASM
+  FROM econ_y
+)
+"""
+
+# Reference SQL for route economics of carrier WN, all months.
+ROUTE_ECONOMICS_SQL = f"WITH {ECONOMICS_SQL_CTES} SELECT * FROM econ"
+
+# Reference SQL for the economics of one month (2023-07).
+ALLOCATE_MONTH_SQL = f"WITH {ECONOMICS_SQL_CTES} SELECT * FROM econ WHERE month = '2023-07'"

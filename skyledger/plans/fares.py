@@ -23,7 +23,7 @@ from skyledger.functions.expressions import (
     stage_bin,
 )
 from skyledger.functions.rules import CONFIDENCE_LABELS, FALLBACK_MONTH_SHARE, FALLBACK_YIELD, STAGE_LABELS
-from skyledger.plans.segments import MARKET_KEYS
+from skyledger.plans.segments import FACT_SEGMENTS_SQL_BODY, MARKET_KEYS
 from skyledger.sources.conform import (
     DB1B_AVERAGE_FARE,
     DB1B_CARRIER,
@@ -227,3 +227,50 @@ FARES_TRAFFIC_SQL_BODY = f"""
          RPMs, seg_pax
   FROM cv
 """
+
+# Reference SQL for the monthly fare table of carrier WN.
+FACT_FARES_SQL = f"""
+WITH seg AS ({FACT_SEGMENTS_SQL_BODY}),
+ft AS ({FARES_TRAFFIC_SQL_BODY})
+SELECT month, origin, dest, yield_est, avg_fare, pax, coverage, confidence FROM ft
+"""
+
+# Reference SQL for the per-month confidence-band summary of carrier WN's fares.
+FARE_CONFIDENCE_SUMMARY_SQL = f"""
+WITH seg AS ({FACT_SEGMENTS_SQL_BODY}),
+ft AS ({FARES_TRAFFIC_SQL_BODY}),
+grid AS (SELECT m.month, b.confidence FROM (SELECT DISTINCT month FROM ft) m,
+         (VALUES ('low'), ('medium'), ('high')) b(confidence)),
+c AS (SELECT month, confidence, COUNT(*) AS markets, SUM(pax) AS pax,
+             COUNT(*) FILTER (WHERE coverage > 0) AS flown_markets FROM ft GROUP BY ALL)
+SELECT g.month, g.confidence, COALESCE(c.markets, 0) AS markets, COALESCE(c.pax, 0.0) AS pax,
+       COALESCE(c.flown_markets, 0) AS flown_markets
+FROM grid g LEFT JOIN c USING (month, confidence)
+"""
+
+# Reference SQL for fare markets of WN that it did not fly nonstop.
+UNFLOWN_FARE_MARKETS_SQL = f"""
+WITH seg AS ({FACT_SEGMENTS_SQL_BODY}),
+ft AS ({FARES_TRAFFIC_SQL_BODY})
+SELECT month, origin, dest, pax, avg_fare FROM ft
+WHERE NOT EXISTS (SELECT 1 FROM seg s WHERE s.month = ft.month AND s.origin = ft.origin AND s.dest = ft.dest)
+"""
+
+STAGE_BIN_SQL_CASE = (
+    "CASE WHEN {x} > -1 AND {x} <= 250 THEN '<250' WHEN {x} > 250 AND {x} <= 500 THEN '250-500' "
+    "WHEN {x} > 500 AND {x} <= 750 THEN '500-750' WHEN {x} > 750 AND {x} <= 1000 THEN '750-1000' "
+    "WHEN {x} > 1000 AND {x} <= 1500 THEN '1000-1500' WHEN {x} > 1500 AND {x} <= 2000 THEN '1500-2000' "
+    "WHEN {x} > 2000 AND {x} <= 3000 THEN '2000-3000' WHEN {x} > 3000 AND {x} <= 5000 THEN '3000-5000' END"
+)
+
+# Reference SQL for fare yield and fare by stage band per month (carrier WN).
+FARE_STAGE_CURVE_SQL = f"""
+WITH seg AS ({FACT_SEGMENTS_SQL_BODY}),
+ft AS ({FARES_TRAFFIC_SQL_BODY}),
+b AS (SELECT *, {STAGE_BIN_SQL_CASE.format(x='(RPMs / seg_pax)')} AS stage_bin FROM ft WHERE seg_pax > 0)
+SELECT month, stage_bin, COUNT(*) AS markets, SUM(pax) AS fare_pax,
+       CASE WHEN SUM(RPMs) > 0 THEN SUM(yield_est * RPMs) / SUM(RPMs) END AS mean_yield,
+       CASE WHEN SUM(pax) FILTER (WHERE avg_fare IS NOT NULL) > 0
+            THEN SUM(avg_fare * pax) FILTER (WHERE avg_fare IS NOT NULL) / SUM(pax) FILTER (WHERE avg_fare IS NOT NULL) END AS mean_fare
+FROM b WHERE stage_bin IS NOT NULL GROUP BY month, stage_bin
+"""

@@ -22,6 +22,7 @@ from skyledger.functions.expressions import (
     quarter_months,
 )
 from skyledger.functions.rules import THOUSANDS_THRESHOLD
+from skyledger.plans.segments import FACT_SEGMENTS_SQL_BODY
 from skyledger.sources.conform import (
     DB1B_CARRIER,
     OPEX_POOLS,
@@ -240,3 +241,9 @@ def _financials_ctes(seg_body: str) -> str:
         f"seg AS ({seg_body}), fuel AS ({MONTHLY_FUEL_SQL_BODY}), opex AS ({MONTHLY_OPEX_SQL_BODY}), "
         f"fin AS ({FACT_FINANCIALS_SQL_BODY})"
     )
+
+# Reference SQL for the monthly pools of the flown months of carrier WN.
+FACT_FINANCIALS_SQL = f"""
+WITH {_financials_ctes(FACT_SEGMENTS_SQL_BODY)}
+SELECT * FROM fin
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from skyledger.functions.expressions import index_to_month, month_index
 from skyledger.operators.regression import least_norm_solve, two_driver_solution, two_driver_sums
-from skyledger.plans.segments import driver_totals
+from skyledger.plans.fares import FARES_TRAFFIC_SQL_BODY
+from skyledger.plans.segments import FACT_SEGMENTS_SQL_BODY, driver_totals
 
 FIT_POOLS = {
     "labor": ("labor_expense", "block_hours", "departures"),
@@ -159,3 +160,16 @@ def route_demand_forecast(segments: DataFrame, horizon: int = 3, window_months:
         F.when(F.col("asms") > 0, F.col("rpms") / F.col("asms")).alias("load_factor_forecast"),
         "history_months",
     )
+
+
+# Reference SQL (DuckDB) for the log-log yield curve over WN's fare markets.
+YIELD_CURVE_FIT_SQL = f"""WITH seg AS ({FACT_SEGMENTS_SQL_BODY}),
+ft AS ({FARES_TRAFFIC_SQL_BODY}),
+o AS (SELECT ln(yield_est) AS y, ln(RPMs / seg_pax) AS x FROM ft
+      WHERE coverage > 0 AND yield_est > 0 AND seg_pax > 0 AND RPMs > 0)
+SELECT CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS a,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS b,
+       COUNT(*) AS rows,
+       CASE WHEN var_pop(x) > 0 THEN regr_r2(y, x) END AS r2
+FROM o
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.graph import connected_components
+from skyledger.plans.segments import FACT_SEGMENTS_SQL_BODY
 
 
 def network_components(segments: DataFrame) -> DataFrame:
@@ -36,3 +37,17 @@ def network_reach(segments: DataFrame) -> DataFrame:
     out = nonstop.join(one_stop, ["month", "airport"], "left")
     one = F.coalesce(F.col("one_stop"), F.lit(0)).cast("bigint")
     return out.select("month", "airport", "nonstop", one.alias("one_stop"), (F.col("nonstop") + one).alias("reach"))
+
+
+# Reference SQL (DuckDB) for nonstop and one-stop reach per origin and month (carrier WN).
+NETWORK_REACH_SQL = f"""WITH seg AS ({FACT_SEGMENTS_SQL_BODY}),
+e AS (SELECT DISTINCT month, origin AS a, dest AS b FROM seg),
+ns AS (SELECT month, a AS airport, COUNT(DISTINCT b) AS nonstop FROM e GROUP BY ALL),
+two AS (SELECT DISTINCT e1.month, e1.a, e2.b AS c FROM e e1 JOIN e e2 ON e1.month = e2.month AND e1.b = e2.a
+        WHERE e1.a <> e2.b),
+os AS (SELECT t.month, t.a AS airport, COUNT(*) AS one_stop FROM two t
+       WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.month = t.month AND e.a = t.a AND e.b = t.c) GROUP BY ALL)
+SELECT ns.month, ns.airport, ns.nonstop, CAST(COALESCE(os.one_stop, 0) AS BIGINT) AS one_stop,
+       ns.nonstop + COALESCE(os.one_stop, 0) AS reach
+FROM ns LEFT JOIN os USING (month, airport)
+"""

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import (
-    airport_code,
     carrier_code,
     guarded_ratio,
     month_key,
     strip_ws,
 )
 from skyledger.functions.rules import COST_COLUMNS, POOL_COLUMNS
-from skyledger.plans.segments import SEGMENT_COLUMNS, SEGMENT_KEYS, fuel_driver
 from skyledger.functions.rules import DEFAULT_RULES, AllocationRules
+from skyledger.plans.economics import ECONOMICS_SQL_CTES
+from skyledger.plans.segments import FACT_SEGMENTS_SQL_BODY, SEGMENT_COLUMNS, SEGMENT_KEYS, fuel_driver
 
 
 class QualityCheckFailed(Exception):
@@ -224,5 +224,134 @@ def weighted_allocation(segments: DataFrame, financials: DataFrame, rules: Alloc
     )
 
 
-def airport_codes(c: str) -> Column:
-    return F.upper(airport_code(c))
+_E = f"WITH {ECONOMICS_SQL_CTES}"
+
+# Reference SQL (DuckDB) for the capacity and departure rules over WN's segment rows.
+QUALITY_CHECKS_SQL = f"""WITH seg AS ({FACT_SEGMENTS_SQL_BODY}),
+c AS (SELECT COUNT(*) AS n,
+             COUNT(*) FILTER (WHERE NOT COALESCE(ASMs >= RPMs, false)) AS v1,
+             COUNT(*) FILTER (WHERE NOT COALESCE(departures >= 0, false)) AS v2 FROM seg)
+SELECT 'rpms_within_asms' AS rule, n AS rows, v1 AS violations, v1 = 0 AS passed FROM c
+UNION ALL
+SELECT 'departures_non_negative', n, v2, v2 = 0 FROM c
+"""
+
+# Reference SQL for basic rule failures over all raw T-100 rows.
+RAW_SEGMENT_VALIDATION_SQL = """WITH c AS (
+  SELECT COUNT(*) AS n,
+    COUNT(*) FILTER (WHERE year IS NULL OR month IS NULL OR carrier IS NULL OR origin IS NULL OR dest IS NULL
+                     OR aircraft_type IS NULL) AS f1,
+    COUNT(*) FILTER (WHERE departures_performed < 0) AS f2,
+    COUNT(*) FILTER (WHERE passengers > seats) AS f3,
+    COUNT(*) FILTER (WHERE distance IS NULL OR NOT (distance > 0)) AS f4,
+    COUNT(*) FILTER (WHERE departures_performed IS NULL OR seats IS NULL OR passengers IS NULL
+                     OR ramp_to_ramp IS NULL) AS f5
+  FROM t100_segments)
+SELECT 'null_key' AS rule, n AS rows, f1 AS failing_rows FROM c UNION ALL
+SELECT 'negative_departures', n, f2 FROM c UNION ALL
+SELECT 'passengers_over_seats', n, f3 FROM c UNION ALL
+SELECT 'bad_distance', n, f4 FROM c UNION ALL
+SELECT 'null_measure', n, f5 FROM c
+"""
+
+# Reference SQL for exact repeats per extract file.
+DUPLICATE_EXTRACT_ROWS_SQL = """
+SELECT source_file, COUNT(*) AS rows, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM t100_segments d
+                                         WHERE d.source_file = t.source_file)) AS distinct_rows,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM t100_segments d
+                                         WHERE d.source_file = t.source_file)) AS extra_copies
+FROM t100_segments t GROUP BY source_file
+"""
+
+# Reference SQL for raw carrier spellings and their normalised codes.
+CARRIER_CODE_AUDIT_SQL = """
+SELECT carrier AS carrier_raw, upper(regexp_replace(carrier, '^\\s+|\\s+$', '', 'g')) AS carrier_code,
+       COUNT(*) AS rows,
+       COALESCE(carrier = upper(regexp_replace(carrier, '^\\s+|\\s+$', '', 'g')), false) AS is_clean
+FROM t100_segments GROUP BY carrier
+"""
+
+# Reference SQL for late restatements per flight month (cutoff 120 days).
+LATE_ROW_AUDIT_SQL = """
+WITH r AS (
+  SELECT printf('%04d-%02d', year, month) AS month, passengers, extracted_at,
+         epoch_us(extracted_at) > (CAST(make_date(year, month, 1) - DATE '1970-01-01' AS BIGINT) + 120) * 86400000000 AS late
+  FROM t100_segments WHERE year IS NOT NULL AND month IS NOT NULL
+)
+SELECT month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
+       CASE WHEN SUM(passengers) <> 0 THEN COALESCE(SUM(passengers) FILTER (WHERE late), 0.0) / SUM(passengers) END
+         AS late_pax_share,
+       MAX(extracted_at) AS last_extracted_at
+FROM r GROUP BY month
+"""
+
+# Reference SQL for ticket-sample rule failures per quarter.
+FARE_SAMPLE_VALIDATION_SQL = """
+WITH c AS (
+  SELECT year, quarter, COUNT(*) AS n,
+    COUNT(*) FILTER (WHERE passengers IS NULL OR isnan(passengers) OR NOT (passengers > 0)) AS f1,
+    COUNT(*) FILTER (WHERE market_fare IS NULL OR isnan(market_fare)) AS f2,
+    COUNT(*) FILTER (WHERE market_fare = 0) AS f3,
+    COUNT(*) FILTER (WHERE NOT COALESCE(regexp_full_match(origin, '[A-Z]{3}') AND regexp_full_match(dest, '[A-Z]{3}'), false)) AS f4,
+    COUNT(*) FILTER (WHERE reporting_carrier IS NULL OR regexp_replace(reporting_carrier, '^\\s+|\\s+$', '', 'g') = '') AS f5
+  FROM db1b_markets GROUP BY year, quarter)
+SELECT year, quarter, 'bad_passengers' AS rule, n AS rows, f1 AS failing_rows FROM c UNION ALL
+SELECT year, quarter, 'missing_fare', n, f2 FROM c UNION ALL
+SELECT year, quarter, 'zero_fare', n, f3 FROM c UNION ALL
+SELECT year, quarter, 'bad_code', n, f4 FROM c UNION ALL
+SELECT year, quarter, 'missing_carrier', n, f5 FROM c
+"""
+
+_BUCKETS = f"""bt AS (SELECT month, SUM(fuel_cost) AS fuel, SUM(labor_cost) AS labor, SUM(maint_cost) AS maintenance,
+                    SUM(station_cost) AS station FROM econ GROUP BY month),
+bl AS (
+  SELECT bt.month, 'fuel' AS bucket, fuel AS allocated, fin.fuel_expense AS pool FROM bt JOIN fin USING (month) UNION ALL
+  SELECT bt.month, 'labor', labor, fin.labor_expense FROM bt JOIN fin USING (month) UNION ALL
+  SELECT bt.month, 'maintenance', maintenance, fin.maint_expense FROM bt JOIN fin USING (month) UNION ALL
+  SELECT bt.month, 'station', station, fin.station_other FROM bt JOIN fin USING (month)
+)"""
+
+# Reference SQL for allocated cost against the reported pool (tolerance 0.02).
+RECONCILIATION_SQL = f"""{_E}, {_BUCKETS}
+SELECT month, bucket, allocated, pool, CASE WHEN pool <> 0 THEN (allocated - pool) / pool END AS drift,
+       COALESCE(CASE WHEN pool = 0 THEN allocated = 0 ELSE abs((allocated - pool) / pool) <= 0.02 END, false) AS ok
+FROM bl
+"""
+
+# Reference SQL for costs rescaled so each month's bucket ties to its pool.
+RESIDUAL_SPREAD_SQL = f"""{_E},
+bt AS (SELECT month, SUM(fuel_cost) AS sf, SUM(labor_cost) AS sl, SUM(maint_cost) AS sm, SUM(station_cost) AS ss
+       FROM econ GROUP BY month),
+r AS (
+  SELECT e.month, e.origin, e.dest, e.fleet_type, e.departures, e.block_hours, e.ASMs, e.RPMs, e.pax, e.revenue, e.rasm,
+         CASE WHEN sf > 0 THEN e.fuel_cost * fin.fuel_expense / sf ELSE e.fuel_cost END AS fuel_cost,
+         CASE WHEN sl > 0 THEN e.labor_cost * fin.labor_expense / sl ELSE e.labor_cost END AS labor_cost,
+         CASE WHEN sm > 0 THEN e.maint_cost * fin.maint_expense / sm ELSE e.maint_cost END AS maint_cost,
+         CASE WHEN ss > 0 THEN e.station_cost * fin.station_other / ss ELSE e.station_cost END AS station_cost
+  FROM econ e JOIN bt USING (month) JOIN fin USING (month)
+),
+t AS (SELECT *, fuel_cost + labor_cost + maint_cost + station_cost AS total_cost FROM r)
+SELECT month, origin, dest, fleet_type, departures, block_hours, ASMs, RPMs, pax, revenue, rasm,
+       fuel_cost, labor_cost, maint_cost, station_cost, total_cost,
+       CASE WHEN ASMs > 0 THEN total_cost / ASMs END AS casm, revenue - total_cost AS margin,
+       CASE WHEN ASMs > 0 THEN (revenue - total_cost) / ASMs END AS margin_per_ASM
+FROM t
+"""
+
+# Reference SQL for reported gallons spread over routes by the fuel driver.
+GALLON_CALIBRATION_SQL = f"""{_E},
+g AS (SELECT eb.month, eb.origin, eb.dest, eb.fleet_type, eb.block_hours,
+             CASE WHEN tot.t_fd > 0 THEN eb.fuel_driver / tot.t_fd ELSE 0.0 END AS fuel_share, fin.fuel_gallons
+      FROM eb JOIN tot USING (month) JOIN fin USING (month))
+SELECT month, origin, dest, fleet_type, fuel_share, fuel_share * fuel_gallons AS gallons,
+       CASE WHEN block_hours > 0 THEN fuel_share * fuel_gallons / block_hours END AS gallons_per_block_hour
+FROM g
+"""
+
+# Reference SQL for the default-weight allocation as one row per segment row and pool.
+WEIGHTED_ALLOCATION_SQL = f"""{_E}
+SELECT month, origin, dest, fleet_type, 'fuel' AS pool, fuel_cost AS cost FROM econ UNION ALL
+SELECT month, origin, dest, fleet_type, 'labor', labor_cost FROM econ UNION ALL
+SELECT month, origin, dest, fleet_type, 'maintenance', maint_cost FROM econ UNION ALL
+SELECT month, origin, dest, fleet_type, 'station', station_cost FROM econ
+"""

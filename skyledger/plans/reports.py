@@ -19,6 +19,8 @@ from skyledger.functions.expressions import (
 )
 from skyledger.functions.rules import STAGE_LABELS
 from skyledger.operators.ranking import consecutive_runs, margin_order, top_k, top_k_per_group
+from skyledger.plans.economics import ECONOMICS_SQL_CTES
+from skyledger.plans.fares import STAGE_BIN_SQL_CASE
 from skyledger.plans.segments import MARKET_KEYS, SEGMENT_KEYS
 
 
@@ -294,3 +296,166 @@ def unprofitable_streaks(econ: DataFrame, min_length: int = 3) -> DataFrame:
         "months",
         "total_margin",
     )
+
+
+_E = f"WITH {ECONOMICS_SQL_CTES}"
+_ORDER_DESC = "margin DESC NULLS LAST, origin, dest, fleet_type"
+_ORDER_ASC = "margin ASC NULLS LAST, origin, dest, fleet_type"
+
+# Reference SQL (DuckDB) for the 20 highest-margin rows of 2023-07, carrier WN.
+TOP_ROUTES_SQL = f"{_E} SELECT * FROM econ WHERE month = '2023-07' ORDER BY {_ORDER_DESC} LIMIT 20"
+
+# Reference SQL for the 20 lowest-margin rows of 2023-07.
+BOTTOM_ROUTES_SQL = f"{_E} SELECT * FROM econ WHERE month = '2023-07' ORDER BY {_ORDER_ASC} LIMIT 20"
+
+# Reference SQL for the 20 highest-margin rows of every month.
+TOP_ROUTES_BY_MONTH_SQL = f"""{_E},
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY {_ORDER_DESC}) AS INTEGER) AS rank FROM econ)
+SELECT month, rank, origin, dest, fleet_type, ASMs, revenue, total_cost, margin FROM r WHERE rank <= 20
+"""
+
+_STAGE_LEN = f"""sl AS (
+  SELECT econ.*,
+         CASE WHEN SUM(pax) OVER (PARTITION BY month, origin, dest) > 0
+              THEN SUM(RPMs) OVER (PARTITION BY month, origin, dest) / SUM(pax) OVER (PARTITION BY month, origin, dest)
+         END AS stage_length
+  FROM econ
+),
+slb AS (SELECT *, {STAGE_BIN_SQL_CASE.format(x='stage_length')} AS stage_bin FROM sl)"""
+
+_BIN_AGG = """
+  SUM(ASMs) AS asm_sum,
+  SUM(rasm * ASMs) FILTER (WHERE ASMs > 0 AND rasm IS NOT NULL AND isfinite(rasm)) AS wr,
+  SUM(ASMs) FILTER (WHERE ASMs > 0 AND rasm IS NOT NULL AND isfinite(rasm)) AS wr_w,
+  SUM(casm * ASMs) FILTER (WHERE ASMs > 0 AND casm IS NOT NULL AND isfinite(casm)) AS wc,
+  SUM(ASMs) FILTER (WHERE ASMs > 0 AND casm IS NOT NULL AND isfinite(casm)) AS wc_w,
+  COUNT(*) AS routes"""
+
+_BINS = "(VALUES ('<250'), ('250-500'), ('500-750'), ('750-1000'), ('1000-1500'), ('1500-2000'), ('2000-3000'), ('3000-5000')) b(stage_bin)"
+
+_BIN_OUT = """COALESCE(a.asm_sum, 0.0) / 1e6 AS asm_m,
+  CASE WHEN a.wr_w > 0 THEN a.wr / a.wr_w END AS rasm,
+  CASE WHEN a.wc_w > 0 THEN a.wc / a.wc_w END AS casm,
+  CAST(COALESCE(a.routes, 0) AS BIGINT) AS routes"""
+
+# Reference SQL for the stage-length curve of 2023-07.
+STAGE_CURVE_SQL = f"""{_E}, {_STAGE_LEN},
+a AS (SELECT stage_bin, {_BIN_AGG} FROM slb WHERE month = '2023-07' AND stage_bin IS NOT NULL GROUP BY stage_bin)
+SELECT b.stage_bin, {_BIN_OUT} FROM {_BINS} LEFT JOIN a ON a.stage_bin = b.stage_bin
+"""
+
+# Reference SQL for the stage-length curve of every month.
+STAGE_CURVE_BY_MONTH_SQL = f"""{_E}, {_STAGE_LEN},
+a AS (SELECT month, stage_bin, {_BIN_AGG} FROM slb WHERE stage_bin IS NOT NULL GROUP BY month, stage_bin),
+g AS (SELECT m.month, b.stage_bin FROM (SELECT DISTINCT month FROM econ) m, {_BINS})
+SELECT g.month, g.stage_bin, {_BIN_OUT} FROM g LEFT JOIN a ON a.month = g.month AND a.stage_bin = g.stage_bin
+"""
+
+# Reference SQL for the stage length and band of every row.
+ROUTE_STAGE_BINS_SQL = f"""{_E}, {_STAGE_LEN}
+SELECT month, origin, dest, fleet_type, stage_length, stage_bin, ASMs, rasm, casm, margin FROM slb
+"""
+
+# Reference SQL for route rows and plain mean unit revenue and cost per month.
+NETWORK_SUMMARY_SQL = f"""{_E}
+SELECT month, COUNT(*) AS routes, round_even(AVG(rasm), 3) AS avg_rasm, round_even(AVG(casm), 3) AS avg_casm
+FROM econ GROUP BY month
+"""
+
+# Reference SQL for the network profit and loss per month.
+MONTHLY_NETWORK_PNL_SQL = f"""{_E},
+g AS (SELECT month, SUM(ASMs) AS ASMs, SUM(RPMs) AS RPMs, SUM(revenue) AS revenue, SUM(fuel_cost) AS fuel_cost,
+             SUM(labor_cost) AS labor_cost, SUM(maint_cost) AS maint_cost, SUM(station_cost) AS station_cost,
+             SUM(total_cost) AS total_cost, SUM(margin) AS margin FROM econ GROUP BY month)
+SELECT *, CASE WHEN ASMs > 0 THEN RPMs / ASMs END AS load_factor,
+          CASE WHEN ASMs > 0 THEN revenue / ASMs END AS rasm,
+          CASE WHEN ASMs > 0 THEN total_cost / ASMs END AS casm
+FROM g
+"""
+
+# Reference SQL for each cost bucket's share of the month's allocated cost.
+COST_MIX_BY_MONTH_SQL = f"""{_E},
+g AS (SELECT month, SUM(fuel_cost) AS fuel, SUM(labor_cost) AS labor, SUM(maint_cost) AS maintenance,
+             SUM(station_cost) AS station, SUM(total_cost) AS t, SUM(ASMs) AS a FROM econ GROUP BY month),
+l AS (
+  SELECT month, 'fuel' AS bucket, fuel AS cost, t, a FROM g UNION ALL
+  SELECT month, 'labor', labor, t, a FROM g UNION ALL
+  SELECT month, 'maintenance', maintenance, t, a FROM g UNION ALL
+  SELECT month, 'station', station, t, a FROM g
+)
+SELECT month, bucket, cost, CASE WHEN t > 0 THEN cost / t END AS share,
+       CASE WHEN a > 0 THEN cost / a END AS cost_per_ASM FROM l
+"""
+
+_PREV = """(CAST(substr(p.month, 1, 4) AS INTEGER) * 12 + CAST(substr(p.month, 6, 2) AS INTEGER))
+         = (CAST(substr(e.month, 1, 4) AS INTEGER) * 12 + CAST(substr(e.month, 6, 2) AS INTEGER)) - 1"""
+
+# Reference SQL for month-over-month margin and RASM changes per route and fleet.
+ROUTE_MARGIN_TREND_SQL = f"""{_E}
+SELECT e.month, e.origin, e.dest, e.fleet_type, e.margin, p.margin AS prev_margin,
+       e.margin - p.margin AS margin_change, e.rasm, p.rasm AS prev_rasm, e.rasm - p.rasm AS rasm_change
+FROM econ e LEFT JOIN econ p ON p.origin = e.origin AND p.dest = e.dest AND p.fleet_type = e.fleet_type AND {_PREV}
+"""
+
+# Reference SQL for yearly economics per directed market.
+ROUTE_YEAR_SUMMARY_SQL = f"""{_E},
+g AS (SELECT CAST(substr(month, 1, 4) AS INTEGER) AS year, origin, dest, COUNT(DISTINCT month) AS months_flown,
+             SUM(departures) AS departures, SUM(ASMs) AS ASMs, SUM(RPMs) AS RPMs, SUM(pax) AS pax,
+             SUM(revenue) AS revenue, SUM(total_cost) AS total_cost, SUM(margin) AS margin
+      FROM econ GROUP BY ALL)
+SELECT *, CASE WHEN ASMs > 0 THEN revenue / ASMs END AS rasm, CASE WHEN ASMs > 0 THEN total_cost / ASMs END AS casm,
+          CASE WHEN ASMs > 0 THEN RPMs / ASMs END AS load_factor FROM g
+"""
+
+# Reference SQL for quarterly economics per route and fleet.
+QUARTERLY_ROUTE_ECONOMICS_SQL = f"""{_E},
+g AS (SELECT CAST(substr(month, 1, 4) AS INTEGER) AS year, (CAST(substr(month, 6, 2) AS INTEGER) - 1) // 3 + 1 AS quarter,
+             origin, dest, fleet_type, SUM(ASMs) AS ASMs, SUM(RPMs) AS RPMs, SUM(revenue) AS revenue,
+             SUM(fuel_cost) AS fuel_cost, SUM(labor_cost) AS labor_cost, SUM(maint_cost) AS maint_cost,
+             SUM(station_cost) AS station_cost, SUM(total_cost) AS total_cost, SUM(margin) AS margin
+      FROM econ GROUP BY ALL)
+SELECT *, CASE WHEN ASMs > 0 THEN revenue / ASMs END AS rasm, CASE WHEN ASMs > 0 THEN total_cost / ASMs END AS casm FROM g
+"""
+
+# Reference SQL for monthly economics per fleet type.
+FLEET_ECONOMICS_SQL = f"""{_E},
+g AS (SELECT month, fleet_type, SUM(departures) AS departures, SUM(block_hours) AS block_hours, SUM(ASMs) AS ASMs,
+             SUM(revenue) AS revenue, SUM(fuel_cost) AS fuel_cost, SUM(total_cost) AS total_cost, SUM(margin) AS margin,
+             COUNT(DISTINCT (origin, dest)) AS markets
+      FROM econ GROUP BY ALL)
+SELECT month, fleet_type, departures, block_hours, ASMs, revenue, fuel_cost, total_cost, margin,
+       CASE WHEN ASMs > 0 THEN revenue / ASMs END AS rasm, CASE WHEN ASMs > 0 THEN total_cost / ASMs END AS casm, markets
+FROM g
+"""
+
+# Reference SQL for monthly activity and station cost per departure airport.
+STATION_ECONOMICS_SQL = f"""{_E},
+g AS (SELECT month, origin, SUM(departures) AS departures, SUM(pax) AS pax, SUM(station_cost) AS station_cost,
+             SUM(revenue) AS revenue, SUM(total_cost) AS total_cost, SUM(margin) AS margin,
+             COUNT(DISTINCT dest) AS destinations
+      FROM econ GROUP BY ALL)
+SELECT *, CASE WHEN departures > 0 THEN station_cost / departures END AS station_cost_per_departure FROM g
+"""
+
+# Reference SQL for both directions of airport pairs flown both ways.
+DIRECTIONAL_PAIRS_SQL = f"""{_E},
+m AS (SELECT month, origin, dest, SUM(pax) AS pax, SUM(margin) AS margin FROM econ GROUP BY ALL)
+SELECT a.month, a.origin AS airport_a, a.dest AS airport_b, a.pax AS pax_ab, b.pax AS pax_ba,
+       a.margin AS margin_ab, b.margin AS margin_ba,
+       CASE WHEN a.pax + b.pax <> 0 THEN (a.pax - b.pax) / (a.pax + b.pax) END AS imbalance
+FROM m a JOIN m b ON a.month = b.month AND a.origin = b.dest AND a.dest = b.origin
+WHERE a.origin < a.dest
+"""
+
+# Reference SQL for runs of three or more consecutive losing months per market.
+UNPROFITABLE_STREAKS_SQL = f"""{_E},
+m AS (SELECT origin, dest, month, SUM(margin) AS margin,
+             CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) - 1 AS idx
+      FROM econ GROUP BY origin, dest, month),
+l AS (SELECT *, idx - row_number() OVER (PARTITION BY origin, dest ORDER BY idx) AS run FROM m WHERE margin < 0),
+g AS (SELECT origin, dest, MIN(idx) AS lo, MAX(idx) AS hi, COUNT(*) AS months, SUM(margin) AS total_margin
+      FROM l GROUP BY origin, dest, run)
+SELECT origin, dest, printf('%04d-%02d', lo // 12, lo % 12 + 1) AS start_month,
+       printf('%04d-%02d', hi // 12, hi % 12 + 1) AS end_month, months, total_margin
+FROM g WHERE months >= 3
+"""

@@ -68,3 +68,15 @@ def heavy_hitter_markets(db1b: DataFrame, min_share: float = 0.01) -> DataFrame:
     return j.where((F.col("_total") > 0) & (F.col("pax") >= F.lit(min_share) * F.col("_total"))).select(
         "year", "quarter", "origin", "dest", "pax"
     )
+
+
+# Reference SQL (DuckDB) for markets with at least 1% of a quarter's sampled passengers.
+HEAVY_HITTER_MARKETS_SQL = """
+WITH r AS (SELECT year, quarter, upper(substr(origin, 1, 3)) AS origin, upper(substr(dest, 1, 3)) AS dest,
+                  CASE WHEN passengers IS NULL OR isnan(passengers) THEN 0.0 ELSE passengers END AS p
+           FROM db1b_markets),
+m AS (SELECT year, quarter, origin, dest, SUM(p) AS pax FROM r GROUP BY ALL),
+t AS (SELECT year, quarter, SUM(pax) AS total FROM m GROUP BY ALL)
+SELECT m.year, m.quarter, m.origin, m.dest, m.pax FROM m JOIN t USING (year, quarter)
+WHERE t.total > 0 AND m.pax >= 0.01 * t.total
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import guarded_ratio
 from skyledger.operators.ranking import margin_order, top_k_per_group
-from skyledger.plans.economics import route_economics
+from skyledger.plans.economics import ECONOMICS_SQL_CTES, route_economics
 from skyledger.plans.segments import SEGMENT_KEYS
 from skyledger.sources.tables import ECONOMICS_COLUMNS
 
@@ -247,3 +247,105 @@ def fare_based_revenue(econ: DataFrame, fares: DataFrame) -> DataFrame:
         guarded_ratio(alt, F.col("ASMs")).alias("rasm_alt"),
         (alt - F.col("total_cost")).alias("margin_alt"),
     )
+
+
+_E = f"WITH {ECONOMICS_SQL_CTES}"
+_SHIFT = (
+    "CASE WHEN {p} = 0 OR NOT (ASMs > 0) THEN RPMs "
+    "ELSE least(greatest(ASMs * (RPMs / ASMs + {p} / 100.0), 0.0), ASMs) END"
+)
+
+# Reference SQL (DuckDB) for the pools with 2023-07 fuel scaled by +10%.
+FUEL_SHOCK_SQL = f"""{_E}
+SELECT month, CASE WHEN month = '2023-07' THEN fuel_expense * 1.1 ELSE fuel_expense END AS fuel_expense,
+       labor_expense, maint_expense, station_other, fuel_gallons
+FROM fin
+"""
+
+# Reference SQL for 2023-07 economics with load factor moved by +2 points.
+LOAD_FACTOR_SHOCK_SQL = f"""{_E},
+s AS (SELECT *, {_SHIFT.format(p='2.0')} AS new_rpms FROM econ_y WHERE month = '2023-07')
+SELECT month, origin, dest, fleet_type, departures, block_hours, ASMs, new_rpms AS RPMs, pax,
+       new_rpms * yield_used AS revenue, CASE WHEN ASMs > 0 THEN new_rpms * yield_used / ASMs END AS rasm,
+       fuel_cost, labor_cost, maint_cost, station_cost, total_cost, casm,
+       new_rpms * yield_used - total_cost AS margin,
+       CASE WHEN ASMs > 0 THEN (new_rpms * yield_used - total_cost) / ASMs END AS margin_per_ASM
+FROM s
+"""
+
+_SCEN_GRID = f"""g AS (
+  SELECT s.scenario_id, e.month, e.origin, e.dest, e.fleet_type, e.ASMs, e.yield_used,
+         {_SHIFT.format(p='s.lf_pts').replace('RPMs', 'e.RPMs').replace('ASMs', 'e.ASMs')} AS RPMs,
+         e.fuel_cost * (1.0 + s.fuel_pct / 100.0) AS fuel_cost,
+         CASE WHEN 1.0 + s.fuel_pct / 100.0 = 1.0 THEN e.total_cost
+              ELSE e.fuel_cost * (1.0 + s.fuel_pct / 100.0) + e.labor_cost + e.maint_cost + e.station_cost END AS total_cost
+  FROM econ_y e JOIN scenarios s ON s.month IS NULL OR s.month = e.month
+),
+grid AS (
+  SELECT scenario_id, month, origin, dest, fleet_type, RPMs, RPMs * yield_used AS revenue, fuel_cost, total_cost,
+         RPMs * yield_used - total_cost AS margin,
+         CASE WHEN ASMs > 0 THEN RPMs * yield_used / ASMs END AS rasm,
+         CASE WHEN ASMs > 0 THEN total_cost / ASMs END AS casm
+  FROM g
+)"""
+
+# Reference SQL for route economics under every scenario row.
+SCENARIO_GRID_SQL = f"{_E}, {_SCEN_GRID} SELECT * FROM grid"
+
+# Reference SQL for the ten highest-margin rows per scenario and month.
+SCENARIO_TOP_ROUTES_SQL = f"""{_E}, {_SCEN_GRID},
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY scenario_id, month
+                 ORDER BY margin DESC NULLS LAST, origin, dest, fleet_type) AS INTEGER) AS rank FROM grid)
+SELECT scenario_id, month, rank, origin, dest, fleet_type, rasm, casm, margin FROM r WHERE rank <= 10
+"""
+
+# Reference SQL for the per-scenario network summary.
+SCENARIO_NETWORK_SUMMARY_SQL = f"""{_E}, {_SCEN_GRID}
+SELECT scenario_id, month, COUNT(*) AS routes, round_even(AVG(rasm), 3) AS avg_rasm,
+       round_even(AVG(casm), 3) AS avg_casm, SUM(margin) AS margin
+FROM grid GROUP BY scenario_id, month
+"""
+
+# Reference SQL comparing 2023-07 top-10 routes under baseline and +10% fuel.
+SCENARIO_COMPARE_SQL = f"""{_E},
+b AS (SELECT *, row_number() OVER (ORDER BY margin DESC NULLS LAST, origin, dest, fleet_type) AS r
+      FROM econ WHERE month = '2023-07'),
+sk AS (SELECT e.*, e.fuel_cost AS f0,
+              (fin.fuel_expense * 1.1) * (1.0 * CASE WHEN t.t_fd > 0 THEN e2.fuel_driver / t.t_fd ELSE 0.0 END) AS f1
+       FROM econ e JOIN fin ON fin.month = e.month
+       JOIN eb e2 ON e2.month = e.month AND e2.origin = e.origin AND e2.dest = e.dest AND e2.fleet_type = e.fleet_type
+       JOIN tot t ON t.month = e.month
+       WHERE e.month = '2023-07'),
+sk2 AS (SELECT *, f1 + labor_cost + maint_cost + station_cost AS tc FROM sk),
+sk3 AS (SELECT month, origin, dest, fleet_type, CASE WHEN ASMs > 0 THEN revenue / ASMs END AS rasm,
+               CASE WHEN ASMs > 0 THEN tc / ASMs END AS casm, revenue - tc AS margin FROM sk2),
+s AS (SELECT *, row_number() OVER (ORDER BY margin DESC NULLS LAST, origin, dest, fleet_type) AS r FROM sk3)
+SELECT b.month, b.origin, b.dest, b.fleet_type, b.rasm AS base_rasm, b.casm AS base_casm, b.margin AS base_margin,
+       round_even(s.rasm - b.rasm, 5) AS d_rasm, round_even(s.casm - b.casm, 5) AS d_casm,
+       round_even(s.margin - b.margin, 0) AS d_margin
+FROM b JOIN s ON b.month = s.month AND b.origin = s.origin AND b.dest = s.dest AND b.fleet_type = s.fleet_type
+WHERE b.r <= 10 AND s.r <= 10
+"""
+
+# Reference SQL for the percentage fuel change at which each row breaks even.
+BREAKEVEN_FUEL_CHANGE_SQL = f"""{_E}
+SELECT month, origin, dest, fleet_type, margin, fuel_cost,
+       CASE WHEN fuel_cost IS NOT NULL AND fuel_cost <> 0 THEN 100.0 * margin / fuel_cost END AS breakeven_fuel_pct
+FROM econ
+"""
+
+# Reference SQL for each row's load factor and break-even load factor.
+BREAKEVEN_LOAD_FACTOR_SQL = f"""{_E},
+l AS (SELECT *, CASE WHEN ASMs > 0 THEN RPMs / ASMs END AS lf FROM econ),
+b AS (SELECT *, CASE WHEN revenue > 0 THEN lf * total_cost / revenue END AS be FROM l)
+SELECT month, origin, dest, fleet_type, lf AS load_factor, be AS breakeven_load_factor, lf - be AS gap FROM b
+"""
+
+# Reference SQL for fare-based alternative revenue.
+FARE_BASED_REVENUE_SQL = f"""{_E},
+j AS (SELECT e.*, COALESCE(e.pax * f.avg_fare, e.revenue) AS alt
+      FROM econ e LEFT JOIN fares f ON f.month = e.month AND f.origin = e.origin AND f.dest = e.dest)
+SELECT month, origin, dest, fleet_type, revenue, alt AS revenue_alt,
+       CASE WHEN ASMs > 0 THEN alt / ASMs END AS rasm_alt, alt - total_cost AS margin_alt
+FROM j
+"""
