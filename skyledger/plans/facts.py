@@ -12,24 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.rules import DEFAULT_RULES, AllocationRules
 from skyledger.plans import economics, fares, financials, segments
+from skyledger.session import cut_lineage
 from skyledger.sources.tables import Extracts
 
 
 class CarrierFacts:
     """Fact tables of one carrier (segments, pools, fares, economics) over all months."""
 
-    def __init__(self, extracts: Extracts, carrier: str = "WN", rules: AllocationRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        extracts: Extracts,
+        carrier: str = "WN",
+        rules: AllocationRules = DEFAULT_RULES,
+        materialize: bool = True,
+    ):
         self.extracts = extracts
         self.carrier = carrier
         self.rules = rules
+        self.materialize = materialize
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str, carrier: str = "WN", rules: AllocationRules = DEFAULT_RULES):
-        return cls(Extracts.load(spark, root), carrier, rules)
+    def load(
+        cls,
+        spark: SparkSession,
+        root: str,
+        carrier: str = "WN",
+        rules: AllocationRules = DEFAULT_RULES,
+        materialize: bool = True,
+    ):
+        return cls(Extracts.load(spark, root), carrier, rules, materialize)
 
     @cached_property
     def segments(self) -> DataFrame:
-        return segments.fact_segments(self.extracts.t100, self.carrier)
+        """Segment facts, checkpointed once when ``materialize`` is set.
+
+        Several facts (market traffic, shares, fares, driver totals, the
+        allocation itself) read the segment facts; without the checkpoint each
+        would rescan and re-aggregate the raw traffic extract, since column
+        pruning makes their sub-plans differ and defeats exchange reuse.
+        """
+        seg = segments.fact_segments(self.extracts.t100, self.carrier)
+        return cut_lineage(seg) if self.materialize else seg
 
     @cached_property
     def market(self) -> DataFrame:
@@ -79,7 +102,7 @@ class AllCarrierFacts:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return segments.fact_segments_all_carriers(self.extracts.t100)
+        return cut_lineage(segments.fact_segments_all_carriers(self.extracts.t100))
 
     @cached_property
     def financials(self) -> DataFrame:

@@ -8,7 +8,7 @@ carries one row per market-quarter instead of one per sampled ticket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import (
@@ -65,16 +65,19 @@ def fare_rows(db1b: DataFrame) -> DataFrame:
 
 
 def market_shares(segments: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per month and market: flown RPMs, flown pax and the month's share of the quarter's pax."""
+    """Per month and market: flown RPMs, flown pax and the month's share of the quarter's pax.
+
+    The quarter total is a window over (year, quarter, market); such a
+    partition holds at most three monthly rows, so it never grows with data.
+    """
     keys = keys or []
     monthly = segments.groupBy(*keys, *MARKET_KEYS).agg(
         F.sum("RPMs").alias("RPMs"), F.sum("pax").alias("seg_pax")
     )
-    monthly = monthly.withColumn("year", month_year("month")).withColumn("quarter", month_quarter("month"))
-    qkeys = [*keys, "year", "quarter", "origin", "dest"]
-    totals = monthly.groupBy(*qkeys).agg(F.sum("seg_pax").alias("quarter_pax"))
-    return monthly.join(totals, qkeys, "inner").select(
-        *keys, *MARKET_KEYS, "RPMs", "seg_pax", guarded_ratio("seg_pax", "quarter_pax").alias("share")
+    w = Window.partitionBy(*keys, month_year("month"), month_quarter("month"), "origin", "dest")
+    quarter_pax = F.sum("seg_pax").over(w)
+    return monthly.select(
+        *keys, *MARKET_KEYS, "RPMs", "seg_pax", guarded_ratio(F.col("seg_pax"), quarter_pax).alias("share")
     )
 
 

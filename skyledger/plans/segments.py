@@ -7,7 +7,7 @@ and the all-carrier job share one definition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import (
@@ -116,8 +116,8 @@ def market_traffic(segments: DataFrame, keys: list[str] | None = None) -> DataFr
 def quarter_share(segments: DataFrame) -> DataFrame:
     """Each month's share of its market's quarterly passengers.
 
-    The quarter total is an aggregate joined back on (year, quarter, market):
-    a market-quarter holds at most three months, so no group grows with data.
+    The quarter total is a window over (year, quarter, market), whose
+    partition holds at most three monthly rows.
     """
     monthly = (
         segments.groupBy(*MARKET_KEYS)
@@ -125,17 +125,16 @@ def quarter_share(segments: DataFrame) -> DataFrame:
         .withColumn("year", month_year("month"))
         .withColumn("quarter", month_quarter("month"))
     )
-    qkeys = ["year", "quarter", "origin", "dest"]
-    totals = monthly.groupBy(*qkeys).agg(F.sum("month_pax").alias("quarter_pax"))
-    return monthly.join(totals, qkeys, "inner").select(
+    quarter_pax = F.sum("month_pax").over(Window.partitionBy("year", "quarter", "origin", "dest"))
+    return monthly.select(
         "month",
         "origin",
         "dest",
         "year",
         "quarter",
         "month_pax",
-        "quarter_pax",
-        guarded_ratio("month_pax", "quarter_pax").alias("share"),
+        quarter_pax.alias("quarter_pax"),
+        guarded_ratio(F.col("month_pax"), quarter_pax).alias("share"),
     )
 
 
