@@ -246,3 +246,20 @@ def test_load_factor_shock_of_zero_is_the_baseline(spark):
     assert scenarios.load_factor_shock(ey, "2023-07", 0).orderBy("origin").collect() == base
     up = {r.origin: r.RPMs for r in scenarios.load_factor_shock(ey, "2023-07", 2).collect()}
     assert up["A2"] == pytest.approx(5.2) and up["A1"] == pytest.approx(10.0)
+
+
+def test_large_scenario_tables_take_the_join_path(spark, monkeypatch):
+    seg = builders.segments(spark, [
+        ("2023-07", "A1", "B1", "X", 1, 1.0, 10.0, 5.0, 1),
+        ("2023-08", "A1", "B1", "X", 1, 1.0, 10.0, 5.0, 1),
+    ])
+    fin = builders.financials(spark, [("2023-07", 10.0, 1.0, 1.0, 1.0, 1.0), ("2023-08", 10.0, 1.0, 1.0, 1.0, 1.0)])
+    ey = economics.route_economics(seg, fin, builders.fares(spark, []), keep_yield=True)
+    scen = spark.createDataFrame(
+        [(1, "base", None, 0.0, 0.0), (2, "july", "2023-07", 10.0, 1.0)],
+        "scenario_id bigint, scenario_name string, month string, fuel_pct double, lf_pts double",
+    )
+    small = scenarios.scenario_grid(ey, scen).orderBy("scenario_id", "month").collect()
+    monkeypatch.setattr(scenarios, "SCENARIO_ARRAY_LIMIT", 0)
+    large = scenarios.scenario_grid(ey, scen).orderBy("scenario_id", "month").collect()
+    assert small == large and len(small) == 3
