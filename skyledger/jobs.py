@@ -193,9 +193,9 @@ def fuel_shock_job(
     spark: SparkSession, root: str, month: str = "2023-07", pct: float = 10.0, carrier: str = "WN",
     store: str | None = None,
 ) -> DataFrame:
+    """Shocked pools, also stored as their own table beside (never over) the baseline pools."""
     shocked = scenarios.fuel_shock(_facts(spark, root, carrier).financials, month, pct)
-    if store is not None:
-        refresh.write_fuel_shock(shocked, store)
+    refresh.write_fuel_shock(shocked, store or default_store(spark))
     return shocked
 
 
@@ -261,9 +261,9 @@ def late_row_audit_job(spark: SparkSession, root: str, cutoff_days: int = 120) -
 
 
 def fare_sample_validation_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Rule failures per quarter; the failing rows, with their rules, are stored as a side table."""
     db1b = Extracts.load(spark, root).db1b
-    if store is not None:
-        refresh.write_side_table(quality.fare_sample_failures(db1b), store, "fare_sample_failures")
+    refresh.write_side_table(quality.fare_sample_failures(db1b), store or default_store(spark), "fare_sample_failures")
     return quality.fare_sample_validation(db1b)
 
 

@@ -66,8 +66,8 @@ def carrier_unit_benchmark(econ_all: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for carrier passenger shares per directed market and month.
 CARRIER_MARKET_SHARE_SQL = f"""WITH seg AS ({FACT_SEGMENTS_ALL_CARRIERS_SQL}),
-m AS (SELECT carrier, month, origin, dest, SUM(pax) AS pax FROM seg GROUP BY ALL)
-SELECT month, origin, dest, carrier, pax, SUM(pax) OVER w AS market_pax,
+m AS (SELECT carrier, month, origin, dest, CAST(SUM(pax) AS BIGINT) AS pax FROM seg GROUP BY ALL)
+SELECT month, origin, dest, carrier, pax, CAST(SUM(pax) OVER w AS BIGINT) AS market_pax,
        CASE WHEN SUM(pax) OVER w <> 0 THEN pax / SUM(pax) OVER w END AS share,
        CAST(row_number() OVER (PARTITION BY month, origin, dest ORDER BY pax DESC, carrier) AS INTEGER) AS rank
 FROM m WINDOW w AS (PARTITION BY month, origin, dest)

@@ -400,7 +400,8 @@ FROM econ e LEFT JOIN econ p ON p.origin = e.origin AND p.dest = e.dest AND p.fl
 # Reference SQL for yearly economics per directed market.
 ROUTE_YEAR_SUMMARY_SQL = f"""{_E},
 g AS (SELECT CAST(substr(month, 1, 4) AS INTEGER) AS year, origin, dest, COUNT(DISTINCT month) AS months_flown,
-             SUM(departures) AS departures, SUM(ASMs) AS ASMs, SUM(RPMs) AS RPMs, SUM(pax) AS pax,
+             CAST(SUM(departures) AS BIGINT) AS departures, SUM(ASMs) AS ASMs, SUM(RPMs) AS RPMs,
+             CAST(SUM(pax) AS BIGINT) AS pax,
              SUM(revenue) AS revenue, SUM(total_cost) AS total_cost, SUM(margin) AS margin
       FROM econ GROUP BY ALL)
 SELECT *, CASE WHEN ASMs > 0 THEN revenue / ASMs END AS rasm, CASE WHEN ASMs > 0 THEN total_cost / ASMs END AS casm,
@@ -419,7 +420,7 @@ SELECT *, CASE WHEN ASMs > 0 THEN revenue / ASMs END AS rasm, CASE WHEN ASMs > 0
 
 # Reference SQL for monthly economics per fleet type.
 FLEET_ECONOMICS_SQL = f"""{_E},
-g AS (SELECT month, fleet_type, SUM(departures) AS departures, SUM(block_hours) AS block_hours, SUM(ASMs) AS ASMs,
+g AS (SELECT month, fleet_type, CAST(SUM(departures) AS BIGINT) AS departures, SUM(block_hours) AS block_hours, SUM(ASMs) AS ASMs,
              SUM(revenue) AS revenue, SUM(fuel_cost) AS fuel_cost, SUM(total_cost) AS total_cost, SUM(margin) AS margin,
              COUNT(DISTINCT (origin, dest)) AS markets
       FROM econ GROUP BY ALL)
@@ -430,7 +431,7 @@ FROM g
 
 # Reference SQL for monthly activity and station cost per departure airport.
 STATION_ECONOMICS_SQL = f"""{_E},
-g AS (SELECT month, origin, SUM(departures) AS departures, SUM(pax) AS pax, SUM(station_cost) AS station_cost,
+g AS (SELECT month, origin, CAST(SUM(departures) AS BIGINT) AS departures, CAST(SUM(pax) AS BIGINT) AS pax, SUM(station_cost) AS station_cost,
              SUM(revenue) AS revenue, SUM(total_cost) AS total_cost, SUM(margin) AS margin,
              COUNT(DISTINCT dest) AS destinations
       FROM econ GROUP BY ALL)
@@ -439,7 +440,7 @@ SELECT *, CASE WHEN departures > 0 THEN station_cost / departures END AS station
 
 # Reference SQL for both directions of airport pairs flown both ways.
 DIRECTIONAL_PAIRS_SQL = f"""{_E},
-m AS (SELECT month, origin, dest, SUM(pax) AS pax, SUM(margin) AS margin FROM econ GROUP BY ALL)
+m AS (SELECT month, origin, dest, CAST(SUM(pax) AS BIGINT) AS pax, SUM(margin) AS margin FROM econ GROUP BY ALL)
 SELECT a.month, a.origin AS airport_a, a.dest AS airport_b, a.pax AS pax_ab, b.pax AS pax_ba,
        a.margin AS margin_ab, b.margin AS margin_ba,
        CASE WHEN a.pax + b.pax <> 0 THEN (a.pax - b.pax) / (a.pax + b.pax) END AS imbalance

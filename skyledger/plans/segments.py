@@ -226,7 +226,7 @@ FACT_SEGMENTS_SQL = FACT_SEGMENTS_SQL_BODY
 MARKET_TRAFFIC_SQL = f"""
 WITH seg AS ({FACT_SEGMENTS_SQL_BODY})
 SELECT month, origin, dest, SUM(ASMs) AS ASMs, SUM(RPMs) AS RPMs,
-       SUM(pax) AS pax, SUM(departures) AS departures, COUNT(*) AS fleets
+       CAST(SUM(pax) AS BIGINT) AS pax, CAST(SUM(departures) AS BIGINT) AS departures, COUNT(*) AS fleets
 FROM seg GROUP BY month, origin, dest
 """
 
@@ -234,13 +234,13 @@ FROM seg GROUP BY month, origin, dest
 QUARTER_SHARE_SQL = f"""
 WITH seg AS ({FACT_SEGMENTS_SQL_BODY}),
 m AS (
-  SELECT month, origin, dest, SUM(pax) AS month_pax,
+  SELECT month, origin, dest, CAST(SUM(pax) AS BIGINT) AS month_pax,
          CAST(substr(month, 1, 4) AS INTEGER) AS year,
          (CAST(substr(month, 6, 2) AS INTEGER) - 1) // 3 + 1 AS quarter
   FROM seg GROUP BY month, origin, dest
 )
 SELECT month, origin, dest, year, quarter, month_pax,
-       SUM(month_pax) OVER (PARTITION BY year, quarter, origin, dest) AS quarter_pax,
+       CAST(SUM(month_pax) OVER (PARTITION BY year, quarter, origin, dest) AS BIGINT) AS quarter_pax,
        CASE WHEN SUM(month_pax) OVER (PARTITION BY year, quarter, origin, dest) > 0
             THEN month_pax / SUM(month_pax) OVER (PARTITION BY year, quarter, origin, dest) END AS share
 FROM m
@@ -252,7 +252,8 @@ WITH seg AS ({FACT_SEGMENTS_SQL_BODY})
 SELECT month,
        SUM(block_hours * CASE fleet_type WHEN 'B737-700' THEN 800.0 WHEN 'B737-800' THEN 880.0
                                          WHEN 'B737-8' THEN 890.0 ELSE 800.0 END) AS fuel_driver,
-       SUM(block_hours) AS block_hours, SUM(departures) AS departures, SUM(pax) AS pax
+       SUM(block_hours) AS block_hours, CAST(SUM(departures) AS BIGINT) AS departures,
+       CAST(SUM(pax) AS BIGINT) AS pax
 FROM seg GROUP BY month
 """
 
@@ -260,8 +261,8 @@ FROM seg GROUP BY month
 FLEET_UTILIZATION_SQL = f"""
 WITH seg AS ({FACT_SEGMENTS_SQL_BODY}),
 g AS (
-  SELECT month, fleet_type, SUM(departures) AS departures, SUM(block_hours) AS block_hours,
-         SUM(ASMs) AS ASMs, SUM(RPMs) AS RPMs, SUM(pax) AS pax
+  SELECT month, fleet_type, CAST(SUM(departures) AS BIGINT) AS departures, SUM(block_hours) AS block_hours,
+         SUM(ASMs) AS ASMs, SUM(RPMs) AS RPMs, CAST(SUM(pax) AS BIGINT) AS pax
   FROM seg GROUP BY month, fleet_type
 )
 SELECT *, CASE WHEN departures > 0 THEN block_hours / departures END AS hours_per_departure,

@@ -10,6 +10,7 @@ rerun of the same job ends in the same stored state.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +38,12 @@ def write_report(df: DataFrame, path: str) -> None:
 
 
 def default_store(spark: SparkSession) -> str:
-    """Folder for stored tables when the caller names none: inside the shared checkpoint folder."""
-    return posixpath.join(checkpoint_dir(spark).rstrip("/"), "skyledger-store")
+    """A fresh folder for stored tables when the caller names none, inside the shared checkpoint folder.
+
+    Each call gets its own folder, so runs that name no store never share
+    tables; pass ``store`` explicitly to refresh or restart a stored run.
+    """
+    return posixpath.join(checkpoint_dir(spark).rstrip("/"), "skyledger-store", uuid.uuid4().hex)
 
 
 def table_path(store: str, name: str) -> str:

@@ -263,3 +263,26 @@ def test_large_scenario_tables_take_the_join_path(spark, monkeypatch):
     monkeypatch.setattr(scenarios, "SCENARIO_ARRAY_LIMIT", 0)
     large = scenarios.scenario_grid(ey, scen).orderBy("scenario_id", "month").collect()
     assert small == large and len(small) == 3
+
+
+def test_fuel_shock_job_stores_shocked_pools_beside_baseline(spark, sf001, workdir):
+    from skyledger import jobs
+
+    store = os.path.join(workdir, "store")
+    shocked = jobs.fuel_shock_job(spark, sf001, store=store).orderBy("month").collect()
+    stored = read_fact(spark, os.path.join(store, "fact_financials_shocked"), "fact_financials").orderBy("month").collect()
+    assert shocked == stored
+    base = {r.month: r.fuel_expense for r in jobs.fact_financials_job(spark, sf001).collect()}
+    assert {r.month: r.fuel_expense for r in stored}["2023-07"] == pytest.approx(base["2023-07"] * 1.1)
+
+
+def test_fare_sample_failures_side_table(spark, sf001, workdir):
+    from skyledger import jobs
+
+    store = os.path.join(workdir, "store")
+    report = jobs.fare_sample_validation_job(spark, sf001, store=store)
+    side = spark.read.parquet(os.path.join(store, "fare_sample_failures"))
+    per_rule = {r.rule: r.n for r in side.select(F.explode("rules").alias("rule")).groupBy("rule").count()
+                .withColumnRenamed("count", "n").collect()}
+    totals = {r.rule: r.f for r in report.groupBy("rule").agg(F.sum("failing_rows").alias("f")).collect()}
+    assert {k: v for k, v in totals.items() if v} == per_rule
