@@ -113,17 +113,37 @@ def monthly_opex(p52: DataFrame, carrier: str = "WN") -> DataFrame:
 
 
 def _combine(fuel: DataFrame, opex: DataFrame, flown: DataFrame, keys: list[str]) -> DataFrame:
-    joined = opex.join(fuel, keys, "full")
-    pools = joined.select(
+    """Pools per key for keys that were flown and appear in either source.
+
+    Fuel rows, expense rows and flown-key markers are stacked and combined by
+    one aggregate (a single shuffle, pre-aggregated map-side) instead of an
+    outer join followed by a semi-join; a side missing a key adds 0.
+    """
+    zero = F.lit(0.0)
+    pool_cols = FINANCIAL_COLUMNS[1:]
+    fuel_part = fuel.select(
         *keys,
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FINANCIAL_COLUMNS[1:]],
+        *[F.col(c) if c in ("fuel_expense", "fuel_gallons") else zero.alias(c) for c in pool_cols],
+        F.lit(1).alias("_pool"),
+        F.lit(0).alias("_flown"),
+    )
+    opex_part = opex.select(
+        *keys,
+        *[zero.alias(c) if c in ("fuel_expense", "fuel_gallons") else F.col(c) for c in pool_cols],
+        F.lit(1).alias("_pool"),
+        F.lit(0).alias("_flown"),
+    )
+    flown_part = flown.select(*keys, *[zero.alias(c) for c in pool_cols], F.lit(0).alias("_pool"), F.lit(1).alias("_flown"))
+    stacked = fuel_part.unionByName(opex_part).unionByName(flown_part)
+    g = stacked.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in pool_cols], F.max("_pool").alias("_pool"), F.max("_flown").alias("_flown")
     )
-    return pools.join(flown, keys, "left_semi")
+    return g.where((F.col("_pool") == 1) & (F.col("_flown") == 1)).select(*keys, *pool_cols)
 
 
 def fact_financials(fuel: DataFrame, opex: DataFrame, segments: DataFrame) -> DataFrame:
     """Monthly pools for the months flown; a side missing a month counts 0."""
-    return _combine(fuel, opex, segments.select("month").distinct(), ["month"]).select(*FINANCIAL_COLUMNS)
+    return _combine(fuel, opex, segments.select("month"), ["month"]).select(*FINANCIAL_COLUMNS)
 
 
 def carrier_monthly_pools(p12a: DataFrame, p52: DataFrame, segments_all: DataFrame) -> DataFrame:
@@ -135,7 +155,7 @@ def carrier_monthly_pools(p12a: DataFrame, p52: DataFrame, segments_all: DataFra
     fuel = _fuel_rollup(_fuel_rows(p12a).where(F.col("carrier").isNotNull()), ["carrier", "month"])
     scaled, pools = opex_values(p52)
     opex = _opex_rollup(scaled.where(F.col("carrier").isNotNull()), pools, ["carrier"])
-    flown = segments_all.select("carrier", "month").distinct()
+    flown = segments_all.select("carrier", "month")
     return _combine(fuel, opex, flown, ["carrier", "month"]).select("carrier", *FINANCIAL_COLUMNS)
 
 

@@ -21,9 +21,16 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "skyledger") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "skyledger",
+    driver_memory: str = "8g",
+) -> SparkSession:
+    """A single-machine session; in local mode the driver JVM does all the work, so it gets the memory."""
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory)
     for k, v in SESSION_SETTINGS.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
