@@ -80,11 +80,6 @@ def airport_code(c: ColumnOrName) -> Column:
     return F.substring(_col(c), 1, 3)
 
 
-def nan_to_null(c: ColumnOrName) -> Column:
-    x = _col(c)
-    return F.when(~F.isnan(x), x)
-
-
 def number_or_zero(c: ColumnOrName, text: bool = False) -> Column:
     """A measure as a double; null, NaN or unparseable text counts 0.
 
@@ -126,19 +121,6 @@ def stage_bin(length: ColumnOrName, edges: Sequence[float] = STAGE_EDGES, labels
     return expr
 
 
-def stage_ordinal(label: ColumnOrName, labels: Sequence[str] = STAGE_LABELS) -> Column:
-    x = _col(label)
-    expr = None
-    for i, lab in enumerate(labels):
-        expr = F.when(x == lab, F.lit(i)) if expr is None else expr.when(x == lab, F.lit(i))
-    return expr
-
-
-def sum_or_zero(c: ColumnOrName) -> Column:
-    """Sum that skips nulls and is 0, not null, when every value is null."""
-    return F.coalesce(F.sum(_col(c)), F.lit(0.0))
-
-
 def rate_lookup(key: ColumnOrName, rates: dict[str, float], default: float) -> Column:
     """Look a text key up in a small literal table; unknown keys get ``default``."""
     k = _col(key).cast("string")

@@ -22,7 +22,7 @@ from skyledger.functions.expressions import (
     quarter_months,
     stage_bin,
 )
-from skyledger.functions.rules import CONFIDENCE_LABELS, FALLBACK_MONTH_SHARE, FALLBACK_YIELD, STAGE_LABELS
+from skyledger.functions.rules import CONFIDENCE_LABELS, FALLBACK_MONTH_SHARE, FALLBACK_YIELD
 from skyledger.plans.segments import FACT_SEGMENTS_SQL_BODY, MARKET_KEYS
 from skyledger.sources.conform import (
     DB1B_AVERAGE_FARE,
@@ -183,8 +183,6 @@ def fare_stage_curve(fares_traffic: DataFrame) -> DataFrame:
     )
 
 
-STAGE_BIN_ORDER = STAGE_LABELS
-
 _NUM = "CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END"
 
 # Reference SQL (DuckDB) for the monthly fare table of carrier WN, with the

@@ -18,8 +18,8 @@ from skyledger.sources.sinks import table_path, write_partitioned, write_report,
 from skyledger.sources.tables import Extracts, read_fact
 
 
-def _store_facts_segments(ext: Extracts, store: str, carrier: str, t100: DataFrame | None = None) -> None:
-    write_partitioned(segments.fact_segments(t100 if t100 is not None else ext.t100, carrier), table_path(store, "fact_segments"))
+def _store_facts_segments(ext: Extracts, store: str, carrier: str) -> None:
+    write_partitioned(segments.fact_segments(ext.t100, carrier), table_path(store, "fact_segments"))
 
 
 def end_to_end_refresh(
