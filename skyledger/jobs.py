@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.rules import DEFAULT_RULES
 from skyledger.plans import (
     carriers,
+    economics,
     fares,
     financials,
     fits,
@@ -77,6 +78,27 @@ def allocate_month_job(
     return refresh.allocate_month_and_store(spark, root, store or default_store(spark), month, carrier)
 
 
+def segment_rollup_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    return segments.segment_rollup(Extracts.load(spark, root).t100, carrier)
+
+
+def distinct_periods_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    return segments.distinct_periods(_facts(spark, root, carrier).segments)
+
+
+def opex_rollup_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    return financials.quarterly_opex(Extracts.load(spark, root).p52, carrier)
+
+
+def fare_rollup_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    return fares.fare_rollup(Extracts.load(spark, root).db1b, carrier)
+
+
+def segments_with_fares_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    f = _facts(spark, root, carrier)
+    return economics.priced_segments(f.segments, f.fares, f.rules)
+
+
 def market_traffic_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
     return _facts(spark, root, carrier).market
 

@@ -167,3 +167,10 @@ ROUTE_ECONOMICS_SQL = f"WITH {ECONOMICS_SQL_CTES} SELECT * FROM econ"
 
 # Reference SQL for the economics of one month (2023-07).
 ALLOCATE_MONTH_SQL = f"WITH {ECONOMICS_SQL_CTES} SELECT * FROM econ WHERE month = '2023-07'"
+
+# Reference SQL for carrier WN's segments with the yield they are priced at.
+SEGMENTS_WITH_FARES_SQL = f"""WITH {ECONOMICS_SQL_CTES}
+SELECT month, origin, dest, fleet_type, departures, block_hours, ASMs, RPMs, pax, yield_used,
+       RPMs * yield_used AS revenue
+FROM eb
+"""

@@ -114,6 +114,12 @@ def fares_with_traffic(rows: DataFrame, segments: DataFrame, keys: list[str] | N
     )
 
 
+def fare_rollup(db1b: DataFrame, carrier: str = "WN") -> DataFrame:
+    """One carrier's sampled passengers and revenue per year, quarter and directed market."""
+    rows = fare_rows(db1b).where(F.col("carrier") == carrier.strip().upper())
+    return rows.groupBy("year", "quarter", "origin", "dest").agg(F.sum("p").alias("pax"), F.sum("r").alias("rev"))
+
+
 def fact_fares(db1b: DataFrame, segments: DataFrame, carrier: str = "WN") -> DataFrame:
     """Monthly yield, average fare, sampled pax and coverage per directed market of one carrier."""
     rows = fare_rows(db1b).where(F.col("carrier") == carrier.strip().upper()).drop("carrier")
@@ -275,3 +281,12 @@ SELECT month, stage_bin, COUNT(*) AS markets, SUM(pax) AS fare_pax,
             THEN SUM(avg_fare * pax) FILTER (WHERE avg_fare IS NOT NULL) / SUM(pax) FILTER (WHERE avg_fare IS NOT NULL) END AS mean_fare
 FROM b WHERE stage_bin IS NOT NULL GROUP BY month, stage_bin
 """
+
+# Reference SQL for carrier WN's quarterly fare-sample sums per market.
+FARE_ROLLUP_SQL = f"""
+SELECT year, quarter, substr(origin, 1, 3) AS origin, substr(dest, 1, 3) AS dest,
+       SUM({_NUM.format(c='passengers')}) AS pax, SUM({_NUM.format(c='market_fare')}) AS rev
+FROM db1b_markets
+WHERE upper(regexp_replace(reporting_carrier, '^\\s+|\\s+$', '', 'g')) = 'WN'
+GROUP BY ALL
+"""

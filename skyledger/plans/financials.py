@@ -105,6 +105,18 @@ def _opex_rollup(scaled: DataFrame, pools: dict[str, list[str]], keys: list[str]
     )
 
 
+def quarterly_opex(p52: DataFrame, carrier: str = "WN") -> DataFrame:
+    """One carrier's labor, maintenance and station expenses per year and quarter, in dollars."""
+    scaled, pools = opex_values(p52)
+    rows = scaled.where(F.col("carrier") == carrier.strip().upper())
+    rows = rows.where(F.col("year").isNotNull() & F.col("quarter").isNotNull())
+    vcols = sorted({v for vs in pools.values() for v in vs}, key=lambda s: int(s[1:]))
+    q = rows.groupBy("year", "quarter").agg(*[F.sum(v).alias(v) for v in vcols])
+    return q.select(
+        "year", "quarter", *[add_all(F.col(v) for v in pools[p]).alias(OPEX_OUTPUT[p]) for p in OPEX_POOLS]
+    )
+
+
 def monthly_opex(p52: DataFrame, carrier: str = "WN") -> DataFrame:
     """One carrier's quarterly labor, maintenance and station expenses as monthly pools in dollars."""
     scaled, pools = opex_values(p52)
@@ -220,8 +232,8 @@ def _num(c: str) -> str:
     return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END"
 
 
-# Reference SQL for one carrier's (WN) monthly labor, maintenance and station pools.
-MONTHLY_OPEX_SQL_BODY = f"""
+# Common table expressions (DuckDB) for carrier WN's quarterly expense sums in dollars.
+_OPEX_QUARTER_CTES = f"""
   WITH v AS (
     SELECT {_CLEAN} AS carrier, year, quarter,
            {_num('pilot_fly_ops')} AS pilot, {_NUM_TEXT} AS oth, {_num('benefits_fly_ops')} AS ben,
@@ -235,6 +247,10 @@ MONTHLY_OPEX_SQL_BODY = f"""
     FROM v, s WHERE carrier = 'WN' AND year IS NOT NULL AND quarter IS NOT NULL
     GROUP BY year, quarter
   )
+"""
+
+# Reference SQL for one carrier's (WN) monthly labor, maintenance and station pools.
+MONTHLY_OPEX_SQL_BODY = _OPEX_QUARTER_CTES + """
   SELECT printf('%04d-%02d', year, quarter * 3 - 2 + i) AS month,
          (pilot + oth + ben) / 3.0 AS labor_expense,
          maint / 3.0 AS maint_expense,
@@ -267,3 +283,8 @@ FACT_FINANCIALS_SQL = f"""
 WITH {_financials_ctes(FACT_SEGMENTS_SQL_BODY)}
 SELECT * FROM fin
 """
+
+# Reference SQL for carrier WN's quarterly expense pools in dollars.
+QUARTERLY_OPEX_SQL = _OPEX_QUARTER_CTES + """
+  SELECT year, quarter, pilot + oth + ben AS labor_expense, maint AS maint_expense, station AS station_other FROM q
+"""

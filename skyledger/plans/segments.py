@@ -101,6 +101,16 @@ def fact_segments_all_carriers(t100: DataFrame) -> DataFrame:
     return segment_measures(segment_sums(rows, keys), keys)
 
 
+def segment_rollup(t100: DataFrame, carrier: str = "WN") -> DataFrame:
+    """The additive sums behind one carrier's segment facts, before capacity-less groups are dropped."""
+    return segment_sums(carrier_rows(t100, carrier))
+
+
+def distinct_periods(segments: DataFrame) -> DataFrame:
+    """The months flown, with their year, one row each."""
+    return segments.select("month").distinct().select("month", month_year("month").alias("year"))
+
+
 def market_traffic(segments: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Monthly traffic per directed market with fleets collapsed."""
     keys = keys or MARKET_KEYS
@@ -309,3 +319,25 @@ FROM (
 ) g
 WHERE seats_sum * d > 0
 """
+
+# Reference SQL for the additive segment sums of carrier WN.
+SEGMENT_ROLLUP_SQL = """
+SELECT month, origin, dest, fleet_type,
+       COALESCE(SUM(departures_performed), 0.0) AS dep_sum, COALESCE(SUM(ramp_to_ramp), 0.0) AS ramp_sum,
+       COALESCE(SUM(seats), 0.0) AS seats_sum, COALESCE(SUM(passengers), 0.0) AS pax_sum,
+       COALESCE(SUM(distance), 0.0) AS dist_sum, COUNT(distance) AS dist_n
+FROM (
+  SELECT printf('%04d-%02d', year, month) AS month, origin, dest, CAST(aircraft_type AS VARCHAR) AS fleet_type,
+         departures_performed, ramp_to_ramp, seats, passengers, distance
+  FROM t100_segments
+  WHERE upper(regexp_replace(carrier, '^\\s+|\\s+$', '', 'g')) = 'WN'
+    AND year IS NOT NULL AND month IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+    AND aircraft_type IS NOT NULL
+) r
+GROUP BY month, origin, dest, fleet_type
+"""
+
+# Reference SQL for the months flown by carrier WN.
+DISTINCT_PERIODS_SQL = f"""WITH seg AS ({FACT_SEGMENTS_SQL_BODY})
+SELECT DISTINCT month, CAST(substr(month, 1, 4) AS INTEGER) AS year FROM seg
+"""

@@ -80,6 +80,11 @@ CASES = {
     "network_reach": (jobs.network_reach_job, network.NETWORK_REACH_SQL, ["month", "airport"]),
     "yield_curve_fit": (jobs.yield_curve_fit_job, fits.YIELD_CURVE_FIT_SQL, ["rows"]),
     "heavy_hitter_markets": (jobs.heavy_hitter_markets_job, sampling.HEAVY_HITTER_MARKETS_SQL, ["year", "quarter", "origin", "dest"]),
+    "segment_rollup": (jobs.segment_rollup_job, segments.SEGMENT_ROLLUP_SQL, SEG),
+    "distinct_periods": (jobs.distinct_periods_job, segments.DISTINCT_PERIODS_SQL, ["month"]),
+    "opex_rollup": (jobs.opex_rollup_job, financials.QUARTERLY_OPEX_SQL, ["year", "quarter"]),
+    "fare_rollup": (jobs.fare_rollup_job, fares.FARE_ROLLUP_SQL, ["year", "quarter", "origin", "dest"]),
+    "segments_with_fares": (jobs.segments_with_fares_job, economics.SEGMENTS_WITH_FARES_SQL, SEG),
 }
 
 
