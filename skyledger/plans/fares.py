@@ -82,9 +82,14 @@ def market_shares(segments: DataFrame, keys: list[str] | None = None) -> DataFra
 
 
 def fares_with_traffic(rows: DataFrame, segments: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Monthly fare table plus the flown RPMs and pax it was measured against."""
+    """Monthly fare table plus the flown RPMs and pax it was measured against.
+
+    Sample rows without a year or quarter cannot be placed in a month and are
+    left out; a quarter outside 1-4 fails the job.
+    """
     keys = keys or []
-    quarterly = rows.groupBy(*keys, "year", "quarter", "origin", "dest").agg(
+    placed = rows.where(F.col("year").isNotNull() & F.col("quarter").isNotNull())
+    quarterly = placed.groupBy(*keys, "year", "quarter", "origin", "dest").agg(
         F.sum("p").alias("p"), F.sum("r").alias("r")
     )
     monthly = quarterly.select(
@@ -199,6 +204,7 @@ FARES_TRAFFIC_SQL_BODY = f"""
            {_NUM.format(c='passengers')} AS p, {_NUM.format(c='market_fare')} AS r
     FROM db1b_markets
     WHERE upper(regexp_replace(reporting_carrier, '^\\s+|\\s+$', '', 'g')) = 'WN'
+      AND year IS NOT NULL AND quarter IS NOT NULL
   ),
   q AS (SELECT year, quarter, origin, dest, SUM(p) AS p, SUM(r) AS r FROM fr GROUP BY ALL),
   mon AS (

@@ -286,3 +286,10 @@ def test_fare_sample_failures_side_table(spark, sf001, workdir):
                 .withColumnRenamed("count", "n").collect()}
     totals = {r.rule: r.f for r in report.groupBy("rule").agg(F.sum("failing_rows").alias("f")).collect()}
     assert {k: v for k, v in totals.items() if v} == per_rule
+
+
+def test_fare_rows_without_a_quarter_are_left_out(spark):
+    seg = builders.segments(spark, [("2023-07", "AAA", "BBB", "B737-700", 1, 1.0, 1000.0, 900.0, 9)])
+    raw = builders.db1b(spark, [{"passengers": 90.0}, {"passengers": 5.0, "quarter": None}])
+    out = fares.fact_fares(raw, seg).where("month = '2023-07'").first()
+    assert out.pax == 90.0
