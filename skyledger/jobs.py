@@ -209,6 +209,14 @@ def unprofitable_streaks_job(spark: SparkSession, root: str, min_length: int = 3
     return reports.unprofitable_streaks(_facts(spark, root, carrier).economics, min_length)
 
 
+def margin_bridge_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    return reports.margin_bridge(_facts(spark, root, carrier).economics)
+
+
+def route_margin_volatility_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    return reports.route_margin_volatility(_facts(spark, root, carrier).economics)
+
+
 # Scenarios ---------------------------------------------------------------------------
 
 def fuel_shock_job(

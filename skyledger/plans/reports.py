@@ -298,6 +298,50 @@ def unprofitable_streaks(econ: DataFrame, min_length: int = 3) -> DataFrame:
     )
 
 
+
+def margin_bridge(econ: DataFrame) -> DataFrame:
+    """Month-over-month bridge of network margin: how revenue and each cost bucket moved it.
+
+    One row per month with a calendar month just before it in the economics:
+    revenue_change minus the four cost changes equals margin_change (to the
+    cent: changes are rounded half-even to cents, as a difference of two large
+    monthly totals carries no meaning below that). The
+    previous month is a join of the monthly totals (one row per month) on the
+    month index, so a gap month gives no bridge row.
+    """
+    cols = ["revenue", "fuel_cost", "labor_cost", "maint_cost", "station_cost", "margin"]
+    m = econ.groupBy("month").agg(*[F.sum(c).alias(c) for c in cols]).withColumn("idx", month_index("month"))
+    prev = m.select((F.col("idx") + 1).alias("idx"), *[F.col(c).alias(f"prev_{c}") for c in cols])
+    j = m.join(F.broadcast(prev), "idx", "inner")
+    return j.select(
+        "month",
+        F.col("prev_margin").alias("prev_margin"),
+        F.bround(F.col("revenue") - F.col("prev_revenue"), 2).alias("revenue_change"),
+        *[F.bround(F.col(c) - F.col(f"prev_{c}"), 2).alias(f"{c}_change") for c in cols[1:5]],
+        F.col("margin").alias("margin"),
+        F.bround(F.col("margin") - F.col("prev_margin"), 2).alias("margin_change"),
+    )
+
+
+def route_margin_volatility(econ: DataFrame) -> DataFrame:
+    """How much each directed market's monthly margin swings.
+
+    Market margin per month sums its fleets; per market: months flown, mean
+    and sample standard deviation of monthly margin (null with one month),
+    worst and best month margins, and the share of flown months that lost money.
+    """
+    m = econ.groupBy("origin", "dest", "month").agg(F.sum("margin").alias("margin"))
+    g = m.where(F.col("margin").isNotNull()).groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.avg("margin").alias("mean_margin"),
+        F.stddev_samp("margin").alias("margin_stddev"),
+        F.min("margin").alias("worst_margin"),
+        F.max("margin").alias("best_margin"),
+        (F.count(F.when(F.col("margin") < 0, 1)) / F.count(F.lit(1))).alias("loss_share"),
+    )
+    return g
+
+
 _E = f"WITH {ECONOMICS_SQL_CTES}"
 _ORDER_DESC = "margin DESC NULLS LAST, origin, dest, fleet_type"
 _ORDER_ASC = "margin ASC NULLS LAST, origin, dest, fleet_type"
@@ -460,3 +504,27 @@ SELECT origin, dest, printf('%04d-%02d', lo // 12, lo % 12 + 1) AS start_month,
        printf('%04d-%02d', hi // 12, hi % 12 + 1) AS end_month, months, total_margin
 FROM g WHERE months >= 3
 """
+
+# Reference SQL for the month-over-month network margin bridge.
+MARGIN_BRIDGE_SQL = f"""{_E},
+m AS (SELECT month, SUM(revenue) AS revenue, SUM(fuel_cost) AS fuel_cost, SUM(labor_cost) AS labor_cost,
+             SUM(maint_cost) AS maint_cost, SUM(station_cost) AS station_cost, SUM(margin) AS margin,
+             CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) - 1 AS idx
+      FROM econ GROUP BY month)
+SELECT c.month, p.margin AS prev_margin, round_even(c.revenue - p.revenue, 2) AS revenue_change,
+       round_even(c.fuel_cost - p.fuel_cost, 2) AS fuel_cost_change,
+       round_even(c.labor_cost - p.labor_cost, 2) AS labor_cost_change,
+       round_even(c.maint_cost - p.maint_cost, 2) AS maint_cost_change,
+       round_even(c.station_cost - p.station_cost, 2) AS station_cost_change,
+       c.margin, round_even(c.margin - p.margin, 2) AS margin_change
+FROM m c JOIN m p ON p.idx = c.idx - 1
+"""
+
+# Reference SQL for the spread of each market's monthly margin.
+ROUTE_MARGIN_VOLATILITY_SQL = f"""{_E},
+m AS (SELECT origin, dest, month, SUM(margin) AS margin FROM econ GROUP BY ALL)
+SELECT origin, dest, COUNT(*) AS months, AVG(margin) AS mean_margin, stddev_samp(margin) AS margin_stddev,
+       MIN(margin) AS worst_margin, MAX(margin) AS best_margin,
+       COUNT(*) FILTER (WHERE margin < 0) / COUNT(*) AS loss_share
+FROM m WHERE margin IS NOT NULL GROUP BY origin, dest
+"""
