@@ -25,7 +25,7 @@ from skyledger.plans import (
     scenarios,
     segments,
 )
-from skyledger.plans.facts import AllCarrierFacts, CarrierFacts
+from skyledger.plans.facts import AllCarrierFacts, CarrierFacts, store_segments_all_carriers
 from skyledger.sources.sinks import default_store, table_path, write_partitioned
 from skyledger.sources.tables import Extracts
 
@@ -386,7 +386,8 @@ def restated_month_refresh_job(
 
 
 def store_fact_segments_all_carriers(spark: SparkSession, root: str, store: str) -> None:
-    write_partitioned(AllCarrierFacts.load(spark, root).segments, table_path(store, "fact_segments_all_carriers"))
+    """One scan of the raw traffic for all carriers, stored by month and sorted by carrier."""
+    store_segments_all_carriers(Extracts.load(spark, root).t100, table_path(store, "fact_segments_all_carriers"))
 
 
 def store_route_economics_all_carriers(spark: SparkSession, root: str, store: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.rules import DEFAULT_RULES, AllocationRules
 from skyledger.plans import economics, fares, financials, segments
 from skyledger.session import cut_lineage
+from skyledger.sources.sinks import write_partitioned
 from skyledger.sources.tables import Extracts
 
 
@@ -42,6 +43,28 @@ class CarrierFacts:
     ):
         return cls(Extracts.load(spark, root), carrier, rules, materialize)
 
+    @classmethod
+    def from_stored_segments(
+        cls,
+        spark: SparkSession,
+        root: str,
+        segments_store: str,
+        carrier: str = "WN",
+        rules: AllocationRules = DEFAULT_RULES,
+    ) -> CarrierFacts:
+        """Facts of one carrier whose segment facts come from a stored all-carrier rollup.
+
+        The stored table is partitioned by month and sorted by carrier within
+        each month (see :func:`store_segments_all_carriers`), so the carrier
+        filter on its clean code reaches the Parquet scan as a row-group
+        filter; the raw traffic extract is not read again.
+        """
+        facts = cls(Extracts.load(spark, root), carrier, rules, materialize=False)
+        stored = spark.read.parquet(segments_store)
+        code = carrier.strip().upper()
+        facts.__dict__["segments"] = stored.where(stored["carrier"] == code).select(*segments.SEGMENT_COLUMNS)
+        return facts
+
     @cached_property
     def segments(self) -> DataFrame:
         """Segment facts, checkpointed once when ``materialize`` is set.
@@ -117,3 +140,19 @@ class AllCarrierFacts:
         return economics.route_economics(
             self.segments, self.financials, self.fares, self.rules, keys=["carrier"]
         )
+
+
+def store_segments_all_carriers(t100: DataFrame, path: str) -> None:
+    """Store every carrier's segment facts once, partitioned by month and sorted by carrier.
+
+    Range partitioning on (month, carrier, origin) splits a large month over
+    several balanced tasks instead of one, and sorting within each file
+    clusters each carrier into few row groups, whose min/max statistics let a
+    per-carrier read skip the rest.
+    """
+    rows = (
+        segments.fact_segments_all_carriers(t100)
+        .repartitionByRange("month", "carrier", "origin")
+        .sortWithinPartitions("month", "carrier", "origin")
+    )
+    write_partitioned(rows, path)

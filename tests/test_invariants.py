@@ -91,3 +91,14 @@ def test_one_month_alone_equals_that_month_of_the_full_run(spark, sf001):
     one = economics.allocate_month(f.segments, f.financials, f.fares, "2023-11")
     full = f.economics.where(F.col("month") == "2023-11")
     pd.testing.assert_frame_equal(_pdf(one, SEG), _pdf(full, SEG), check_exact=False, rtol=1e-12)
+
+
+def test_carrier_facts_from_stored_all_carrier_segments(spark, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    jobs.store_fact_segments_all_carriers(spark, sf001, store)
+    stored = CarrierFacts.from_stored_segments(spark, sf001, f"{store}/fact_segments_all_carriers", "WN")
+    plan = stored.segments._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(carrier,WN)" in plan
+    got = _pdf(stored.economics, SEG)
+    want = _pdf(jobs.route_economics_job(spark, sf001), SEG)
+    pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9)
