@@ -7,7 +7,7 @@ overwrite the other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import guarded_ratio
@@ -213,10 +213,9 @@ def network_sensitivity_grid(
         F.col("fuel_pct") == 0, F.col("base_cost")
     ).otherwise(F.col("fuel_cost") * (F.lit(1.0) + F.col("fuel_pct") / 100.0) + F.col("other_cost"))
     grid = grid.withColumn("cost", cost).withColumn("margin", F.col("revenue") - F.col("cost"))
-    base = grid.where((F.col("fuel_pct") == 0) & (F.col("lf_pts") == 0)).select(
-        "month", F.col("margin").alias("base_margin")
-    )
-    out = grid.join(base, "month", "left")
+    # The baseline is the month's (0, 0) point; a month holds one row per grid point.
+    is_base = (F.col("fuel_pct") == 0) & (F.col("lf_pts") == 0)
+    out = grid.withColumn("base_margin", F.max(F.when(is_base, F.col("margin"))).over(Window.partitionBy("month")))
     return out.select(
         "month",
         "fuel_pct",
@@ -365,3 +364,29 @@ SELECT month, origin, dest, fleet_type, revenue, alt AS revenue_alt,
        CASE WHEN ASMs > 0 THEN alt / ASMs END AS rasm_alt, alt - total_cost AS margin_alt
 FROM j
 """
+
+# Reference SQL for network margin per month over the fuel and load-factor grid.
+NETWORK_SENSITIVITY_GRID_SQL = f"""{_E},
+r AS (
+  SELECT e.month, CAST(l.lf AS DOUBLE) AS lf_pts, e.ASMs, e.fuel_cost, e.total_cost,
+         (CASE WHEN l.lf = 0 OR NOT (e.ASMs > 0) THEN e.RPMs
+               ELSE least(greatest(e.ASMs * (e.RPMs / e.ASMs + l.lf / 100.0), 0.0), e.ASMs) END) * e.yield_used AS revenue
+  FROM econ_y e, range(-4, 5) l(lf)
+),
+p AS (
+  SELECT month, lf_pts, SUM(revenue) AS revenue, SUM(fuel_cost) AS fuel_cost,
+         SUM(total_cost - COALESCE(fuel_cost, 0.0)) AS other_cost, SUM(total_cost) AS base_cost, SUM(ASMs) AS ASMs
+  FROM r GROUP BY month, lf_pts
+),
+g AS (
+  SELECT p.*, CAST(f.fp AS DOUBLE) AS fuel_pct,
+         CASE WHEN f.fp = 0 THEN base_cost ELSE fuel_cost * (1.0 + f.fp / 100.0) + other_cost END AS cost
+  FROM p, range(-20, 21, 5) f(fp)
+),
+m AS (SELECT *, revenue - cost AS margin FROM g)
+SELECT month, fuel_pct, lf_pts, margin,
+       CASE WHEN ASMs > 0 THEN revenue / ASMs END AS rasm,
+       CASE WHEN ASMs > 0 THEN cost / ASMs END AS casm,
+       margin - MAX(CASE WHEN fuel_pct = 0 AND lf_pts = 0 THEN margin END) OVER (PARTITION BY month) AS margin_change
+FROM m
+"""

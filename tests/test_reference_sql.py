@@ -85,6 +85,9 @@ CASES = {
     "opex_rollup": (jobs.opex_rollup_job, financials.QUARTERLY_OPEX_SQL, ["year", "quarter"]),
     "fare_rollup": (jobs.fare_rollup_job, fares.FARE_ROLLUP_SQL, ["year", "quarter", "origin", "dest"]),
     "segments_with_fares": (jobs.segments_with_fares_job, economics.SEGMENTS_WITH_FARES_SQL, SEG),
+    "network_sensitivity_grid": (
+        jobs.network_sensitivity_grid_job, scenarios.NETWORK_SENSITIVITY_GRID_SQL, ["month", "fuel_pct", "lf_pts"],
+    ),
     "margin_bridge": (jobs.margin_bridge_job, reports.MARGIN_BRIDGE_SQL, ["month"]),
     "route_margin_volatility": (jobs.route_margin_volatility_job, reports.ROUTE_MARGIN_VOLATILITY_SQL, ["origin", "dest"]),
 }
