@@ -140,24 +140,30 @@ def fact_fares_all_carriers(db1b: DataFrame, segments_all: DataFrame) -> DataFra
 def fare_confidence_summary(fares: DataFrame) -> DataFrame:
     """Per month and confidence band: markets, sampled pax and markets with flights.
 
-    Every band appears for every month: each distinct month is expanded into
-    its three bands by a generator, not a join.
+    Every band appears for every month: one aggregate per month holds each
+    band's conditional counts and sums, and is exploded into the three bands.
     """
-    bands = F.array(*[F.lit(b) for b in CONFIDENCE_LABELS])
-    grid = fares.select("month").distinct().select("month", F.explode(bands).alias("confidence"))
-    counts = fares.groupBy("month", "confidence").agg(
-        F.count(F.lit(1)).alias("markets"),
-        F.sum("pax").alias("pax"),
-        F.count(F.when(F.col("coverage") > 0, 1)).alias("flown_markets"),
-    )
-    out = grid.join(counts, ["month", "confidence"], "left")
-    return out.select(
-        "month",
-        "confidence",
-        F.coalesce(F.col("markets"), F.lit(0)).alias("markets"),
-        F.coalesce(F.col("pax"), F.lit(0.0)).alias("pax"),
-        F.coalesce(F.col("flown_markets"), F.lit(0)).alias("flown_markets"),
+    aggs = []
+    for i, band in enumerate(CONFIDENCE_LABELS):
+        in_band = F.col("confidence") == band
+        aggs += [
+            F.count(F.when(in_band, 1)).alias(f"m{i}"),
+            F.sum(F.when(in_band, F.col("pax"))).alias(f"p{i}"),
+            F.count(F.when(in_band & (F.col("coverage") > 0), 1)).alias(f"f{i}"),
+        ]
+    g = fares.groupBy("month").agg(*aggs)
+    bands = F.array(
+        *[
+            F.struct(
+                F.lit(band).alias("confidence"),
+                F.col(f"m{i}").alias("markets"),
+                F.coalesce(F.col(f"p{i}"), F.lit(0.0)).alias("pax"),
+                F.col(f"f{i}").alias("flown_markets"),
+            )
+            for i, band in enumerate(CONFIDENCE_LABELS)
+        ]
     )
+    return g.select("month", F.explode(bands).alias("b")).select("month", "b.*")
 
 
 def unflown_fare_markets(fares: DataFrame, segments: DataFrame) -> DataFrame:

@@ -66,51 +66,51 @@ def route_stage_bins(econ: DataFrame) -> DataFrame:
     )
 
 
-def _bin_aggregates(binned: DataFrame, keys: list[str]) -> DataFrame:
-    w = F.col("ASMs")
-    ok_r = (w > 0) & F.col("rasm").isNotNull() & ~F.isnan("rasm") & (F.abs("rasm") != float("inf"))
-    ok_c = (w > 0) & F.col("casm").isNotNull() & ~F.isnan("casm") & (F.abs("casm") != float("inf"))
-    g = binned.groupBy(*keys, "stage_bin").agg(
-        F.sum("ASMs").alias("asm_sum"),
-        F.sum(F.when(ok_r, F.col("rasm") * w)).alias("wr"),
-        F.sum(F.when(ok_r, w)).alias("wr_w"),
-        F.sum(F.when(ok_c, F.col("casm") * w)).alias("wc"),
-        F.sum(F.when(ok_c, w)).alias("wc_w"),
-        F.count(F.lit(1)).alias("routes"),
-    )
-    return g
-
+def _curve(binned: DataFrame, keys: list[str]) -> DataFrame:
+    """All eight bands per key from one aggregate of per-band conditional sums.
 
-def _finish_bins(grid: DataFrame, agg: DataFrame, keys: list[str]) -> DataFrame:
-    out = grid.join(agg, [*keys, "stage_bin"], "left")
-    return out.select(
-        *keys,
-        "stage_bin",
-        (F.coalesce(F.col("asm_sum"), F.lit(0.0)) / 1e6).alias("asm_m"),
-        F.when(F.col("wr_w") > 0, F.col("wr") / F.col("wr_w")).alias("rasm"),
-        F.when(F.col("wc_w") > 0, F.col("wc") / F.col("wc_w")).alias("casm"),
-        F.coalesce(F.col("routes"), F.lit(0)).cast("bigint").alias("routes"),
+    Each key's rows are reduced once (map-side partial aggregation), then the
+    single result row is exploded into the eight bands, so an empty band comes
+    out as 0 ASMs, 0 routes and null ratios without a join.
+    """
+    w = F.col("ASMs")
+    aggs = []
+    for i, label in enumerate(STAGE_LABELS):
+        in_bin = F.col("stage_bin") == label
+        ok_r = in_bin & (w > 0) & F.col("rasm").isNotNull() & ~F.isnan("rasm") & (F.abs("rasm") != float("inf"))
+        ok_c = in_bin & (w > 0) & F.col("casm").isNotNull() & ~F.isnan("casm") & (F.abs("casm") != float("inf"))
+        aggs += [
+            F.sum(F.when(in_bin, w)).alias(f"a{i}"),
+            F.sum(F.when(ok_r, F.col("rasm") * w)).alias(f"wr{i}"),
+            F.sum(F.when(ok_r, w)).alias(f"wrw{i}"),
+            F.sum(F.when(ok_c, F.col("casm") * w)).alias(f"wc{i}"),
+            F.sum(F.when(ok_c, w)).alias(f"wcw{i}"),
+            F.count(F.when(in_bin, 1)).alias(f"n{i}"),
+        ]
+    g = binned.groupBy(*keys).agg(*aggs) if keys else binned.agg(*aggs)
+    bands = F.array(
+        *[
+            F.struct(
+                F.lit(label).alias("stage_bin"),
+                (F.coalesce(F.col(f"a{i}"), F.lit(0.0)) / 1e6).alias("asm_m"),
+                F.when(F.col(f"wrw{i}") > 0, F.col(f"wr{i}") / F.col(f"wrw{i}")).alias("rasm"),
+                F.when(F.col(f"wcw{i}") > 0, F.col(f"wc{i}") / F.col(f"wcw{i}")).alias("casm"),
+                F.col(f"n{i}").cast("bigint").alias("routes"),
+            )
+            for i, label in enumerate(STAGE_LABELS)
+        ]
     )
-
-
-def _bins_array():
-    return F.array(*[F.lit(b) for b in STAGE_LABELS])
+    return g.select(*keys, F.explode(bands).alias("b")).select(*keys, "b.*")
 
 
 def stage_curve_by_month(econ: DataFrame) -> DataFrame:
     """The stage-length curve of every flown month: all eight bands per month."""
-    binned = with_stage_length(econ).where(F.col("stage_bin").isNotNull())
-    agg = _bin_aggregates(binned, ["month"])
-    grid = econ.select("month").distinct().select("month", F.explode(_bins_array()).alias("stage_bin"))
-    return _finish_bins(grid, agg, ["month"])
+    return _curve(with_stage_length(econ), ["month"])
 
 
 def stage_curve(econ: DataFrame, month: str = "2023-07") -> DataFrame:
     """Unit revenue and cost by stage-length band for one month; all eight bands always."""
-    binned = with_stage_length(_month(econ, month)).where(F.col("stage_bin").isNotNull())
-    agg = _bin_aggregates(binned, [])
-    grid = econ.sparkSession.range(1).select(F.explode(_bins_array()).alias("stage_bin"))
-    return _finish_bins(grid, agg, [])
+    return _curve(with_stage_length(_month(econ, month)), [])
 
 
 def network_summary(econ: DataFrame) -> DataFrame:
