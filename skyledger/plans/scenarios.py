@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import guarded_ratio
 from skyledger.operators.ranking import margin_order, top_k_per_group
-from skyledger.plans.economics import ECONOMICS_SQL_CTES, route_economics
+from skyledger.functions.rules import DEFAULT_RULES, AllocationRules
+from skyledger.plans.economics import ECONOMICS_SQL_CTES, allocate_costs, priced_segments, with_kpis
 from skyledger.plans.segments import SEGMENT_KEYS
 from skyledger.sources.tables import ECONOMICS_COLUMNS
 
@@ -58,28 +59,32 @@ def scenario_compare(
     month: str = "2023-07",
     pct: float = 10.0,
     k: int = 10,
+    rules: AllocationRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Top-k routes of a month under baseline and fuel-shocked pools, with the shocked deltas.
 
-    The two runs share their inputs and differ only in the pools column, so the
-    comparison is one plan. Routes must be in both top-k lists.
+    Baseline and shock are two values of a scenario key: the month's segments
+    are priced once, expanded into both scenarios and allocated against the
+    stacked baseline and shocked pools in one plan. Each scenario's top k is
+    kept per (scenario, month), and the two lists are paired by one aggregate
+    per route; routes must be in both lists.
     """
     m = F.col("month") == F.lit(month)
     seg, fin, far = segments.where(m), financials.where(m), fares.where(m)
-    base = route_economics(seg, fin, far)
-    shocked = route_economics(seg, fuel_shock(fin, month, pct), far)
-    order = margin_order(True)
-    b = top_k_per_group(base, ["month"], k, order).select(
-        *SEGMENT_KEYS,
-        F.col("rasm").alias("base_rasm"),
-        F.col("casm").alias("base_casm"),
-        F.col("margin").alias("base_margin"),
-    )
-    s = top_k_per_group(shocked, ["month"], k, order).select(
-        *SEGMENT_KEYS, F.col("rasm").alias("s_rasm"), F.col("casm").alias("s_casm"), F.col("margin").alias("s_margin")
+    pools = fin.withColumn("scenario", F.lit(0)).unionByName(fuel_shock(fin, month, pct).withColumn("scenario", F.lit(1)))
+    priced = priced_segments(seg, far, rules).withColumn("scenario", F.explode(F.array(F.lit(0), F.lit(1))))
+    econ = with_kpis(allocate_costs(priced, pools, rules, keys=["scenario"]))
+    ranked = top_k_per_group(econ, ["scenario", "month"], k, margin_order(True))
+
+    def pick(c: str, scenario: int) -> Column:
+        return F.max(F.when(F.col("scenario") == scenario, F.col(c)))
+
+    g = ranked.groupBy(*SEGMENT_KEYS).agg(
+        F.count(F.lit(1)).alias("_lists"),
+        *[pick(c, 0).alias(f"base_{c}") for c in ("rasm", "casm", "margin")],
+        *[pick(c, 1).alias(f"s_{c}") for c in ("rasm", "casm", "margin")],
     )
-    j = b.join(s, SEGMENT_KEYS, "inner")
-    return j.select(
+    return g.where(F.col("_lists") == 2).select(
         *SEGMENT_KEYS,
         "base_rasm",
         "base_casm",

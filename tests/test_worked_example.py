@@ -83,3 +83,13 @@ def test_stage_curve_puts_all_five_in_one_band(spark, econ):
     assert band.rasm == pytest.approx(0.103013, abs=1e-6)
     assert band.casm == pytest.approx(1.329114, abs=1e-6)
     assert all(curve[b].routes == 0 and curve[b].asm_m == 0 and curve[b].rasm is None for b in curve if b != "500-750")
+
+
+def test_scenario_compare_pairs_like_routes(spark, econ):
+    _, seg = econ
+    fin = builders.financials(spark, POOLS)
+    out = {(r.origin, r.dest): r for r in scenarios.scenario_compare(seg, fin, builders.fares(spark, FARES)).collect()}
+    assert len(out) == 5
+    assert out[("DAL", "HOU")].d_margin == -3088644.0
+    assert out[("DAL", "HOU")].base_margin == pytest.approx(-127672429.52, abs=0.01)
+    assert all(r.d_rasm == 0.0 and r.d_casm > 0 for r in out.values())
