@@ -293,3 +293,19 @@ def test_fare_rows_without_a_quarter_are_left_out(spark):
     raw = builders.db1b(spark, [{"passengers": 90.0}, {"passengers": 5.0, "quarter": None}])
     out = fares.fact_fares(raw, seg).where("month = '2023-07'").first()
     assert out.pax == 90.0
+
+
+def test_all_carrier_run_names_carrier_and_month_without_pools(spark):
+    seg = spark.createDataFrame(
+        [("WN", "2023-07", "AAA", "BBB", "X", 1, 1.0, 1.0, 1.0, 1), ("ZZ", "2023-07", "AAA", "BBB", "X", 1, 1.0, 1.0, 1.0, 1)],
+        "carrier string, month string, origin string, dest string, fleet_type string, departures bigint, "
+        "block_hours double, ASMs double, RPMs double, pax bigint",
+    )
+    fin = spark.createDataFrame(
+        [("WN", "2023-07", 1.0, 1.0, 1.0, 1.0, 1.0)],
+        "carrier string, month string, fuel_expense double, labor_expense double, maint_expense double, "
+        "station_other double, fuel_gallons double",
+    )
+    far = builders.fares(spark, []).withColumn("carrier", F.lit("WN"))
+    with pytest.raises(Exception, match="ZZ 2023-07"):
+        economics.route_economics(seg, fin, far, keys=["carrier"]).collect()
