@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.rules import DEFAULT_RULES, AllocationRules
 from skyledger.plans import economics, fares, financials, segments
 from skyledger.session import cut_lineage
-from skyledger.sources.sinks import write_partitioned
-from skyledger.sources.tables import Extracts
+from skyledger.sources.sinks import table_path, write_partitioned
+from skyledger.sources.tables import Extracts, read_fact
 
 
 class CarrierFacts:
@@ -65,6 +65,31 @@ class CarrierFacts:
         facts.__dict__["segments"] = stored.where(stored["carrier"] == code).select(*segments.SEGMENT_COLUMNS)
         return facts
 
+    @classmethod
+    def from_store(
+        cls,
+        spark: SparkSession,
+        root: str,
+        store: str,
+        carrier: str = "WN",
+        rules: AllocationRules = DEFAULT_RULES,
+    ) -> CarrierFacts:
+        """Facts read back from a store written by a stored refresh, instead of recomputed.
+
+        The stored tables are partitioned by month, so a report on one month
+        reads only that month's files (partition pruning) and the raw extracts
+        are needed only for jobs that use them directly.
+        """
+        facts = cls(Extracts.load(spark, root), carrier, rules, materialize=False)
+        for name, attr in (
+            ("fact_segments", "segments"),
+            ("fact_financials", "financials"),
+            ("fact_fares", "fares"),
+            ("fact_route_economics", "economics"),
+        ):
+            facts.__dict__[attr] = read_fact(spark, table_path(store, name), name)
+        return facts
+
     @cached_property
     def segments(self) -> DataFrame:
         """Segment facts, checkpointed once when ``materialize`` is set.

@@ -102,3 +102,16 @@ def test_carrier_facts_from_stored_all_carrier_segments(spark, sf001, tmp_path):
     got = _pdf(stored.economics, SEG)
     want = _pdf(jobs.route_economics_job(spark, sf001), SEG)
     pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9)
+
+
+def test_reports_from_a_store_prune_to_the_month(spark, sf001, tmp_path):
+    from skyledger.plans import reports
+
+    store = str(tmp_path / "store")
+    jobs.end_to_end_refresh_job(spark, sf001, store=store).count()
+    facts = CarrierFacts.from_store(spark, sf001, store)
+    top = reports.top_routes(facts.economics, "2023-07")
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan and "= 2023-07)" in plan
+    want = _pdf(jobs.top_routes_job(spark, sf001), SEG)
+    pd.testing.assert_frame_equal(_pdf(top, SEG), want, check_exact=False, rtol=1e-9)
