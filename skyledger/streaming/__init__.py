@@ -1,0 +1 @@
+"""Structured Streaming rollups and the stream-driven economics refresh."""
