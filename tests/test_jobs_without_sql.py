@@ -242,3 +242,10 @@ def test_month_filter_reaches_the_scan(spark, sf001):
 def test_network_reach_counts_are_consistent(spark, sf001):
     got = network.network_reach(jobs.fact_segments_job(spark, sf001)).toPandas()
     assert (got.reach == got.nonstop + got.one_stop).all()
+
+
+def test_allocate_month_without_flights_returns_no_rows(spark, sf001, workdir):
+    store = os.path.join(workdir, "empty-store")
+    got = jobs.allocate_month_job(spark, sf001, "1999-01", store=store)
+    assert got.count() == 0
+    assert got.columns[:4] == SEG
