@@ -309,3 +309,19 @@ def test_all_carrier_run_names_carrier_and_month_without_pools(spark):
     far = builders.fares(spark, []).withColumn("carrier", F.lit("WN"))
     with pytest.raises(Exception, match="ZZ 2023-07"):
         economics.route_economics(seg, fin, far, keys=["carrier"]).collect()
+
+
+def test_custom_rules_use_any_driver_and_unnormalized_weights(spark):
+    from skyledger.plans.quality import weighted_allocation
+
+    seg = builders.segments(spark, [
+        ("2023-07", "A1", "B1", "B737-700", 1, 1.0, 10.0, 5.0, 30),
+        ("2023-07", "A2", "B2", "B737-800", 3, 1.0, 10.0, 5.0, 10),
+    ])
+    fin = builders.financials(spark, [("2023-07", 100.0, 100.0, 100.0, 100.0, 0.0)])
+    rules = AllocationRules(weights={"labor": {"pax": 1.0, "departures": 1.0}, "station": {"fuel_driver": 0.5}})
+    out = {(r.origin, r.pool): r.cost for r in weighted_allocation(seg, fin, rules).collect()}
+    assert out[("A1", "labor")] == pytest.approx(100.0 * (30 / 40 + 1 / 4))
+    assert out[("A2", "labor")] == pytest.approx(100.0 * (10 / 40 + 3 / 4))
+    assert out[("A1", "station")] == pytest.approx(100.0 * 0.5 * 800 / (800 + 880))
+    assert {p for _, p in out} == {"labor", "station"}
