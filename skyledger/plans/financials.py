@@ -288,3 +288,26 @@ SELECT * FROM fin
 QUARTERLY_OPEX_SQL = _OPEX_QUARTER_CTES + """
   SELECT year, quarter, pilot + oth + ben AS labor_expense, maint AS maint_expense, station AS station_other FROM q
 """
+
+# Reference SQL for the expense columns that feed each pool, from the extract's own column list.
+OPEX_COLUMN_SELECTION_SQL = """
+WITH c AS (
+  SELECT column_name, trim(upper(regexp_replace(column_name, '[^A-Za-z0-9]+', '_', 'g')), '_') AS k
+  FROM information_schema.columns WHERE table_name = 'p52_expenses'
+),
+pref AS (
+  SELECT 'labor' AS pool, column_name FROM c
+  WHERE k IN ('PILOT_FLY_OPS', 'OTH_FLT_FLY_OPS', 'BENEFITS_FLY_OPS', 'PILOTFLYOPS', 'OTHFLTFLYOPS', 'BENEFITSFLYOPS')
+  UNION ALL SELECT 'maintenance', column_name FROM c WHERE k IN ('TOT_DIR_MAINT', 'TOTDIRMAINT')
+  UNION ALL SELECT 'station', column_name FROM c WHERE k IN ('TOT_AIR_OP_EXPENSES', 'TOTAIROPEXPENSES')
+),
+pat AS (
+  SELECT 'labor' AS pool, column_name FROM c
+  WHERE regexp_matches(k, 'PILOT|OTH(ER)?_?FLT|FLIGHT_PERSONNEL|BENEFIT|PERSONNEL|WAGE|PAYROLL|SALAR')
+  UNION ALL SELECT 'maintenance', column_name FROM c WHERE regexp_matches(k, 'MAINT|REPAIR|OVERHAUL|AIRWORTH|MATERIALS')
+  UNION ALL SELECT 'station', column_name FROM c WHERE regexp_matches(k, 'TOTAIROPEXPENSES|STATION|GROUND|HANDLING|TRAFFIC')
+)
+SELECT pool, column_name FROM pref
+UNION ALL
+SELECT pool, column_name FROM pat WHERE pool NOT IN (SELECT pool FROM pref)
+"""

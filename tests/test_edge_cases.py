@@ -325,3 +325,14 @@ def test_custom_rules_use_any_driver_and_unnormalized_weights(spark):
     assert out[("A2", "labor")] == pytest.approx(100.0 * (10 / 40 + 3 / 4))
     assert out[("A1", "station")] == pytest.approx(100.0 * 0.5 * 800 / (800 + 880))
     assert {p for _, p in out} == {"labor", "station"}
+
+
+def test_pattern_fallback_matches_reference_sql():
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("CREATE VIEW p52_expenses AS SELECT 'WN' AS carrier, 1.0 AS maint_personnel, 2.0 AS \"Station Costs\"")
+    got = sorted(tuple(r) for r in con.execute(financials.OPEX_COLUMN_SELECTION_SQL).fetchall())
+    pools = opex_pool_columns(["carrier", "maint_personnel", "Station Costs"])
+    want = sorted((p, c) for p, cols in pools.items() for c in cols)
+    assert got == want == [("labor", "maint_personnel"), ("maintenance", "maint_personnel"), ("station", "Station Costs")]

@@ -31,6 +31,7 @@ CASES = {
     "route_entry_exit": (jobs.route_entry_exit_job, segments.ROUTE_ENTRY_EXIT_SQL, ["origin", "dest"]),
     "monthly_fuel": (jobs.monthly_fuel_job, financials.MONTHLY_FUEL_SQL, ["month"]),
     "monthly_opex": (jobs.monthly_opex_job, financials.MONTHLY_OPEX_SQL, ["month"]),
+    "opex_column_selection": (jobs.opex_column_selection_job, financials.OPEX_COLUMN_SELECTION_SQL, ["pool", "column_name"]),
     "fact_financials": (jobs.fact_financials_job, financials.FACT_FINANCIALS_SQL, ["month"]),
     "fact_fares": (jobs.fact_fares_job, fares.FACT_FARES_SQL, MKT),
     "fare_confidence_summary": (jobs.fare_confidence_summary_job, fares.FARE_CONFIDENCE_SUMMARY_SQL, ["month", "confidence"]),
