@@ -3,9 +3,9 @@
 Each round every node takes the smallest label among itself and its
 neighbours, then jumps to its label's label (pointer jumping), which roughly
 halves the remaining distance per round. Rounds are joins and aggregates over
-the edge and label tables; the loop only counts changed labels to decide when
-to stop. Lineage is cut in the reliable checkpoint folder every few rounds so
-a lost executor never replays the whole iteration.
+the edge and label tables, and go on until no label changes. Each round's
+labels go to the reliable checkpoint folder, so a lost executor never replays
+the whole iteration.
 """
 
 from __future__ import annotations
@@ -23,37 +23,31 @@ def connected_components(
     graph: Sequence[str],
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = 100,
-    checkpoint_every: int = 3,
 ) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``edges`` holds one graph per value of the ``graph`` key columns; direction
-    is ignored. Returns ``(*graph, node, component)``.
+    ``edges`` holds one graph per value of the ``graph`` key columns (none: one
+    graph); direction is ignored. Returns ``(*graph, node, component)``.
     """
     g = list(graph)
     und = edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b"))
-    und = und.unionByName(und.select(*g, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = und.groupBy(*g, "a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-    labels = labels.select(*g, F.col("a").alias("node"), "label")
+    und = cut_lineage(und.unionByName(und.select(*g, F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = und.groupBy(*g, F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label"))
     labels = cut_lineage(labels)
-    for i in range(max_rounds):
+    while True:
         # Neighbour minimum: each node takes the smallest label seen across its edges.
-        nb = und.join(labels.select(*g, F.col("node").alias("b"), F.col("label").alias("nl")), [*g, "b"])
-        prop = nb.groupBy(*g, F.col("a").alias("node")).agg(F.min("nl").alias("nl"))
-        step = labels.join(prop, [*g, "node"], "left").select(
-            *g, "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        near = (
+            und.join(labels.select(*g, F.col("node").alias("b"), "label"), [*g, "b"])
+            .groupBy(*g, F.col("a").alias("node"))
+            .agg(F.min("label").alias("near"))
         )
-        # Pointer jumping: follow the label to its own label.
-        jump = step.join(
-            step.select(*g, F.col("node").alias("label"), F.col("label").alias("ll")), [*g, "label"], "left"
-        ).select(*g, "node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            jump = cut_lineage(jump)
-        changed = jump.join(labels.withColumnRenamed("label", "old"), [*g, "node"]).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jump
-        if changed == 0:
-            break
-    return labels.select(*g, "node", F.col("label").alias("component"))
+        step = labels.join(near, [*g, "node"]).select(
+            *g, "node", F.col("label").alias("old"), F.least("label", "near").alias("label")
+        )
+        # Pointer jumping: follow the label to the label it had itself.
+        own = labels.select(*g, F.col("node").alias("label"), F.col("label").alias("next"))
+        step = step.join(own, [*g, "label"]).select(*g, "node", "old", F.least("label", "next").alias("label"))
+        step = cut_lineage(step)
+        labels = step.drop("old")
+        if step.where("label != old").isEmpty():
+            return labels.select(*g, "node", F.col("label").alias("component"))
