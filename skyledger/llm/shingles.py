@@ -72,10 +72,15 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words of a block, and the number of words before each text (and in all)."""
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words of a block, and the number of words before each text (and in all).
+
+    ``between`` tells for each byte value whether it parts words.
+    """
     word = np.zeros(len(data) + 2, bool)
-    word[1:-1] = ~_SPACE[data]
+    word[1:-1] = ~between[data]
     starts = word[1:] & ~word[:-1]
     ends = word[:-1] & ~word[1:]
     # A text's edge ends a word even if the next text goes on without a space.
@@ -87,14 +92,19 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def hasher(data: np.ndarray):
+    """A function that gives the hashes of many substrings of a block, from their starts and ends; A-Z count as a-z."""
+    up, down = _POWERS.upto(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[: len(data)], out=total[1:])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * down[starts])
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, its shingle hashes: sorted, distinct, unsigned 64-bit."""
     for _, data, offsets in text_blocks(texts):
         starts, ends, before = word_bounds(data, offsets)
-        up, down = _POWERS.upto(len(data) + 1)
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * up[: len(data)], out=total[1:])
-        words = mix((total[ends] - total[starts]) * down[starts])
+        words = hasher(data)(starts, ends)
         n = max(0, len(words) - WIDTH + 1)
         runs = np.zeros(n, np.uint64)
         for k in range(WIDTH):
