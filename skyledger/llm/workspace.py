@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.session import checkpoint_dir
@@ -45,17 +45,11 @@ def numbered(df: DataFrame, key: str, group: str | None = None, rows_per_bucket:
     buckets = max(1, df.count() // rows_per_bucket)
     by = [group] if group else []
     dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    sizes = dealt.groupBy(*by, "_bucket").agg(F.count("*").alias("_rows"))
-    order = F.struct("_bucket", "_rows")
     # One row per bucket: a few numbers for each fifty thousand rows.
-    starts = sizes.groupBy(*by).agg(F.sort_array(F.collect_list(order)).alias("_all")).select(
-        *by, F.posexplode("_all").alias("_at", "_this"), "_all"
-    ).select(
-        *by,
-        F.col("_this._bucket").alias("_bucket"),
-        F.aggregate(F.slice("_all", F.lit(1), F.col("_at")), F.lit(0).cast("long"), lambda s, x: s + x["_rows"]).alias("_start"),
-    )
-    place = F.expr(f"row_number() over (partition by {', '.join([*by, '_bucket'])} order by {key})")
+    sizes = dealt.groupBy(*by, "_bucket").agg(F.count("*").alias("_rows"))
+    before = Window.partitionBy(*by).orderBy("_bucket")
+    starts = sizes.select(*by, "_bucket", (F.sum("_rows").over(before) - F.col("_rows")).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy(key))
     return (
         dealt.withColumn("_place", place)
         .join(starts, [*by, "_bucket"])
