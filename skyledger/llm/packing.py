@@ -135,8 +135,12 @@ def _pack_group(capacity: int, last: bool):
         lengths = table["length"].to_pylist()
         bins = empty_bins(best_fit(lengths, capacity), lengths, capacity)
         sequence, offset = np.full(len(lengths), -1), np.zeros(len(lengths), np.int64)
-        for number, items in enumerate(bins):
-            if last or sum(lengths[i] for i in items) > 0.99 * capacity:
+        # At most half of the pieces go on, so the rounds come to an end.
+        left = 0 if last else len(lengths) // 2
+        for number, items in enumerate(sorted(bins, key=lambda b: sum(lengths[i] for i in b))):
+            if sum(lengths[i] for i in items) <= 0.99 * capacity and len(items) <= left:
+                left -= len(items)
+            else:
                 at = 0
                 for i in items:
                     sequence[i], offset[i] = number, at
