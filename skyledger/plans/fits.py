@@ -123,40 +123,42 @@ def yield_curve_fit(fares_traffic: DataFrame) -> DataFrame:
     )
 
 
-def route_demand_forecast(segments: DataFrame, horizon: int = 3, window_months: int = 12) -> DataFrame:
-    """Forecast passengers and load factor per route and fleet for the next ``horizon`` months.
-
-    Passengers follow a least-squares linear trend over the route's last
-    ``window_months`` flown months (a flat level when it has one month); load
-    factor is the capacity-weighted mean of the same months. Forecasts start
-    after the route's last flown month. Everything is per-route aggregates,
-    so a route's history never leaves its group.
+def route_demand_forecast(segments: DataFrame, horizon: int = 3) -> DataFrame:
+    """Forecast passengers and load factor per route and fleet for the ``horizon`` months after the last one reported.
+
+    Passengers follow a least-squares line from the route's first month to the
+    last month of the whole table; a month without flights counts as 0
+    passengers. A route with a single month keeps its level. The load factor is
+    the capacity-weighted mean of all its months. ``history_months`` counts the
+    flown ones. Each route is one row of sums, so long histories stay cheap.
     """
     rows = segments.select(
-        "origin", "dest", "fleet_type", "month", "pax", "ASMs", "RPMs", month_index("month").alias("t")
+        "origin", "dest", "fleet_type", "pax", "ASMs", "RPMs", month_index("month").cast("double").alias("t")
     )
-    w = Window.partitionBy("origin", "dest", "fleet_type")
-    rows = rows.withColumn("_last", F.max("t").over(w)).where(F.col("t") > F.col("_last") - window_months)
+    end = rows.agg(F.max("t")).scalar()
+    pax = F.coalesce(F.col("pax").cast("double"), F.lit(0.0))
     g = rows.groupBy("origin", "dest", "fleet_type").agg(
-        F.max("t").alias("last_t"),
-        F.count(F.lit(1)).alias("history_months"),
-        F.regr_slope(F.col("pax").cast("double"), F.col("t").cast("double")).alias("slope"),
-        F.regr_intercept(F.col("pax").cast("double"), F.col("t").cast("double")).alias("intercept"),
-        F.avg(F.col("pax").cast("double")).alias("mean_pax"),
+        F.min("t").alias("first_t"),
+        F.countDistinct("t").alias("history_months"),
+        F.sum(pax).alias("pax"),
+        F.sum(pax * F.col("t")).alias("pax_t"),
         F.sum("RPMs").alias("rpms"),
         F.sum("ASMs").alias("asms"),
     )
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    out = g.select("*", steps).withColumn("t_f", F.col("last_t") + F.col("horizon"))
-    trend = F.col("intercept") + F.col("slope") * F.col("t_f")
-    pax = F.greatest(F.coalesce(trend, F.col("mean_pax")), F.lit(0.0))
+    # Over the months first_t..end, whose mean is their middle, the squared distances from it add up to n(n^2-1)/12.
+    g = g.withColumn("end_t", end).withColumn("n", F.col("end_t") - F.col("first_t") + 1)
+    middle = (F.col("first_t") + F.col("end_t")) / 2
+    spread = F.col("n") * (F.col("n") * F.col("n") - 1) / 12
+    slope = F.when(F.col("n") > 1, (F.col("pax_t") - middle * F.col("pax")) / spread).otherwise(0.0)
+    out = g.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    out = out.withColumn("t_f", (F.col("end_t") + F.col("horizon")).cast("int"))
     return out.select(
         "origin",
         "dest",
         "fleet_type",
         index_to_month("t_f").alias("month"),
         "horizon",
-        pax.alias("pax_forecast"),
+        F.greatest(F.col("pax") / F.col("n") + slope * (F.col("t_f") - middle), F.lit(0.0)).alias("pax_forecast"),
         F.when(F.col("asms") > 0, F.col("rpms") / F.col("asms")).alias("load_factor_forecast"),
         "history_months",
     )

@@ -135,7 +135,7 @@ FARE_RULES = ("bad_passengers", "missing_fare", "zero_fare", "bad_code", "missin
 
 def fare_rule_columns(db1b: DataFrame) -> dict[str, Column]:
     p, f, rc = F.col("passengers"), F.col("market_fare"), F.col("reporting_carrier")
-    code_ok = F.col("origin").rlike("^[A-Z]{3}$") & F.col("dest").rlike("^[A-Z]{3}$")
+    code_ok = F.col("origin").rlike(r"^[A-Z]{3}\z") & F.col("dest").rlike(r"^[A-Z]{3}\z")
     return {
         "bad_passengers": p.isNull() | F.isnan(p) | ~(p > 0),
         "missing_fare": f.isNull() | F.isnan(f),

@@ -95,10 +95,6 @@ def scenario_compare(
     )
 
 
-# Largest scenario table folded into one array value; larger tables are joined.
-SCENARIO_ARRAY_LIMIT = 10_000
-
-
 def _scenario_struct() -> Column:
     return F.struct(
         F.col("scenario_id").cast("bigint").alias("id"),
@@ -111,34 +107,20 @@ def _scenario_struct() -> Column:
 def scenario_grid(econ_with_yield: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Route economics under every scenario row, in one pass over the baseline rows.
 
-    A scenario table of up to ``SCENARIO_ARRAY_LIMIT`` rows is a parameter
-    list: it is folded into one array value (a scalar subquery) and each
-    baseline row is expanded into the scenarios covering its month, with no
-    join. A larger table is expanded over the flown months instead (a
-    scenario with no month covers each of them; the month list is bounded by
-    the calendar) and joined to the baseline rows on month.
+    The scenario table is a parameter list: it is folded into one array value (a
+    scalar subquery), and each baseline row is expanded into the scenarios that
+    cover its month, without a join or a shuffle.
     """
-    if scenarios.count() <= SCENARIO_ARRAY_LIMIT:
-        params = scenarios.agg(F.collect_list(_scenario_struct())).scalar()
-        with_params = econ_with_yield.withColumn("_params", params)
-        applicable = F.filter(F.col("_params"), lambda s: s["m"].isNull() | (s["m"] == F.col("month")))
-        rows = with_params.select("*", F.explode(applicable).alias("s")).drop("_params")
-    else:
-        months = econ_with_yield.select("month").distinct().agg(F.collect_list("month")).scalar()
-        covered = scenarios.withColumn("_months", months).select(
-            _scenario_struct().alias("s"),
-            F.explode(
-                F.when(F.col("month").isNull(), F.col("_months")).otherwise(F.array(F.col("month")))
-            ).alias("month"),
-        )
-        rows = econ_with_yield.join(covered, "month", "inner")
+    params = scenarios.agg(F.collect_list(_scenario_struct())).scalar()
+    applicable = F.filter(F.col("_params"), lambda s: s["m"].isNull() | (s["m"] == F.col("month")))
+    rows = econ_with_yield.withColumn("_params", params).select("*", F.explode(applicable).alias("s")).drop("_params")
     return scenario_rows(rows, F.col("s.id"), F.col("s.fuel"), F.col("s.lf"))
 
 
 def scenario_rows(rows: DataFrame, sid: Column, fuel_pct: Column, lf_pts: Column) -> DataFrame:
     factor = F.lit(1.0) + fuel_pct / 100.0
     fuel_cost = F.col("fuel_cost") * factor
-    total = fuel_cost + F.coalesce(F.col("labor_cost"), F.lit(0.0)) + F.coalesce(F.col("maint_cost"), F.lit(0.0)) + F.coalesce(
+    total = F.coalesce(fuel_cost, F.lit(0.0)) + F.coalesce(F.col("labor_cost"), F.lit(0.0)) + F.coalesce(F.col("maint_cost"), F.lit(0.0)) + F.coalesce(
         F.col("station_cost"), F.lit(0.0)
     )
     rpms = shifted_rpms(lf_pts)

@@ -41,8 +41,8 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only where the setting is absent (a single-machine run) is a fresh local
-    folder created and set.
+    Where the setting is absent, a single-machine run gets a fresh local folder;
+    on a cluster, whose machines could not see it, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="skyledger-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

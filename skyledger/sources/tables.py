@@ -195,7 +195,7 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.Stru
     wanted = {clean_header(f.name): f for f in schema.fields}
     parts = []
     for p in paths:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(p)
+        raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(p)
         by_clean = {clean_header(c): c for c in raw.columns}
         missing = [k for k in wanted if k not in by_clean]
         if missing:
@@ -215,11 +215,12 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.Stru
 
 
 def _cast_text(c, dtype: T.DataType):
-    """Text to a declared type; unparseable values become null instead of failing."""
+    """Text to a declared type; unparseable values and ``NaN`` become null instead of failing."""
     if isinstance(dtype, T.StringType):
         return c
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return F.trim(c).try_cast("double").try_cast(dtype)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.DoubleType)):
+        number = F.trim(c).try_cast("double")
+        return F.when(~F.isnan(number), number).try_cast(dtype)
     return F.trim(c).try_cast(dtype)
 
 

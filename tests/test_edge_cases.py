@@ -248,7 +248,7 @@ def test_load_factor_shock_of_zero_is_the_baseline(spark):
     assert up["A2"] == pytest.approx(5.2) and up["A1"] == pytest.approx(10.0)
 
 
-def test_large_scenario_tables_take_the_join_path(spark, monkeypatch):
+def test_scenarios_cover_their_month_or_all(spark):
     seg = builders.segments(spark, [
         ("2023-07", "A1", "B1", "X", 1, 1.0, 10.0, 5.0, 1),
         ("2023-08", "A1", "B1", "X", 1, 1.0, 10.0, 5.0, 1),
@@ -259,10 +259,16 @@ def test_large_scenario_tables_take_the_join_path(spark, monkeypatch):
         [(1, "base", None, 0.0, 0.0), (2, "july", "2023-07", 10.0, 1.0)],
         "scenario_id bigint, scenario_name string, month string, fuel_pct double, lf_pts double",
     )
-    small = scenarios.scenario_grid(ey, scen).orderBy("scenario_id", "month").collect()
-    monkeypatch.setattr(scenarios, "SCENARIO_ARRAY_LIMIT", 0)
-    large = scenarios.scenario_grid(ey, scen).orderBy("scenario_id", "month").collect()
-    assert small == large and len(small) == 3
+    rows = scenarios.scenario_grid(ey, scen).orderBy("scenario_id", "month").collect()
+    assert [(r.scenario_id, r.month) for r in rows] == [(1, "2023-07"), (1, "2023-08"), (2, "2023-07")]
+
+
+def test_components_of_a_long_chain(spark):
+    from skyledger.operators.graph import connected_components
+
+    edges = spark.createDataFrame([("m", k, k + 1) for k in range(60)] + [("n", 5, 7)], "month string, src long, dst long")
+    got = {(r.month, r.node): r.component for r in connected_components(edges, ["month"]).collect()}
+    assert got == {**{("m", k): 0 for k in range(61)}, ("n", 5): 5, ("n", 7): 5}
 
 
 def test_fuel_shock_job_stores_shocked_pools_beside_baseline(spark, sf001, workdir):

@@ -200,17 +200,16 @@ def test_demand_forecast_matches_numpy_trend(spark, sf001):
     seg = jobs.fact_segments_job(spark, sf001).toPandas()
     got = jobs.route_demand_forecast_job(spark, sf001).toPandas()
     seg["t"] = seg.month.str[:4].astype(int) * 12 + seg.month.str[5:7].astype(int) - 1
-    checked = 0
-    for (o, d, f), grp in seg.groupby(["origin", "dest", "fleet_type"]):
-        grp = grp[grp.t > grp.t.max() - 12]
+    last = seg.t.max()
+    assert got.month.min() > seg.month.max()
+    for (o, d, f), grp in list(seg.groupby(["origin", "dest", "fleet_type"]))[:60]:
         g = got[(got.origin == o) & (got.dest == d) & (got.fleet_type == f)].sort_values("horizon")
         assert len(g) == 3
-        if len(grp) >= 2 and grp.t.nunique() >= 2:
-            slope, intercept = np.polyfit(grp.t.to_numpy(float), grp.pax.to_numpy(float), 1)
-            want = max(0.0, intercept + slope * (grp.t.max() + 1))
-            assert g.pax_forecast.iloc[0] == pytest.approx(want, rel=1e-6, abs=1e-6)
-            checked += 1
-    assert checked > 0
+        months = np.arange(grp.t.min(), last + 1)
+        pax = grp.groupby("t").pax.sum().reindex(months, fill_value=0).to_numpy(float)
+        x = months - last
+        slope, level = np.polyfit(x, pax, 1) if len(x) > 1 else (0.0, pax[0])
+        assert g.pax_forecast.to_numpy() == pytest.approx([max(0.0, level + slope * k) for k in (1, 2, 3)], rel=1e-6, abs=1e-4)
 
 
 def test_heavy_hitters_respect_share_bounds(spark, sf001):

@@ -1,6 +1,10 @@
-"""The five-route example for 2023-07: revenue, the four allocated costs and unit economics.
+"""Three made-up routes in one month, with costs that come out in round numbers.
 
-Expected values are worked by hand from the allocation formulas; inputs are made up.
+Block hours are 100, 100 and 200, departures 60, 40 and 100, passengers 6,000,
+4,000 and 10,000. So labor (0.7 block hours, 0.3 departures) splits 26.5, 23.5
+and 50 percent, maintenance 25, 25 and 50, and station cost 30, 20 and 50. Fuel
+drivers are block hours times the fleet's burn rate: 80,000, 80,000 and 176,000.
+Every route is 600 miles long.
 """
 
 import pytest
@@ -8,88 +12,53 @@ import pytest
 import builders
 from skyledger.plans import economics, reports, scenarios
 
+MONTH = "2023-07"
 SEGMENTS = [
-    ("2023-07", "DAL", "HOU", "B737-700", 300, 240.0, 90e6, 72e6, 120000),
-    ("2023-07", "DAL", "AUS", "B737-700", 200, 140.0, 40e6, 30e6, 55000),
-    ("2023-07", "DAL", "DEN", "B737-800", 150, 210.0, 120e6, 87e6, 140000),
-    ("2023-07", "HOU", "MCO", "B737-8", 120, 216.0, 110e6, 75e6, 118000),
-    ("2023-07", "PHX", "LAS", "B737-700", 250, 120.0, 35e6, 28e6, 46000),
+    (MONTH, "GEG", "BOI", "B737-700", 60, 100.0, 5e6, 3.6e6, 6000),
+    (MONTH, "BOI", "GEG", "B737-700", 40, 100.0, 5e6, 2.4e6, 4000),
+    (MONTH, "BOI", "RNO", "B737-800", 100, 200.0, 10e6, 6e6, 10000),
 ]
 FARES = [
-    ("2023-07", "DAL", "HOU", 0.145, 95.0, 120000.0, None, None),
-    ("2023-07", "DAL", "AUS", 0.155, 88.0, 55000.0, None, None),
-    ("2023-07", "DAL", "DEN", 0.135, 120.0, 140000.0, None, None),
-    ("2023-07", "HOU", "MCO", 0.125, 130.0, 118000.0, None, None),
-    ("2023-07", "PHX", "LAS", 0.160, 76.0, 46000.0, None, None),
+    (MONTH, "GEG", "BOI", 0.25, 150.0, 6000.0, None, None),
+    (MONTH, "BOI", "GEG", 0.50, 300.0, 4000.0, None, None),
+    (MONTH, "BOI", "RNO", 0.40, 240.0, 10000.0, None, None),
 ]
-POOLS = [("2023-07", 125e6, 220e6, 85e6, 95e6, 75e6)]
+POOLS = [(MONTH, 3_360_000.0, 1_000_000.0, 400_000.0, 600_000.0, 1e6)]
 
+# Thousands of dollars: revenue, fuel, labor, maintenance, station, total, margin.
 EXPECTED = {
-    ("DAL", "HOU"): (10440000.00, 30886440.85, 59325371.62, 22030237.58, 25870379.47, 138112429.52, -127672429.52, 0.116000, 1.534583),
-    ("DAL", "AUS"): (4650000.00, 18017090.50, 36224113.84, 12850971.92, 14767796.47, 81859972.73, -77209972.73, 0.116250, 2.046499),
-    ("DAL", "DEN"): (11745000.00, 29728199.32, 44630288.40, 19276457.88, 20868383.89, 114503329.49, -102758329.49, 0.097875, 0.954194),
-    ("HOU", "MCO"): (9375000.00, 30925048.90, 43686952.10, 19827213.82, 17289696.67, 111728911.50, -102353911.50, 0.085227, 1.015717),
-    ("PHX", "LAS"): (4480000.00, 15443220.43, 36133274.04, 11015118.79, 16203743.50, 78795356.76, -74315356.76, 0.128000, 2.251296),
+    ("GEG", "BOI"): (900, 800, 265, 100, 180, 1345, -445),
+    ("BOI", "GEG"): (1200, 800, 235, 100, 120, 1255, -55),
+    ("BOI", "RNO"): (2400, 1760, 500, 200, 300, 2760, -360),
 }
+COLUMNS = ("revenue", "fuel_cost", "labor_cost", "maint_cost", "station_cost", "total_cost", "margin")
 
 
 @pytest.fixture(scope="module")
-def econ(spark):
-    seg = builders.segments(spark, SEGMENTS)
-    return economics.route_economics(seg, builders.financials(spark, POOLS), builders.fares(spark, FARES)), seg
+def facts(spark):
+    return builders.segments(spark, SEGMENTS), builders.financials(spark, POOLS), builders.fares(spark, FARES)
 
 
-def test_five_routes_match_worked_values(econ):
-    df, _ = econ
-    rows = {(r.origin, r.dest): r for r in df.collect()}
-    assert len(rows) == 5
-    for key, exp in EXPECTED.items():
-        r = rows[key]
-        got = (r.revenue, r.fuel_cost, r.labor_cost, r.maint_cost, r.station_cost, r.total_cost, r.margin)
-        for g, e in zip(got, exp[:7]):
-            assert round(g, 2) == pytest.approx(e, abs=0.011), (key, got, exp)
-        assert round(r.rasm, 6) == pytest.approx(exp[7], abs=1e-6)
-        assert round(r.casm, 6) == pytest.approx(exp[8], abs=1e-6)
+def test_costs_and_margins(facts):
+    rows = {(r.origin, r.dest): r for r in economics.route_economics(*facts).collect()}
+    assert {k: tuple(round(r[c] / 1000, 6) for c in COLUMNS) for k, r in rows.items()} == EXPECTED
+    assert rows["BOI", "GEG"].rasm == pytest.approx(0.24)
+    assert rows["BOI", "GEG"].casm == pytest.approx(0.251)
 
 
-def test_pools_are_fully_allocated(econ):
-    df, _ = econ
-    totals = df.agg({"fuel_cost": "sum", "labor_cost": "sum", "maint_cost": "sum", "station_cost": "sum"}).first()
-    assert totals["sum(fuel_cost)"] == pytest.approx(125e6, rel=1e-12)
-    assert totals["sum(labor_cost)"] == pytest.approx(220e6, rel=1e-12)
-    assert totals["sum(maint_cost)"] == pytest.approx(85e6, rel=1e-12)
-    assert totals["sum(station_cost)"] == pytest.approx(95e6, rel=1e-12)
+def test_dearer_fuel_takes_a_tenth_of_fuel_cost_from_the_margin(facts, spark):
+    segments, pools, fares = facts
+    shocked = economics.route_economics(segments, scenarios.fuel_shock(pools, MONTH, 10), fares)
+    assert {(r.origin, r.dest): round(r.margin / 1000, 6) for r in shocked.collect()} == {
+        ("GEG", "BOI"): -525, ("BOI", "GEG"): -135, ("BOI", "RNO"): -536
+    }
+    compared = scenarios.scenario_compare(segments, pools, fares).collect()
+    assert sorted(r.d_margin for r in compared) == [-176_000, -80_000, -80_000]
 
 
-def test_fuel_shock_lowers_margin_by_a_tenth_of_fuel(spark, econ):
-    base, seg = econ
-    fin = builders.financials(spark, POOLS)
-    shocked = economics.route_economics(seg, scenarios.fuel_shock(fin, "2023-07", 10), builders.fares(spark, FARES))
-    b = {(r.origin, r.dest): r for r in base.collect()}
-    s = {(r.origin, r.dest): r for r in shocked.collect()}
-    assert b[("DAL", "HOU")].margin - s[("DAL", "HOU")].margin == pytest.approx(3088644.09, abs=0.01)
-    for k in b:
-        assert s[k].labor_cost == b[k].labor_cost and s[k].station_cost == b[k].station_cost
-    assert fin.collect()[0].fuel_expense == 125e6
-
-
-def test_stage_curve_puts_all_five_in_one_band(spark, econ):
-    df, _ = econ
-    curve = {r.stage_bin: r for r in reports.stage_curve(df, "2023-07").collect()}
-    assert len(curve) == 8
-    band = curve["500-750"]
-    assert band.routes == 5
-    assert band.asm_m == pytest.approx(395.0)
-    assert band.rasm == pytest.approx(0.103013, abs=1e-6)
-    assert band.casm == pytest.approx(1.329114, abs=1e-6)
-    assert all(curve[b].routes == 0 and curve[b].asm_m == 0 and curve[b].rasm is None for b in curve if b != "500-750")
-
-
-def test_scenario_compare_pairs_like_routes(spark, econ):
-    _, seg = econ
-    fin = builders.financials(spark, POOLS)
-    out = {(r.origin, r.dest): r for r in scenarios.scenario_compare(seg, fin, builders.fares(spark, FARES)).collect()}
-    assert len(out) == 5
-    assert out[("DAL", "HOU")].d_margin == -3088644.0
-    assert out[("DAL", "HOU")].base_margin == pytest.approx(-127672429.52, abs=0.01)
-    assert all(r.d_rasm == 0.0 and r.d_casm > 0 for r in out.values())
+def test_all_routes_fall_into_one_stage_band(facts):
+    curve = {r.stage_bin: r for r in reports.stage_curve(economics.route_economics(*facts), MONTH).collect()}
+    band = curve.pop("500-750")
+    assert (band.routes, band.asm_m) == (3, pytest.approx(20))
+    assert (band.rasm, band.casm) == (pytest.approx(0.225), pytest.approx(0.268))
+    assert len(curve) == 7 and all(r.routes == 0 for r in curve.values())
