@@ -189,7 +189,9 @@ class WarcReader(DataSourceReader):
         files = [info] if info.type == fs.FileType.File else store.get_file_info(fs.FileSelector(folder, recursive=True))
         return [ArchiveFile(f.path) for f in files if f.type == fs.FileType.File and f.size and f.base_name[0] not in "._"]
 
-    def read(self, partition: ArchiveFile) -> Iterator[tuple]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[tuple]:
+        if partition is None:  # a folder without archives
+            return
         store, _ = fs.FileSystem.from_uri(self.path)
         with store.open_input_file(partition.value) as file:
             packed = file.read(2) == b"\x1f\x8b"

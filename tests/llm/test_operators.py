@@ -170,7 +170,9 @@ def test_pieces_hold_the_tokens_and_fill_sequences(spark, docs):
     placed = rows.groupby("sequence_id").length
     assert (placed.cumsum() - rows.length == rows.offset).all()
     assert placed.sum().max() <= 512
-    assert len(placed) <= -(-rows.length.sum() // 512) + 3
+    # No two pieces of more than half a sequence share one.
+    least = max(-(-rows.length.sum() // 512), (rows.length > 256).sum())
+    assert least <= len(placed) <= least + 5
     whole = training_sequences(pieces)
     assert whole.agg(F.sum(F.length("ids"))).first()[0] == 4 * rows.length.sum()
     assert pack_documents(docs.limit(0), path).count() == 0
