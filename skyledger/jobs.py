@@ -1,9 +1,10 @@
 """Entry points: one function per job, taking a Spark session and the folder of raw extracts.
 
-Each job reads the raw Parquet extracts under ``root`` (``t100_segments``,
+Each job reads the raw Parquet or CSV extracts under ``root`` (``t100_segments``,
 ``db1b_markets``, ``p12a_fuel``, ``p52_expenses``, ``scenarios``) and returns a
-lazy DataFrame. Jobs that store tables write under ``store``, by default a
-folder inside the cluster's shared checkpoint folder.
+DataFrame. Most store an intermediate table while it is being built. Jobs for
+facts and monthly reports also write their result under ``store``, by default a
+new folder inside the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -26,22 +27,29 @@ from skyledger.plans import (
     segments,
 )
 from skyledger.plans.facts import AllCarrierFacts, CarrierFacts, store_segments_all_carriers
-from skyledger.sources.sinks import default_store, table_path, write_partitioned
+from skyledger.sources.sinks import default_store, read_partitioned, table_path, write_partitioned
 from skyledger.sources.tables import Extracts
 
 
-def _facts(spark: SparkSession, root: str, carrier: str) -> CarrierFacts:
-    return CarrierFacts.load(spark, root, carrier)
+def _facts(spark: SparkSession, root: str, carrier: str, month: str | None = None) -> CarrierFacts:
+    return CarrierFacts.load(spark, root, carrier, month=month)
+
+
+def _stored(spark: SparkSession, fact: DataFrame, store: str | None, name: str, carrier: str) -> DataFrame:
+    return refresh.store_fact(fact, store or default_store(spark), name, carrier)
 
 
 # Fact tables -----------------------------------------------------------------
 
-def fact_segments_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
-    return _facts(spark, root, carrier).segments
+def fact_segments_job(spark: SparkSession, root: str, carrier: str = "WN", store: str | None = None) -> DataFrame:
+    return _stored(spark, _facts(spark, root, carrier).segments, store, "fact_segments", carrier)
 
 
-def fact_segments_all_carriers_job(spark: SparkSession, root: str) -> DataFrame:
-    return AllCarrierFacts.load(spark, root).segments
+def fact_segments_all_carriers_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    rows = AllCarrierFacts.load(spark, root).segments
+    path = table_path(store or default_store(spark), "fact_segments_all_carriers")
+    write_partitioned(rows, path, replace="all")
+    return read_partitioned(spark, path, rows.schema)
 
 
 def monthly_fuel_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
@@ -52,24 +60,27 @@ def monthly_opex_job(spark: SparkSession, root: str, carrier: str = "WN") -> Dat
     return _facts(spark, root, carrier).opex
 
 
-def fact_financials_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
-    return _facts(spark, root, carrier).financials
+def fact_financials_job(spark: SparkSession, root: str, carrier: str = "WN", store: str | None = None) -> DataFrame:
+    return _stored(spark, _facts(spark, root, carrier).financials, store, "fact_financials", carrier)
 
 
 def carrier_monthly_pools_job(spark: SparkSession, root: str) -> DataFrame:
     return AllCarrierFacts.load(spark, root).financials
 
 
-def fact_fares_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
-    return _facts(spark, root, carrier).fares
+def fact_fares_job(spark: SparkSession, root: str, carrier: str = "WN", store: str | None = None) -> DataFrame:
+    return _stored(spark, _facts(spark, root, carrier).fares, store, "fact_fares", carrier)
 
 
-def route_economics_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
-    return _facts(spark, root, carrier).economics
+def route_economics_job(spark: SparkSession, root: str, carrier: str = "WN", store: str | None = None) -> DataFrame:
+    return _stored(spark, _facts(spark, root, carrier).economics, store, "fact_route_economics", carrier)
 
 
-def route_economics_all_carriers_job(spark: SparkSession, root: str) -> DataFrame:
-    return AllCarrierFacts.load(spark, root).economics
+def route_economics_all_carriers_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    rows = AllCarrierFacts.load(spark, root).economics
+    path = table_path(store or default_store(spark), "fact_route_economics_all_carriers")
+    write_partitioned(rows, path, replace="all")
+    return read_partitioned(spark, path, rows.schema)
 
 
 def allocate_month_job(
@@ -145,20 +156,29 @@ def fare_stage_curve_job(spark: SparkSession, root: str, carrier: str = "WN") ->
 
 # Reports -------------------------------------------------------------------------
 
-def top_routes_job(spark: SparkSession, root: str, month: str = "2023-07", k: int = 20, carrier: str = "WN") -> DataFrame:
-    return reports.top_routes(_facts(spark, root, carrier).economics, month, k)
+def top_routes_job(
+    spark: SparkSession, root: str, month: str = "2023-07", k: int = 20, carrier: str = "WN", store: str | None = None
+) -> DataFrame:
+    report = reports.top_routes(_facts(spark, root, carrier, month).economics, month, k)
+    return refresh.store_report(report, store or default_store(spark), f"top{k}_routes/{month}", carrier)
 
 
-def bottom_routes_job(spark: SparkSession, root: str, month: str = "2023-07", k: int = 20, carrier: str = "WN") -> DataFrame:
-    return reports.bottom_routes(_facts(spark, root, carrier).economics, month, k)
+def bottom_routes_job(
+    spark: SparkSession, root: str, month: str = "2023-07", k: int = 20, carrier: str = "WN", store: str | None = None
+) -> DataFrame:
+    report = reports.bottom_routes(_facts(spark, root, carrier, month).economics, month, k)
+    return refresh.store_report(report, store or default_store(spark), f"bottom{k}_routes/{month}", carrier)
 
 
 def top_routes_by_month_job(spark: SparkSession, root: str, k: int = 20, carrier: str = "WN") -> DataFrame:
     return reports.top_routes_by_month(_facts(spark, root, carrier).economics, k)
 
 
-def stage_curve_job(spark: SparkSession, root: str, month: str = "2023-07", carrier: str = "WN") -> DataFrame:
-    return reports.stage_curve(_facts(spark, root, carrier).economics, month)
+def stage_curve_job(
+    spark: SparkSession, root: str, month: str = "2023-07", carrier: str = "WN", store: str | None = None
+) -> DataFrame:
+    report = reports.stage_curve(_facts(spark, root, carrier, month).economics, month)
+    return refresh.store_report(report, store or default_store(spark), f"stage_curve/{month}", carrier)
 
 
 def stage_curve_by_month_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
@@ -225,16 +245,16 @@ def fuel_shock_job(
 ) -> DataFrame:
     """Shocked pools, also stored as their own table beside (never over) the baseline pools."""
     shocked = scenarios.fuel_shock(_facts(spark, root, carrier).financials, month, pct)
-    refresh.write_fuel_shock(shocked, store or default_store(spark))
+    refresh.write_fuel_shock(shocked, store or default_store(spark), carrier)
     return shocked
 
 
 def load_factor_shock_job(spark: SparkSession, root: str, month: str = "2023-07", pts: float = 2.0, carrier: str = "WN") -> DataFrame:
-    return scenarios.load_factor_shock(_facts(spark, root, carrier).economics_with_yield, month, pts)
+    return scenarios.load_factor_shock(_facts(spark, root, carrier, month).economics_with_yield, month, pts)
 
 
 def scenario_compare_job(spark: SparkSession, root: str, month: str = "2023-07", pct: float = 10.0, carrier: str = "WN") -> DataFrame:
-    f = _facts(spark, root, carrier)
+    f = _facts(spark, root, carrier, month)
     return scenarios.scenario_compare(f.segments, f.financials, f.fares, month, pct)
 
 
@@ -391,5 +411,5 @@ def store_fact_segments_all_carriers(spark: SparkSession, root: str, store: str)
 
 
 def store_route_economics_all_carriers(spark: SparkSession, root: str, store: str) -> None:
-    write_partitioned(AllCarrierFacts.load(spark, root).economics, table_path(store, "fact_route_economics_all_carriers"))
+    write_partitioned(AllCarrierFacts.load(spark, root).economics, table_path(store, "fact_route_economics_all_carriers"), replace="all")
 

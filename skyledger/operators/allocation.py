@@ -2,10 +2,10 @@
 
 ``cost = pool * sum(weight * driver / period total of driver)``, where a share
 is 0 when the period's driver total is not positive. The period totals are one
-aggregate; they and the pools are joined back by period key. When the period
-is a month alone both sides hold at most one row per calendar month, so they
-are broadcast; with a wider period key (carrier and month) adaptive execution
-chooses the join from the measured size.
+aggregate, joined with the pools first and then once with the rows. When the
+period is a month alone that table holds at most one row per calendar month, so
+it is broadcast. With a wider period key (carrier and month) the join also has a
+salt, so that a carrier with a large part of the rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,8 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _maybe_broadcast(df: DataFrame, period: Sequence[str]) -> DataFrame:
-    return F.broadcast(df) if list(period) == ["month"] else df
+SALTS = 32
+
+
+def _join_periods(rows: DataFrame, amounts: DataFrame, period: Sequence[str]) -> DataFrame:
+    """Add the columns of ``amounts``, which has one row per period, to each row of the period."""
+    if list(period) == ["month"]:
+        return rows.join(F.broadcast(amounts), list(period), "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    copies = amounts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*period, "_salt"], "left").drop("_salt")
 
 
 def checked_pools(pools: DataFrame, period: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -61,21 +69,22 @@ def allocate(
     cost_columns: Mapping[str, str],
     period: Sequence[str] = ("month",),
     strict: bool = True,
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one cost column per pool to ``rows``.
 
     ``rows`` must carry the period keys and every driver named in ``weights``;
     ``pools`` carries the period keys and the pool amounts. With ``strict`` a
     period of ``rows`` that has no pool row, or several, fails the job.
+    ``totals_from`` may name a shorter plan with the same rows, such as ``rows``
+    before a lookup, to sum the drivers from.
     """
     period = list(period)
     drivers = sorted({d for ws in weights.values() for d in ws})
-    totals = driver_period_totals(rows, period, drivers)
+    totals = driver_period_totals(rows if totals_from is None else totals_from, period, drivers)
     pool_cols = [pool_columns[p] for p in weights]
     pooled = checked_pools(pools.select(*period, *pool_cols), period, pool_cols)
-    joined = rows.join(_maybe_broadcast(totals, period), period, "left").join(
-        _maybe_broadcast(pooled, period), period, "left"
-    )
+    joined = _join_periods(rows, totals.join(pooled, period, "left"), period)
     costs = []
     for pool, ws in weights.items():
         amount = guarded_pool(pool_columns[pool], period) if strict else F.col(pool_columns[pool])

@@ -55,8 +55,13 @@ def allocate_costs(
     rules: AllocationRules = DEFAULT_RULES,
     keys: list[str] | None = None,
     strict: bool = True,
+    segments: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the four allocated cost columns to priced segment rows."""
+    """Add the four allocated cost columns to priced segment rows.
+
+    ``segments`` are the same rows before pricing; with them, the monthly driver
+    totals need no fares.
+    """
     keys = keys or []
     rows = priced.withColumn("fuel_driver", fuel_driver("fleet_type", rules))
     out = allocate(
@@ -67,6 +72,7 @@ def allocate_costs(
         COST_COLUMNS,
         period=[*keys, "month"],
         strict=strict,
+        totals_from=None if segments is None else segments.withColumn("fuel_driver", fuel_driver("fleet_type", rules)),
     )
     return out.drop("fuel_driver")
 
@@ -85,7 +91,7 @@ def route_economics(
     """
     keys = keys or []
     priced = priced_segments(segments, fares, rules, keys)
-    costed = with_kpis(allocate_costs(priced, financials, rules, keys))
+    costed = with_kpis(allocate_costs(priced, financials, rules, keys, segments=segments))
     extra = ["yield_used"] if keep_yield else []
     return costed.select(*keys, *ECONOMICS_COLUMNS, *extra)
 

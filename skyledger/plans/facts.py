@@ -40,8 +40,11 @@ class CarrierFacts:
         carrier: str = "WN",
         rules: AllocationRules = DEFAULT_RULES,
         materialize: bool = True,
+        month: str | None = None,
     ):
-        return cls(Extracts.load(spark, root), carrier, rules, materialize)
+        """Facts of all months, or, for reports on one ``month``, of that month's quarter alone."""
+        extracts = Extracts.load(spark, root)
+        return cls(extracts.quarter_of(month) if month else extracts, carrier, rules, materialize)
 
     @classmethod
     def from_stored_segments(
@@ -60,7 +63,7 @@ class CarrierFacts:
         filter; the raw traffic extract is not read again.
         """
         facts = cls(Extracts.load(spark, root), carrier, rules, materialize=False)
-        stored = spark.read.parquet(segments_store)
+        stored = read_fact(spark, segments_store, "fact_segments_all_carriers")
         code = carrier.strip().upper()
         facts.__dict__["segments"] = stored.where(stored["carrier"] == code).select(*segments.SEGMENT_COLUMNS)
         return facts
@@ -87,7 +90,7 @@ class CarrierFacts:
             ("fact_fares", "fares"),
             ("fact_route_economics", "economics"),
         ):
-            facts.__dict__[attr] = read_fact(spark, table_path(store, name), name)
+            facts.__dict__[attr] = read_fact(spark, table_path(store, name, carrier), name)
         return facts
 
     @cached_property
@@ -180,4 +183,4 @@ def store_segments_all_carriers(t100: DataFrame, path: str) -> None:
         .repartitionByRange("month", "carrier", "origin")
         .sortWithinPartitions("month", "carrier", "origin")
     )
-    write_partitioned(rows, path)
+    write_partitioned(rows, path, replace="all")

@@ -46,11 +46,13 @@ def fare_rows(db1b: DataFrame) -> DataFrame:
     pcol = require_field(db1b, DB1B_PASSENGERS, "passengers")
     total = find_field(db1b.columns, DB1B_MARKET_FARE)
     average = find_field(db1b.columns, DB1B_AVERAGE_FARE)
-    p = number_or_zero(F.col(pcol))
+    types = dict(db1b.dtypes)
+    number = lambda name: number_or_zero(F.col(f"`{name}`"), text=types[name] == "string")
+    p = number(pcol)
     if total is not None:
-        r = number_or_zero(F.col(total))
+        r = number(total)
     elif average is not None:
-        r = number_or_zero(F.col(average)) * p
+        r = number(average) * p
     else:
         r = F.lit(0.0)
     return db1b.select(

@@ -45,8 +45,8 @@ def _fuel_rows(p12a: DataFrame) -> DataFrame:
     return p12a.select(
         carrier_code(F.col(carrier).cast("string")).alias("carrier"),
         month_key("year", "month").alias("month"),
-        F.col(gallons).cast("double").alias("gallons"),
-        F.col(cost).cast("double").alias("cost"),
+        F.col(f"`{gallons}`").try_cast("double").alias("gallons"),
+        F.col(f"`{cost}`").try_cast("double").alias("cost"),
     ).where(F.col("month").isNotNull())
 
 

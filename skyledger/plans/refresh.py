@@ -3,7 +3,7 @@
 Each step reads the previous step's stored table rather than recomputing it,
 which both cuts lineage (a lost executor recomputes from stored files, not
 from the raw extracts) and makes the run restartable: every step is a pure
-function of its inputs written with partition overwrite, so running a step
+function of its inputs and replaces what it stored before, so running a step
 again after a stop gives the same stored rows, never a second copy.
 """
 
@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.rules import DEFAULT_RULES, AllocationRules
 from skyledger.plans import economics, fares, financials, reports, segments
+from skyledger.session import cut_lineage
 from skyledger.sources.sinks import table_path, write_partitioned, write_report, write_table
 from skyledger.sources.tables import Extracts, read_fact
 
 
-def _store_facts_segments(ext: Extracts, store: str, carrier: str) -> None:
-    write_partitioned(segments.fact_segments(ext.t100, carrier), table_path(store, "fact_segments"))
-
-
 def end_to_end_refresh(
     spark: SparkSession,
     root: str,
@@ -32,31 +29,40 @@ def end_to_end_refresh(
 ) -> DataFrame:
     """Raw extracts to stored facts, route economics and the memo reports of ``month``.
 
-    Returns the stored route economics.
+    Replaces the carrier's stored tables as a whole, so months that left the
+    extracts leave the store. Returns the stored route economics.
     """
     ext = Extracts.load(spark, root)
-    _store_facts_segments(ext, store, carrier)
-    seg = read_fact(spark, table_path(store, "fact_segments"), "fact_segments")
-
+    seg = store_fact(segments.fact_segments(ext.t100, carrier), store, "fact_segments", carrier)
     fuel = financials.monthly_fuel(ext.p12a, carrier)
     opex = financials.monthly_opex(ext.p52, carrier)
-    write_partitioned(financials.fact_financials(fuel, opex, seg), table_path(store, "fact_financials"))
-    write_partitioned(fares.fact_fares(ext.db1b, seg, carrier), table_path(store, "fact_fares"))
+    fin = store_fact(financials.fact_financials(fuel, opex, seg), store, "fact_financials", carrier)
+    far = store_fact(fares.fact_fares(ext.db1b, seg, carrier), store, "fact_fares", carrier)
+    econ = store_fact(economics.route_economics(seg, fin, far, rules), store, "fact_route_economics", carrier)
+    write_memo_reports(econ, store, month, carrier)
+    return econ
 
-    fin = read_fact(spark, table_path(store, "fact_financials"), "fact_financials")
-    far = read_fact(spark, table_path(store, "fact_fares"), "fact_fares")
-    write_partitioned(economics.route_economics(seg, fin, far, rules), table_path(store, "fact_route_economics"))
 
-    econ = read_fact(spark, table_path(store, "fact_route_economics"), "fact_route_economics")
-    write_memo_reports(econ, store, month)
-    return econ
+def store_fact(df: DataFrame, store: str, name: str, carrier: str, months: list[str] | None = None) -> DataFrame:
+    """Replace a carrier's stored fact table, or only ``months`` of it, and return those rows as stored."""
+    path = table_path(store, name, carrier)
+    write_partitioned(df, path, replace=months or "all")
+    stored = read_fact(df.sparkSession, path, name)
+    return stored.where(F.col("month").isin(months)) if months else stored
 
 
-def write_memo_reports(econ: DataFrame, store: str, month: str) -> None:
+def write_memo_reports(econ: DataFrame, store: str, month: str, carrier: str = "WN") -> None:
     """Top 20, bottom 20 and the stage curve of one month, each a small CSV report."""
-    write_report(reports.top_routes(econ, month), table_path(store, f"reports/top20_routes/{month}"))
-    write_report(reports.bottom_routes(econ, month), table_path(store, f"reports/bottom20_routes/{month}"))
-    write_report(reports.stage_curve(econ, month), table_path(store, f"reports/stage_curve/{month}"))
+    store_report(reports.top_routes(econ, month), store, f"top20_routes/{month}", carrier)
+    store_report(reports.bottom_routes(econ, month), store, f"bottom20_routes/{month}", carrier)
+    store_report(reports.stage_curve(econ, month), store, f"stage_curve/{month}", carrier)
+
+
+def store_report(report: DataFrame, store: str, name: str, carrier: str) -> DataFrame:
+    """Write a small report as CSV, and return its rows without computing them again."""
+    report = cut_lineage(report)
+    write_report(report, table_path(store, f"reports/{name}", carrier))
+    return report
 
 
 def _quarter_months(month: str) -> list[str]:
@@ -80,30 +86,15 @@ def restated_month_refresh(
     Filters on the raw year and month columns reach the Parquet scans. Returns
     the stored economics of ``month``.
     """
-    ext = Extracts.load(spark, root)
-    qmonths = _quarter_months(month)
-    y = int(month[:4])
-    q_nums = [int(m[5:7]) for m in qmonths]
-    t100_q = ext.t100.where((F.col("year") == y) & F.col("month").isin(q_nums))
-    seg_q = segments.fact_segments(t100_q, carrier)
-    seg_m = seg_q.where(F.col("month") == month)
-    write_partitioned(seg_m, table_path(store, "fact_segments"))
-
-    fuel = financials.monthly_fuel(ext.p12a.where((F.col("year") == y) & (F.col("month") == int(month[5:7]))), carrier)
-    opex = financials.monthly_opex(ext.p52, carrier).where(F.col("month") == month)
-    fin_m = financials.fact_financials(fuel, opex, seg_m)
-    write_partitioned(fin_m, table_path(store, "fact_financials"))
-
-    db1b_q = ext.db1b.where((F.col("year") == y) & (F.col("quarter") == (int(month[5:7]) - 1) // 3 + 1))
-    write_partitioned(fares.fact_fares(db1b_q, seg_q, carrier), table_path(store, "fact_fares"))
-
-    far = read_fact(spark, table_path(store, "fact_fares"), "fact_fares").where(F.col("month") == month)
-    fin = read_fact(spark, table_path(store, "fact_financials"), "fact_financials").where(F.col("month") == month)
-    seg = read_fact(spark, table_path(store, "fact_segments"), "fact_segments").where(F.col("month") == month)
-    write_partitioned(economics.route_economics(seg, fin, far, rules), table_path(store, "fact_route_economics"))
-    return read_fact(spark, table_path(store, "fact_route_economics"), "fact_route_economics").where(
-        F.col("month") == month
-    )
+    ext = Extracts.load(spark, root).quarter_of(month)
+    seg_q = cut_lineage(segments.fact_segments(ext.t100, carrier))
+    seg = store_fact(seg_q.where(F.col("month") == month), store, "fact_segments", carrier, [month])
+    fuel = financials.monthly_fuel(ext.p12a, carrier)
+    opex = financials.monthly_opex(ext.p52, carrier)
+    fin = store_fact(financials.fact_financials(fuel, opex, seg), store, "fact_financials", carrier, [month])
+    far = store_fact(fares.fact_fares(ext.db1b, seg_q, carrier), store, "fact_fares", carrier, _quarter_months(month))
+    econ = economics.allocate_month(seg, fin, far, month, rules)
+    return store_fact(econ, store, "fact_route_economics", carrier, [month])
 
 
 def allocate_month_and_store(
@@ -115,27 +106,19 @@ def allocate_month_and_store(
     rules: AllocationRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Allocate one month from the raw extracts and replace only that month's stored economics."""
-    ext = Extracts.load(spark, root)
-    y, m = int(month[:4]), int(month[5:7])
-    quarter = (m - 1) // 3 + 1
-    qnums = [n for n in range(quarter * 3 - 2, quarter * 3 + 1)]
-    seg_q = segments.fact_segments(ext.t100.where((F.col("year") == y) & F.col("month").isin(qnums)), carrier)
-    fuel = financials.monthly_fuel(ext.p12a.where((F.col("year") == y) & (F.col("month") == m)), carrier)
+    ext = Extracts.load(spark, root).quarter_of(month)
+    seg_q = cut_lineage(segments.fact_segments(ext.t100, carrier))
+    fuel = financials.monthly_fuel(ext.p12a, carrier)
     opex = financials.monthly_opex(ext.p52, carrier)
-    seg_m = seg_q.where(F.col("month") == month)
-    fin = financials.fact_financials(fuel, opex, seg_m)
-    db1b_q = ext.db1b.where((F.col("year") == y) & (F.col("quarter") == quarter))
-    far = fares.fact_fares(db1b_q, seg_q, carrier)
-    econ = economics.allocate_month(seg_m, fin, far, month, rules)
-    write_partitioned(econ, table_path(store, "fact_route_economics"))
-    return read_fact(spark, table_path(store, "fact_route_economics"), "fact_route_economics").where(
-        F.col("month") == month
-    )
-
-
-def write_fuel_shock(shocked: DataFrame, store: str) -> None:
+    fin = financials.fact_financials(fuel, opex, seg_q)
+    far = fares.fact_fares(ext.db1b, seg_q, carrier)
+    econ = economics.allocate_month(seg_q, fin, far, month, rules)
+    return store_fact(econ, store, "fact_route_economics", carrier, [month])
+
+
+def write_fuel_shock(shocked: DataFrame, store: str, carrier: str = "WN") -> None:
     """Store shocked pools as their own table; the baseline pools are never rewritten."""
-    write_partitioned(shocked, table_path(store, "fact_financials_shocked"))
+    write_partitioned(shocked, table_path(store, "fact_financials_shocked", carrier), replace="all")
 
 
 def write_side_table(df: DataFrame, store: str, name: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import guarded_ratio
 from skyledger.operators.ranking import margin_order, top_k_per_group
 from skyledger.functions.rules import DEFAULT_RULES, AllocationRules
-from skyledger.plans.economics import ECONOMICS_SQL_CTES, allocate_costs, priced_segments, with_kpis
+from skyledger.plans.economics import ECONOMICS_SQL_CTES, allocate_month, with_kpis
 from skyledger.plans.segments import SEGMENT_KEYS
 from skyledger.sources.tables import ECONOMICS_COLUMNS
 
@@ -63,17 +63,16 @@ def scenario_compare(
 ) -> DataFrame:
     """Top-k routes of a month under baseline and fuel-shocked pools, with the shocked deltas.
 
-    Baseline and shock are two values of a scenario key: the month's segments
-    are priced once, expanded into both scenarios and allocated against the
-    stacked baseline and shocked pools in one plan. Each scenario's top k is
-    kept per (scenario, month), and the two lists are paired by one aggregate
-    per route; routes must be in both lists.
+    The month is allocated once. A route's fuel cost is a share of the fuel pool,
+    so the shock scales both alike: each row is expanded into a baseline and a
+    shocked one. Each scenario's top k is kept, and the two lists are paired by
+    one aggregate per route; routes must be in both lists.
     """
-    m = F.col("month") == F.lit(month)
-    seg, fin, far = segments.where(m), financials.where(m), fares.where(m)
-    pools = fin.withColumn("scenario", F.lit(0)).unionByName(fuel_shock(fin, month, pct).withColumn("scenario", F.lit(1)))
-    priced = priced_segments(seg, far, rules).withColumn("scenario", F.explode(F.array(F.lit(0), F.lit(1))))
-    econ = with_kpis(allocate_costs(priced, pools, rules, keys=["scenario"]))
+    baseline = allocate_month(segments, financials, fares, month, rules)
+    cases = [F.struct(F.lit(0).alias("scenario"), F.lit(1.0).alias("factor")),
+             F.struct(F.lit(1).alias("scenario"), F.lit(1.0 + float(pct) / 100.0).alias("factor"))]
+    both = baseline.select("*", F.inline(F.array(*cases)))
+    econ = with_kpis(both.withColumn("fuel_cost", F.col("fuel_cost") * F.col("factor")))
     ranked = top_k_per_group(econ, ["scenario", "month"], k, margin_order(True))
 
     def pick(c: str, scenario: int) -> Column:

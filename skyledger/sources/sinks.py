@@ -1,30 +1,81 @@
-"""Writing fact tables and reports.
-
-Fact tables are Parquet partitioned by month and written with dynamic
-partition overwrite: a job replaces exactly the months it produced and leaves
-every other stored month as it was. Files are committed by Spark's output
-committer, so a stopped job leaves the previous partitions readable and a
-rerun of the same job ends in the same stored state.
+"""Writing and reading fact tables and reports.
+
+A stored fact table is Parquet, partitioned by month. Each write adds its rows in
+a folder of its own and then, as its last step, lists the partitions that it
+replaces, those left without rows too. Readers take each partition from the
+newest write that lists it. So a stopped write is never seen, a month without
+rows any more is gone, and no write touches files that a reader may be using.
+A table has one writer at a time. Rows of older writes stay on disk.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.session import checkpoint_dir
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("month",)) -> None:
-    """Replace the partitions present in ``df`` under ``path``; others stay untouched."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def path_exists(spark: SparkSession, path: str) -> bool:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at))
+
+
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _part_schema(schema: T.StructType, partition_cols: Sequence[str]) -> T.StructType:
+    return T.StructType([schema[c] for c in partition_cols])
+
+
+def _writes(spark: SparkSession, path: str, parts: T.StructType) -> DataFrame:
+    """The partitions that each finished write replaced: ``number``, ``run`` and the partition columns."""
+    schema = T.StructType([T.StructField("number", T.LongType()), T.StructField("run", T.StringType()), *parts.fields])
+    if not path_exists(spark, f"{path}/writes"):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(f"{path}/writes")
+
+
+def write_partitioned(
+    df: DataFrame, path: str, partition_cols: Sequence[str] = ("month",), replace: str | Sequence[str] = ()
+) -> None:
+    """Replace the partitions that ``df`` has rows for, and those that ``replace`` names.
+
+    ``replace`` is ``"all"`` for the whole table, or a list of values of the only
+    partition column. Other partitions stay as they were.
+    """
+    spark, run = df.sparkSession, f"r{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_cols).parquet(f"{path}/rows/run={run}")
+    parts = _part_schema(df.schema, partition_cols)
+    before = _writes(spark, path, parts)
+    replaced = spark.read.schema(df.schema).parquet(f"{path}/rows/run={run}").select(*partition_cols)
+    if replace == "all":
+        replaced = replaced.union(before.select(*partition_cols))
+    elif replace:
+        replaced = replaced.union(spark.range(1).select(F.explode(F.array(*map(F.lit, replace)))))
+    number = (before.agg(F.max("number")).first()[0] or 0) + 1
+    listed = replaced.distinct().select(F.lit(number).cast("long").alias("number"), F.lit(run).alias("run"), *partition_cols)
+    listed.coalesce(1).write.mode("append").parquet(f"{path}/writes")
+
+
+def read_partitioned(
+    spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str] = ("month",)
+) -> DataFrame:
+    """The current rows of a table written by :func:`write_partitioned`."""
+    newest = _writes(spark, path, _part_schema(schema, partition_cols)).groupBy(*partition_cols)
+    newest = newest.agg(F.max_by("run", "number").alias("run")).alias("newest")
+    stored = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+    rows = spark.read.schema(stored).parquet(f"{path}/rows").alias("rows")
+    same = F.col("rows.run") == F.col("newest.run")
+    for c in partition_cols:
+        same = same & F.col(f"rows.{c}").eqNullSafe(F.col(f"newest.{c}"))
+    return rows.join(newest, same, "left_semi").select(*schema.fieldNames())
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -46,5 +97,6 @@ def default_store(spark: SparkSession) -> str:
     return posixpath.join(checkpoint_dir(spark).rstrip("/"), "skyledger-store", uuid.uuid4().hex)
 
 
-def table_path(store: str, name: str) -> str:
-    return posixpath.join(store.rstrip("/"), name)
+def table_path(store: str, name: str, carrier: str | None = None) -> str:
+    """Where a store keeps a table; tables about one carrier lie in that carrier's folder."""
+    return posixpath.join(store.rstrip("/"), *([carrier.strip().upper()] if carrier else []), name)

@@ -1,19 +1,21 @@
 """Declared schemas of the raw extracts and the fact tables, and their readers.
 
-Raw tables are read with their declared schema, never by inference, so a
-month key stays text and a drifted file fails loudly instead of silently
-changing types. Readers take the folder that holds the tables as an argument.
+Raw tables keep the columns that they have; those that the declared schemas know
+get the declared types, so a month key stays text. Readers take the folder that
+holds the tables as an argument.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.sources.conform import clean_header
+from skyledger.sources.sinks import path_exists, read_partitioned
 
 T100_SCHEMA = T.StructType(
     [
@@ -164,6 +166,7 @@ ROUTE_ECONOMICS_SCHEMA = T.StructType(
 
 FACT_SCHEMAS = {
     "fact_segments": FACT_SEGMENTS_SCHEMA,
+    "fact_segments_all_carriers": T.StructType([T.StructField("carrier", T.StringType()), *FACT_SEGMENTS_SCHEMA.fields]),
     "fact_financials": FACT_FINANCIALS_SCHEMA,
     "fact_fares": FACT_FARES_SCHEMA,
     "fact_route_economics": ROUTE_ECONOMICS_SCHEMA,
@@ -171,15 +174,32 @@ FACT_SCHEMAS = {
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw extract stored as Parquet under ``root``, with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(os.path.join(root, f"{name}.parquet"))
+    """One raw extract under ``root``: ``{name}.parquet`` or ``{name}.csv``, with the columns that it has itself.
+
+    Columns that the declared schema knows, whatever the case and punctuation of
+    their headers, get its types. Others stay as stored, so that a field can be
+    found under another accepted name. A column that is absent stays absent, and
+    a job that needs it fails by its name.
+    """
+    path = os.path.join(root, name)
+    if path_exists(spark, f"{path}.parquet") or not path_exists(spark, f"{path}.csv"):
+        raw = spark.read.parquet(f"{path}.parquet")
+    else:
+        raw = spark.read.option("header", True).option("enforceSchema", False).csv(f"{path}.csv")
+    declared = {clean_header(f.name): f for f in RAW_SCHEMAS[name].fields}
+    columns = []
+    for stored in raw.schema.fields:
+        column, field = F.col(f"`{stored.name}`"), declared.get(clean_header(stored.name))
+        if field is not None and stored.dataType != field.dataType:
+            column = _cast_text(column, field.dataType) if isinstance(stored.dataType, T.StringType) else column.cast(field.dataType)
+        same = field is None or stored.name.upper() == field.name.upper()
+        columns.append(column.alias(stored.name if same else field.name))
+    return raw.select(*columns)
 
 
 def read_fact(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A stored fact table (Parquet, partitioned by month) with its declared schema."""
-    schema = FACT_SCHEMAS[name]
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.select(*schema.fieldNames())
+    return read_partitioned(spark, path, FACT_SCHEMAS[name])
 
 
 def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
@@ -241,3 +261,18 @@ class Extracts:
             p52=read_raw(spark, root, "p52_expenses"),
             scenarios=read_raw(spark, root, "scenarios"),
         )
+
+    def quarter_of(self, month: str) -> Extracts:
+        """The same extracts with only the quarter of a ``YYYY-MM`` month; the filters reach the scans.
+
+        Expenses stay whole: their unit is judged by the largest of all values.
+        """
+        year, quarter = int(month[:4]), (int(month[5:7]) + 2) // 3
+        months = (F.col("year") == year) & F.col("month").between(quarter * 3 - 2, quarter * 3)
+        return Extracts(
+            t100=self.t100.where(months),
+            db1b=self.db1b.where((F.col("year") == year) & (F.col("quarter") == quarter)),
+            p12a=self.p12a.where(months),
+            p52=self.p52,
+            scenarios=self.scenarios,
+        )

@@ -4,22 +4,21 @@ Segment sums are maintained as in :mod:`skyledger.streaming.rollups`. After
 each micro-batch the job recomputes, from the stored sums and the (static)
 fuel, expense and fare extracts, only the quarters the batch touched: fares
 for every month of those quarters (monthly shares move when any month of the
-quarter changes), and pools and economics for those months. Each step is a
-partition overwrite of a pure function of its inputs, so a replayed batch after
-a restart rewrites the same rows.
+quarter changes), and pools and economics for those months. Each step is a pure
+function of its inputs and replaces those months as a whole, so a replayed
+batch after a restart stores the same rows.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.rules import DEFAULT_RULES, AllocationRules
 from skyledger.plans import economics, fares, financials
-from skyledger.sources.sinks import write_partitioned
+from skyledger.plans.refresh import store_fact
+from skyledger.sources.sinks import table_path
 from skyledger.sources.tables import Extracts, read_fact
 from skyledger.streaming.rollups import read_segments_rollup, start_segments_rollup
 
@@ -46,21 +45,17 @@ def refresh_months(
         return
     months = _quarter_months(touched)
     in_months = F.col("month").isin(months)
-    seg = read_segments_rollup(spark, posixpath.join(store, "segment_sums")).where(in_months)
+    seg = read_segments_rollup(spark, table_path(store, "segment_sums", carrier)).where(in_months)
     quarters = sorted({(int(m[:4]), (int(m[5:7]) - 1) // 3 + 1) for m in months})
     qcond = None
     for y, q in quarters:
         c = (F.col("year") == y) & (F.col("quarter") == q)
         qcond = c if qcond is None else qcond | c
-    far = fares.fact_fares(extracts.db1b.where(qcond), seg, carrier)
-    write_partitioned(far, posixpath.join(store, "fact_fares"))
+    far = store_fact(fares.fact_fares(extracts.db1b.where(qcond), seg, carrier), store, "fact_fares", carrier, months)
     fuel = financials.monthly_fuel(extracts.p12a, carrier).where(in_months)
     opex = financials.monthly_opex(extracts.p52, carrier).where(in_months)
-    write_partitioned(financials.fact_financials(fuel, opex, seg), posixpath.join(store, "fact_financials"))
-    fin = read_fact(spark, posixpath.join(store, "fact_financials"), "fact_financials").where(in_months)
-    far_s = read_fact(spark, posixpath.join(store, "fact_fares"), "fact_fares").where(in_months)
-    econ = economics.route_economics(seg, fin, far_s, rules)
-    write_partitioned(econ, posixpath.join(store, "fact_route_economics"))
+    fin = store_fact(financials.fact_financials(fuel, opex, seg), store, "fact_financials", carrier, months)
+    store_fact(economics.route_economics(seg, fin, far, rules), store, "fact_route_economics", carrier, months)
 
 
 def start_economics_refresh(
@@ -81,7 +76,7 @@ def start_economics_refresh(
 
     return start_segments_rollup(
         stream,
-        posixpath.join(store, "segment_sums"),
+        table_path(store, "segment_sums", carrier),
         checkpoint,
         carrier,
         available_now=available_now,
@@ -89,5 +84,5 @@ def start_economics_refresh(
     )
 
 
-def read_economics(spark: SparkSession, store: str) -> DataFrame:
-    return read_fact(spark, posixpath.join(store, "fact_route_economics"), "fact_route_economics")
+def read_economics(spark: SparkSession, store: str, carrier: str = "WN") -> DataFrame:
+    return read_fact(spark, table_path(store, "fact_route_economics", carrier), "fact_route_economics")

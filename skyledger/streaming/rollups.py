@@ -4,14 +4,17 @@ The rollups are additive sums (departures, minutes, seats, passengers,
 distance sum and count; fare passengers and totals), so Spark's streaming
 aggregation keeps them in its checkpointed state store. Each micro-batch emits,
 in update mode, the new absolute sums of the groups it changed; the sink merges
-those rows into the stored table and rewrites only the partitions (months or
+those rows into the stored table and replaces only the partitions (months or
 quarters) they touch. Because the emitted values are absolute, replaying a
-batch after a restart rewrites the same rows: nothing is lost or counted twice.
+batch after a restart stores the same rows, and a write that was stopped half
+way is never read: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,32 +23,21 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.expressions import airport_code, carrier_code, number_or_zero
 from skyledger.plans.segments import SEGMENT_KEYS, SUM_COLUMNS, carrier_rows, segment_measures, segment_sums
 from skyledger.session import cut_lineage
-from skyledger.sources.sinks import write_partitioned
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+from skyledger.sources.sinks import empty_table, path_exists, read_partitioned, write_partitioned
+from skyledger.sources.tables import DB1B_SCHEMA, T100_SCHEMA
 
 
 def merge_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: Sequence[str]) -> None:
-    """Replace the rows of ``keys`` in the stored table by ``updates``, rewriting only touched partitions.
-
-    The merged partitions are checkpointed to the reliable checkpoint folder
-    before the overwrite, so the job never reads files it is replacing.
-    """
+    """Replace the rows of ``keys`` in the stored table by ``updates``, writing only touched partitions."""
     spark = updates.sparkSession
-    updates = cut_lineage(updates)
-    if _path_exists(spark, path):
-        touched = updates.select(*partition_cols).distinct()
-        stored = spark.read.parquet(path).join(touched, list(partition_cols), "left_semi")
-        kept = stored.join(updates.select(*keys), list(keys), "left_anti")
-        merged = cut_lineage(kept.unionByName(updates.select(*kept.columns)))
-    else:
-        merged = updates
-    write_partitioned(merged, path, tuple(partition_cols))
+    merged = updates = cut_lineage(updates)
+    if path_exists(spark, f"{path}/writes"):
+        same = lambda cols: reduce(and_, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in cols])
+        stored = read_partitioned(spark, path, updates.schema, partition_cols).alias("old")
+        touched = stored.join(updates.select(*partition_cols).distinct().alias("new"), same(partition_cols), "left_semi")
+        kept = touched.join(updates.select(*keys).alias("new"), same(keys), "left_anti")
+        merged = kept.unionByName(updates)
+    write_partitioned(merged, path, partition_cols)
 
 
 def _start(
@@ -111,8 +103,8 @@ def start_late_rows_sink(stream: DataFrame, path: str, checkpoint: str, days: in
 
 def read_segments_rollup(spark: SparkSession, store: str) -> DataFrame:
     """The segment facts derived from stored sums; groups whose ASMs are not positive drop out."""
-    sums = spark.read.parquet(store).select(*SEGMENT_KEYS, *SUM_COLUMNS)
-    return segment_measures(sums)
+    schema = segment_sums_stream(empty_table(spark, T100_SCHEMA)).schema
+    return segment_measures(read_partitioned(spark, store, schema).select(*SEGMENT_KEYS, *SUM_COLUMNS))
 
 
 # Fare samples ------------------------------------------------------------------------------
@@ -146,5 +138,6 @@ def start_fare_sample_rollup(stream: DataFrame, store: str, checkpoint: str, ava
 
 
 def read_fare_sample_rollup(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*FARE_SUM_KEYS, "rows", "passengers", "fare_total")
+    schema = fare_sums_stream(empty_table(spark, DB1B_SCHEMA)).schema
+    return read_partitioned(spark, store, schema, ["year", "quarter"])
 

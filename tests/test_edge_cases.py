@@ -9,7 +9,7 @@ import builders
 from skyledger.functions.rules import AllocationRules
 from skyledger.plans import economics, fares, financials, quality, reports, scenarios, segments
 from skyledger.sources.conform import find_field, opex_pool_columns, require_field
-from skyledger.sources.sinks import write_partitioned
+from skyledger.sources.sinks import table_path, write_partitioned
 from skyledger.sources.tables import T100_SCHEMA, read_fact, read_raw_csv
 
 
@@ -276,7 +276,7 @@ def test_fuel_shock_job_stores_shocked_pools_beside_baseline(spark, sf001, workd
 
     store = os.path.join(workdir, "store")
     shocked = jobs.fuel_shock_job(spark, sf001, store=store).orderBy("month").collect()
-    stored = read_fact(spark, os.path.join(store, "fact_financials_shocked"), "fact_financials").orderBy("month").collect()
+    stored = read_fact(spark, table_path(store, "fact_financials_shocked", "WN"), "fact_financials").orderBy("month").collect()
     assert shocked == stored
     base = {r.month: r.fuel_expense for r in jobs.fact_financials_job(spark, sf001).collect()}
     assert {r.month: r.fuel_expense for r in stored}["2023-07"] == pytest.approx(base["2023-07"] * 1.1)
@@ -287,7 +287,7 @@ def test_fare_sample_failures_side_table(spark, sf001, workdir):
 
     store = os.path.join(workdir, "store")
     report = jobs.fare_sample_validation_job(spark, sf001, store=store)
-    side = spark.read.parquet(os.path.join(store, "fare_sample_failures"))
+    side = spark.read.parquet(table_path(store, "fare_sample_failures"))
     per_rule = {r.rule: r.n for r in side.select(F.explode("rules").alias("rule")).groupBy("rule").count()
                 .withColumnRenamed("count", "n").collect()}
     totals = {r.rule: r.f for r in report.groupBy("rule").agg(F.sum("failing_rows").alias("f")).collect()}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger import jobs
 from skyledger.plans import economics, fits, network, sampling
 from skyledger.plans.facts import CarrierFacts
+from skyledger.sources.sinks import table_path
 from skyledger.sources.tables import read_fact, read_raw
 
 SEG = ["month", "origin", "dest", "fleet_type"]
@@ -166,7 +167,7 @@ def test_allocate_month_equals_that_month_of_full_run(spark, sf001, workdir):
     jobs.allocate_month_job(spark, sf001, "2023-08", store=store).count()
     again = _pdf(jobs.allocate_month_job(spark, sf001, "2023-07", store=store), SEG)
     pd.testing.assert_frame_equal(got, again)
-    stored = read_fact(spark, os.path.join(store, "fact_route_economics"), "fact_route_economics")
+    stored = read_fact(spark, table_path(store, "fact_route_economics", "WN"), "fact_route_economics")
     assert sorted(r.month for r in stored.select("month").distinct().collect()) == ["2023-07", "2023-08"]
 
 
@@ -178,7 +179,7 @@ def test_end_to_end_refresh_is_restartable(spark, sf001, workdir):
     pd.testing.assert_frame_equal(first, second)
     pd.testing.assert_frame_equal(first, full, check_exact=False, rtol=1e-9)
     for name in ("fact_segments", "fact_financials", "fact_fares"):
-        t = read_fact(spark, os.path.join(store, name), name)
+        t = read_fact(spark, table_path(store, name, "WN"), name)
         keys = [c for c in ("month", "origin", "dest", "fleet_type") if c in t.columns]
         assert t.count() == t.select(*keys).distinct().count()
     assert os.path.isdir(os.path.join(store, "reports", "top20_routes", "2023-07"))
@@ -187,12 +188,12 @@ def test_end_to_end_refresh_is_restartable(spark, sf001, workdir):
 def test_restated_month_matches_full_run_and_leaves_other_months(spark, sf001, workdir):
     store = os.path.join(workdir, "store")
     jobs.end_to_end_refresh_job(spark, sf001, store=store).count()
-    before = read_fact(spark, os.path.join(store, "fact_route_economics"), "fact_route_economics")
+    before = read_fact(spark, table_path(store, "fact_route_economics", "WN"), "fact_route_economics")
     before = _pdf(before.where("month <> '2023-07'"), SEG)
     got = _pdf(jobs.restated_month_refresh_job(spark, sf001, "2023-07", store=store), SEG)
     full = _pdf(jobs.route_economics_job(spark, sf001).where("month = '2023-07'"), SEG)
     pd.testing.assert_frame_equal(got, full, check_exact=False, rtol=1e-9)
-    after = read_fact(spark, os.path.join(store, "fact_route_economics"), "fact_route_economics")
+    after = read_fact(spark, table_path(store, "fact_route_economics", "WN"), "fact_route_economics")
     pd.testing.assert_frame_equal(before, _pdf(after.where("month <> '2023-07'"), SEG))
 
 
