@@ -16,8 +16,10 @@ computed in three steps that leave out only what cannot reach the threshold:
 
 A column that many documents share would give pairs by the square. There, each
 document is paired with one document of the column, another one in each
-column, which joins groups of near copies. Documents that a shared passage
-brings together find their near copies through their other columns. A document
+column, which joins groups of near copies. The first few columns go first; then
+the others give pairs only for documents that are not in one group by then.
+Documents that a shared passage brings together find their near copies through
+their other columns. A document
 of which frequent shingles leave too few others gets new columns: the smallest
 hashes among all its shingles that are not frequent.
 """
@@ -38,6 +40,7 @@ from skyledger.operators.graph import connected_components
 
 COLUMNS = 32
 FREQUENT = 40
+FIRST = 4
 MISS = 1e-9
 
 
@@ -134,12 +137,12 @@ def near_copies(
         .agg(F.count("*").alias("docs"), F.min_by("id", F.xxhash64("id", "gram")).alias("hub"))
         .where("docs > 1")
     )
-    postings = space.save(entries.join(shared, "gram"), "postings")
-    hubs = postings.where((F.col("docs") > frequent) & (F.col("id") != F.col("hub"))).select(
-        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
-    )
+    shared = space.save(shared, "shared")
+    postings = space.save(entries.join(shared.drop("hub"), "gram"), "postings")
+    hubs = shared.where(F.col("docs") > frequent).select("gram", "hub")
+    first = rows.select("id", F.explode(F.slice("low", 1, FIRST)).alias("gram")).join(hubs, "gram").where("id != hub")
     within = _pairs(postings.where(F.col("docs") <= frequent))
-    pairs = space.save(_likely(within.union(hubs).distinct(), rows, percent, columns), "pairs")
+    pairs = space.save(_likely(within.union(_ordered(first)).distinct(), rows, percent, columns), "pairs")
 
     # 3. Exact overlaps: first one pair for each document, then those that still lead out of a group.
     crowded = (
@@ -156,13 +159,27 @@ def near_copies(
     links = space.save(_linked(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "links-first")
     groups = space.save(connected_components(links, [], "a", "b"), "groups-first")
 
+    # All frequent columns, for documents that are not in the group of a column's representative yet.
+    of = lambda df, end: df.join(groups.withColumnRenamed("node", end), end, "left").withColumn(
+        "component", F.coalesce("component", end)
+    )
+    apart = of(rows.select("id", "low"), "id").select("id", "component", F.explode("low").alias("gram")).alias("doc")
+    apart = apart.join(
+        of(hubs, "hub").alias("to"),
+        (F.col("doc.gram") == F.col("to.gram")) & (F.col("doc.component") != F.col("to.component")),
+    )
+    late = space.save(_likely(_ordered(apart).distinct(), rows, percent, columns), "pairs-late")
+    new = late.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id"), "id", "left_anti")
+    more_sets = texts.join(new, "id", "left_semi").mapInArrow(_full_sets, "id long, grams array<long>")
+    all_sets = sets.union(space.save(more_sets, "sets-late"))
+
     # New columns for documents that are crowded with frequent shingles.
     every = sets.join(crowded, "id", "left_semi").select("id", F.explode("grams").alias("gram"))
     rare = every.groupBy("gram").agg(F.count("*").alias("docs")).where(f"docs between 2 and {int(frequent)}")
     low = every.join(rare, "gram").groupBy("id").agg(F.slice(F.sort_array(F.collect_list("gram")), 1, columns).alias("low"))
     more = _pairs(low.select("id", F.explode("low").alias("gram"))).distinct()
-    rest = _across(pairs.union(_likely(more, rows, percent, columns)).distinct(), groups)
-    links = links.union(space.save(_linked(rest, sets, percent), "links-rest"))
+    rest = _across(pairs.union(late).union(_likely(more, rows, percent, columns)).distinct(), groups)
+    links = links.union(space.save(_linked(rest, all_sets, percent), "links-rest"))
     groups = connected_components(links, [], "a", "b")
 
     found = reps.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
@@ -173,6 +190,11 @@ def near_copies(
     )
 
 
+def _ordered(found: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of a document and the representative of one of its columns."""
+    return found.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+
+
 def _pairs(postings: DataFrame) -> DataFrame:
     """All pairs ``a < b`` within each column; only for columns of a bounded number of documents."""
     ids = postings.groupBy("gram").agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
