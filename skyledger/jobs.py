@@ -27,6 +27,7 @@ from skyledger.plans import (
     segments,
 )
 from skyledger.plans.facts import AllCarrierFacts, CarrierFacts, store_segments_all_carriers
+from skyledger.session import cut_lineage
 from skyledger.sources.sinks import default_store, read_partitioned, table_path, write_partitioned
 from skyledger.sources.tables import Extracts
 
@@ -290,8 +291,11 @@ def fare_based_revenue_job(spark: SparkSession, root: str, carrier: str = "WN")
 
 # Quality, audits and reconciliation --------------------------------------------------
 
-def quality_checks_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
-    return quality.quality_checks(_facts(spark, root, carrier).segments)
+def quality_checks_job(spark: SparkSession, root: str, carrier: str = "WN", strict: bool = False) -> DataFrame:
+    """The report of both rules; violated rules are named in a warning, or stop the run if ``strict``."""
+    report = cut_lineage(quality.quality_checks(_facts(spark, root, carrier).segments))
+    quality.enforce_quality_checks(report, strict)
+    return report
 
 
 def raw_segment_validation_job(spark: SparkSession, root: str) -> DataFrame:

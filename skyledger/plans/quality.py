@@ -6,6 +6,8 @@ then turned into one row per rule, so a check costs a single scan.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +61,14 @@ def quality_checks(segments: DataFrame) -> DataFrame:
     )
 
 
-def enforce_quality_checks(report: DataFrame) -> None:
-    """Raise, naming the rules, when the (two-row) report shows violations."""
+def enforce_quality_checks(report: DataFrame, strict: bool = True) -> None:
+    """Raise, or only warn unless ``strict``, naming the rules that the (two-row) report shows as violated."""
     bad = [r["rule"] for r in report.where(~F.col("passed")).select("rule").collect()]
     if bad:
-        raise QualityCheckFailed(f"quality rules violated: {', '.join(bad)}")
+        message = f"quality rules violated: {', '.join(sorted(bad))}"
+        if strict:
+            raise QualityCheckFailed(message)
+        warnings.warn(message, stacklevel=2)
 
 
 def raw_segment_validation(t100: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import builders
+from skyledger import jobs
 from skyledger.functions.rules import AllocationRules
 from skyledger.plans import economics, fares, financials, quality, reports, scenarios, segments
 from skyledger.sources.conform import find_field, opex_pool_columns, require_field
@@ -231,10 +232,25 @@ def test_quality_rules_count_each_violation(spark):
     assert rep["rpms_within_asms"].rows == 4 and not rep["rpms_within_asms"].passed
     with pytest.raises(quality.QualityCheckFailed, match="rpms_within_asms"):
         quality.enforce_quality_checks(quality.quality_checks(seg))
+    with pytest.warns(UserWarning, match="departures_non_negative, rpms_within_asms"):
+        quality.enforce_quality_checks(quality.quality_checks(seg), strict=False)
     empty = quality.quality_checks(seg.limit(0)).collect()
     assert all(r.passed and r.rows == 0 for r in empty)
 
 
+def test_quality_job_signals_violated_rules(spark, sf001, workdir):
+    for name in ("db1b_markets", "p12a_fuel", "p52_expenses", "scenarios"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{workdir}/{name}.parquet")
+    # Made up for the test: every flight carries twice its seats.
+    full = spark.read.parquet(f"{sf001}/t100_segments.parquet").withColumn("passengers", 2 * F.col("seats"))
+    full.write.parquet(f"{workdir}/t100_segments.parquet")
+    with pytest.warns(UserWarning, match="rpms_within_asms"):
+        report = {r.rule: r for r in jobs.quality_checks_job(spark, workdir).collect()}
+    assert report["rpms_within_asms"].violations > 0
+    with pytest.raises(quality.QualityCheckFailed, match="rpms_within_asms"):
+        jobs.quality_checks_job(spark, workdir, strict=True)
+
+
 def test_load_factor_shock_of_zero_is_the_baseline(spark):
     seg = builders.segments(spark, [
         ("2023-07", "A1", "B1", "X", 1, 1.0, 10.0, 12.0, 1),
