@@ -21,8 +21,8 @@ from skyledger.llm.workspace import Workspace
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scores = quality_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drop documents that the quality classifier rejects; without labels of both classes it rejects none."""
+    scores = quality_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), without_model=1)
     return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -8,6 +8,7 @@ score is the share of the good class in the two weighted normal densities.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -165,14 +166,16 @@ def quality_scores(
     test_fold: int = 2,
     accept: float = 0.7,
     shrinkage: float = 0.02,
+    without_model: int = 0,
 ) -> DataFrame:
     """Score every document from 0 (poor) to 1 (good): ``(id_col, held_out, score, predicted)``.
 
     Labels 0 and 1 of documents outside the held-out fold teach the model; only
     the text counts. ``predicted`` is 1 from ``accept`` on. Null and empty texts
     are scored like any other, by statistics of 0. Null labels teach nothing.
-    Unless both classes have labels, all scores are 0.5. Repeated documents keep
-    their rows, and other columns are ignored.
+    Unless both classes have labels, there is no model: a warning says so, all
+    scores are 0.5, and ``predicted`` is ``without_model``. Repeated documents
+    keep their rows, and other columns are ignored.
     """
     space = Workspace(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -181,9 +184,12 @@ def quality_scores(
         F.col("y").isin(0, 1) & ~held_out("id", folds, test_fold)
     )
     model = fit_quality(statistics.join(known, "id"), shrinkage)
+    if model is None:
+        warnings.warn(f"no quality model: {label_col} needs labels 0 and 1 outside the held-out fold", stacklevel=2)
+    predicted = F.lit(without_model) if model is None else (F.col("score") >= accept).cast("int")
     return statistics.mapInArrow(_scores(model), "id long, score double").select(
         F.col("id").alias(id_col),
         held_out("id", folds, test_fold).alias("held_out"),
         "score",
-        (F.col("score") >= accept).cast("int").alias("predicted"),
+        predicted.alias("predicted"),
     )

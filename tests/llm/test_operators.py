@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_good
 from skyledger.llm import chat
 from skyledger.llm.decontamination import leaked_items
 from skyledger.llm.epsilon_join import near_vectors
@@ -133,6 +134,16 @@ def test_scores_of_odd_documents(spark, docs, score):
     assert all(h == (zlib.crc32(str(d).encode()) % folds == fold) for d, h in zip(got.doc_id, got.held_out))
 
 
+@pytest.mark.parametrize("quality", [None, 0, 1])
+def test_no_document_is_dropped_without_labels_of_both_classes(spark, docs, workdir, quality):
+    labels = [] if quality is None else [(k, quality) for k in range(40)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{workdir}/labels.parquet")
+    with pytest.warns(UserWarning, match="no quality model"):
+        kept = keep_good(spark, docs, workdir)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(docs.count()))
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = rng.normal(size=(1500, 24))
