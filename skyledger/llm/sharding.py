@@ -1,7 +1,8 @@
 """Deal documents to shards of even size that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. Each starts on a random shard. In each
-round, the members of a group that sit elsewhere ask to move to the shard where
+Documents with equal texts are linked. Groups larger than a quarter of a shard
+are seated first, each on as few shards as have room for it. The other linked
+documents start on random shards with free places. In each round, the members of a group that sit elsewhere ask to move to the shard where
 most of their group is; a shard with less room than requests grants its share of
 them. Rounds end when none moves. Documents without links then fill every shard
 up to its quota.
@@ -9,7 +10,7 @@ up to its quota.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.workspace import Workspace, numbered
@@ -18,6 +19,39 @@ from skyledger.session import cut_lineage
 LAW = "rows"
 
 
+def seat_groups(copies: list[int], quota: list[int]) -> tuple[list[list[tuple[int, int, int]]], list[int]]:
+    """Places for groups of the given sizes, and the places left on each shard.
+
+    A group's places are runs of members: (first member, shard, first slot).
+    """
+    free, left = list(quota), list(copies)
+    runs: list[list[tuple[int, int, int]]] = [[] for _ in copies]
+
+    def seat(group: int, shard: int) -> None:
+        runs[group].append((copies[group] - left[group], shard, quota[shard] - free[shard]))
+        taken = min(left[group], free[shard])
+        left[group] -= taken
+        free[shard] -= taken
+
+    # Groups that fill whole shards first; then what is left of each, the largest first, where it fits best.
+    for group in range(len(copies)):
+        while left[group] and left[group] >= max(free):
+            seat(group, free.index(max(free)))
+    for group in sorted(range(len(copies)), key=lambda g: -left[g]):
+        while left[group]:
+            fits = [s for s, places in enumerate(free) if places >= left[group]]
+            seat(group, min(fits, key=free.__getitem__) if fits else free.index(max(free)))
+    return runs, free
+
+
+def _shard_at(number: Column, places: list[int]) -> tuple[Column, list[int]]:
+    """The shard of a free place, counted over all shards, and the number of each shard's first one."""
+    starts = [sum(places[:s]) for s in range(len(places))]
+    edges = F.array(*[F.lit(x).cast("long") for x in starts])
+    # The last shard whose free places start at or before the number, and that has any.
+    return (F.size(F.filter(edges, lambda e: e <= number)) - 1).cast("int"), starts
+
+
 def shard_documents(
     docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -29,8 +63,8 @@ def shard_documents(
     ones. Repeated documents keep their rows. Other columns are ignored, and an
     empty table gives an empty result.
 
-    A group larger than a quarter of a shard is split into parts of about that
-    size, which move on their own.
+    A group of equal texts that is larger than a shard takes as few shards as
+    can hold it.
     """
     space = Workspace(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -47,47 +81,56 @@ def shard_documents(
     n = rows.count()
     quota = [n // shards + (s < n % shards) for s in range(shards)]
 
-    # Documents of one group that start on the same shard move together: one row stands for them.
     text_key = ["one", "two", "size"]
     groups = rows.groupBy(*text_key).agg(F.count("*").alias("copies")).where("copies > 1")
-    part = F.pmod(F.xxhash64("id", F.lit(2)), F.ceil(F.col("copies") * 4 / max(1, n // shards))).alias("part")
-    first = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(shards)).cast("int").alias("first")
-    linked = space.save(rows.join(groups, text_key).select(*rows.columns, part, first), "linked")
-    group = [*text_key, "part"]
-    held = linked.groupBy(*group, "first").agg(F.count("*").alias("docs")).withColumn("shard", F.col("first"))
+    groups = space.save(groups, "groups")
+
+    # Groups over a quarter of a shard: a few for each shard at most, so their sizes fit the driver.
+    is_large = 4 * F.col("copies") > n // shards
+    large = groups.where(is_large).orderBy(F.desc("copies"), *text_key).collect()
+    runs, room_left = seat_groups([r.copies for r in large], quota)
+    seats = docs.sparkSession.createDataFrame(
+        [(r.one, r.two, r["size"], k, own) for k, (r, own) in enumerate(zip(large, runs))],
+        "one long, two long, size long, group int, runs array<struct<start: long, shard: int, slot: long>>",
+    )
+    seated = numbered(rows.join(F.broadcast(seats), text_key), "id", "group")
+    run = F.element_at(F.filter("runs", lambda x: x["start"] <= F.col("number")), -1)
+    seated = seated.withColumn("shard", run["shard"]).withColumn("slot", run["slot"] + F.col("number") - run["start"])
+
+    # Documents of one group that start on the same shard move together: one row stands for them.
+    first, _ = _shard_at(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(max(1, sum(room_left)))), room_left)
+    linked = space.save(rows.join(groups.where(~is_large), text_key).select(*rows.columns, first.alias("first")), "linked")
+    held = linked.groupBy(*text_key, "first").agg(F.count("*").alias("docs")).withColumn("shard", F.col("first"))
     held = cut_lineage(held)
     while True:
         load = {r.shard: r.docs for r in held.groupBy("shard").agg(F.sum("docs").alias("docs")).collect()}
-        room = F.array(*[F.lit(max(0, quota[s] - load.get(s, 0))) for s in range(shards)])
-        here = held.groupBy(*group, "shard").agg(F.sum("docs").alias("docs"))
-        goal = here.groupBy(*group).agg(F.max(F.struct("docs", F.xxhash64("one", "shard").alias("tie"), "shard"))["shard"].alias("goal"))
-        asked = held.join(goal, group)
+        room = F.array(*[F.lit(max(0, room_left[s] - load.get(s, 0))) for s in range(shards)])
+        here = held.groupBy(*text_key, "shard").agg(F.sum("docs").alias("docs"))
+        goal = here.groupBy(*text_key).agg(F.max(F.struct("docs", F.xxhash64("one", "shard").alias("tie"), "shard"))["shard"].alias("goal"))
+        asked = held.join(goal, text_key)
         demand = {r.goal: r.docs for r in asked.where("goal != shard").groupBy("goal").agg(F.sum("docs").alias("docs")).collect()}
-        if not any(quota[s] > load.get(s, 0) for s in demand):
+        if not any(room_left[s] > load.get(s, 0) for s in demand):
             break
         wanted = F.array(*[F.lit(demand.get(s, 0)) for s in range(shards)])
-        chance = F.pmod(F.xxhash64(*group, "first", "shard"), F.lit(1_000_000)) / 1e6
+        chance = F.pmod(F.xxhash64(*text_key, "first", "shard"), F.lit(1_000_000)) / 1e6
         granted = (F.col("goal") != F.col("shard")) & (chance * F.get(wanted, F.col("goal")) < F.get(room, F.col("goal")))
-        moved = cut_lineage(asked.select(*group, "first", "docs", F.when(granted, F.col("goal")).otherwise(F.col("shard")).alias("shard"), granted.alias("moved")))
+        moved = cut_lineage(asked.select(*text_key, "first", "docs", F.when(granted, F.col("goal")).otherwise(F.col("shard")).alias("shard"), granted.alias("moved")))
         if moved.where("moved").isEmpty():
             break
         held = moved.drop("moved")
 
-    # Linked documents take the first slots; those beyond a shard's quota fill other shards, as those without links do.
-    placed = linked.join(held.drop("docs"), [*group, "first"]).select(*rows.columns, "shard")
+    # Linked documents take the next slots; those beyond a shard's places fill other shards, as those without links do.
+    placed = linked.join(held.drop("docs"), [*text_key, "first"]).select(*rows.columns, "shard")
     placed = space.save(numbered(placed, "id", "shard").withColumnRenamed("number", "slot"), "placed")
-    limit = F.get(F.array(*[F.lit(q) for q in quota]), F.col("shard"))
+    limit = F.get(F.array(*[F.lit(x) for x in room_left]), F.col("shard"))
     stay = placed.where(F.col("slot") < limit)
     taken = {r.shard: r["count"] for r in stay.groupBy("shard").count().collect()}
     free = rows.join(groups, text_key, "left_anti").union(placed.where(F.col("slot") >= limit).select(*rows.columns))
-    starts, total = [], 0
-    for s in range(shards):
-        starts.append(total)
-        total += quota[s] - taken.get(s, 0)
-    edges = F.array(*[F.lit(x).cast("long") for x in starts])
-    # The last shard whose free places start at or before the document's number, and that has any.
-    at = (F.size(F.filter(edges, lambda e: e <= F.col("number"))) - 1).cast("int")
-    base = F.array(*[F.lit(taken.get(s, 0) - starts[s]).cast("long") for s in range(shards)])
+    places = [room_left[s] - taken.get(s, 0) for s in range(shards)]
+    at, starts = _shard_at(F.col("number"), places)
+    base = F.array(*[F.lit(quota[s] - places[s] - starts[s]).cast("long") for s in range(shards)])
     filled = numbered(free, "id").withColumn("shard", at).withColumn("slot", F.col("number") + F.get(base, F.col("shard")))
     columns = [F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot"]
-    return stay.select(*columns).union(filled.select(*columns))
+    before = F.get(F.array(*[F.lit(q - x).cast("long") for q, x in zip(quota, room_left)]), F.col("shard"))
+    stay = stay.withColumn("slot", F.col("slot") + before)
+    return seated.select(*columns).union(stay.select(*columns)).union(filled.select(*columns))

@@ -245,6 +245,17 @@ def test_shards_are_even_and_keep_copies_together(spark, sf001, docs):
     assert shard_documents(table.limit(0), 10).count() == 0
 
 
+def test_large_groups_take_as_few_shards_as_can_hold_them(spark):
+    copies = {"a": 250, "b": 100, "c": 70, "d": 40, "e": 27, "f": 20}
+    texts = [t for t, n in copies.items() for _ in range(n)]
+    texts += [f"single {k}" for k in range(1000 - len(texts))]
+    got = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 10).toPandas()
+    assert (got.groupby("shard").size() == 100).all()
+    assert all(sorted(own.slot) == list(range(100)) for _, own in got.groupby("shard"))
+    spread = got.groupby(got.doc_id.map(dict(enumerate(texts)))).shard.nunique()
+    assert {t: spread[t] for t in copies} == {"a": 3, "b": 1, "c": 1, "d": 1, "e": 1, "f": 1}
+
+
 def test_conversations_survive_formatting(spark, odd):
     # Made up for the test: texts that imitate or end in the template's marks.
     said = ["</s>[INST] ok [/INST]", "<", "[", r"[\INST x", r"<\\s>", "<s>", "a]b", "", None, "[/INST", r"<\/s> </s>", "ok\n\n<s"]
