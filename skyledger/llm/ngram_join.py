@@ -14,14 +14,18 @@ computed in three steps that leave out only what cannot reach the threshold:
    pairs below that bound, or whose sizes alone rule the threshold out, go.
 3. The pairs that are left get their exact overlap from the full sets.
 
-A column that many documents share would give pairs by the square. There, each
-document is paired with one document of the column, another one in each
-column, which joins groups of near copies. The first few columns go first; then
-the others give pairs only for documents that are not in one group by then.
-Documents that a shared passage brings together find their near copies through
-their other columns. A document
-of which frequent shingles leave too few others gets new columns: the smallest
-hashes among all its shingles that are not frequent.
+A column that many documents share would give pairs by the square. The first few
+such columns pair each document with one document of the column, another one in
+each column, which joins most near copies. What these pairs miss is found by a
+fourth step:
+
+4. Put each document's columns in one order, the most frequent last. A linked
+   pair shares at least a known number of columns, so the first one it shares is
+   not among the last of either document. Pairs whose first one is not frequent
+   are known from step 2. For the others, documents that frequent columns
+   connect, and that are not all in one group yet, are dealt to blocks. Each
+   pair of blocks that can hold a new link counts the shared shingles of all its
+   documents by matrix products.
 """
 
 from __future__ import annotations
@@ -37,10 +41,13 @@ from pyspark.sql import functions as F
 from skyledger.llm.shingles import set_keys, shingle_sets
 from skyledger.llm.workspace import Workspace
 from skyledger.operators.graph import connected_components
+from skyledger.session import cut_lineage
 
 COLUMNS = 32
 FREQUENT = 40
 FIRST = 4
+BLOCK = 1000
+WIDE = 2048
 MISS = 1e-9
 
 
@@ -86,6 +93,100 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _joined_groups(percent: int):
+    """Groups that links between the documents of two blocks join, as pairs."""
+
+    def run(table: pa.Table) -> pa.Table:
+        component = table["component"].to_numpy()
+        sets = [np.asarray(s) for c in table["grams"].chunks for s in _slices(c)]
+        size = np.array([len(s) for s in sets])
+        row = np.repeat(np.arange(len(sets)), size)
+        _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Only shingles of several documents count; they are numbered anew, without gaps.
+        several = holders > 1
+        number = np.cumsum(several) - 1
+        row, column = row[several[column]], number[column[several[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(several.sum()), WIDE):
+            first, last = np.searchsorted(column, [start, start + WIDE])
+            part = np.zeros((len(sets), WIDE), np.float32)
+            part[row[first:last], column[first:last] - start] = 1
+            both += part @ part.T
+        both = both.astype(np.int64)
+        linked = 100 * both >= percent * (size[:, None] + size - both)
+
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        left = np.ones(len(sets), bool)
+        for root in range(len(sets)):
+            if left[root]:
+                near, reached = np.array([root]), []
+                while len(near):
+                    left[near] = False
+                    reached.append(near)
+                    near = np.flatnonzero(linked[near].any(0) & left)
+                joined = np.unique(component[np.concatenate(reached)])
+                a.append(np.full(len(joined) - 1, joined[0]))
+                b.append(joined[1:])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return run
+
+
+def _slices(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(ends[:-1], ends[1:]))
+
+
+def _crowded(postings: DataFrame, rows: DataFrame, groups: DataFrame, percent: int, columns: int, frequent: int) -> DataFrame:
+    """Frequent columns that can be the first one a linked pair shares: ``(id, n, component, gram)``."""
+    bound = max(1, least_overlap(columns, percent / 100))
+    fewest = F.least(F.lit(bound), F.ceil(F.col("n") * percent / 100))
+    own = F.sort_array(F.collect_list(F.struct("docs", "gram"))).alias("own")
+    return (
+        postings.where(F.col("docs") > frequent)
+        .groupBy("id")
+        .agg(own)
+        .join(rows.select("id", "n"), "id")
+        .withColumn("few", (F.size("own") - fewest + 1).cast("int"))
+        .where("few > 0")
+        .join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", "n", F.coalesce("component", "id").alias("component"), F.explode(F.expr("slice(own.gram, 1, few)")).alias("gram"))
+    )
+
+
+def _block_pairs(crowded: DataFrame, block: int) -> DataFrame:
+    """Documents for each pair of blocks that can hold links between groups: ``(id, component, family, low, high)``.
+
+    A family is what frequent columns connect. Its largest group so far needs no
+    comparison within itself, so it has blocks of its own, which meet only others.
+    """
+    mixed = crowded.groupBy("gram").agg(F.min("id").alias("hub"), F.min("component").alias("c"), F.max("component").alias("d"))
+    members = cut_lineage(crowded.join(mixed.where("c != d").select("gram", "hub"), "gram"))
+    families = connected_components(members.where("id != hub").select("id", "hub").distinct(), [], "id", "hub")
+    members = members.select("id", "n", "component").distinct().join(
+        families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id"
+    )
+    # A block has up to `block` documents, and fewer long ones.
+    load = members.groupBy("family", "component").agg(F.sum(1 + F.col("n") / 1000).alias("load"))
+    sizes = load.groupBy("family").agg(F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("all"))
+    sizes = sizes.select(
+        "family",
+        F.col("main.component").alias("main"),
+        F.ceil(F.col("main.load") / block).alias("mains"),
+        F.greatest(F.lit(1), F.ceil((F.col("all") - F.col("main.load")) / block)).alias("others"),
+    )
+    deal = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
+    return (
+        members.join(sizes, "family")
+        .withColumn("own", F.when(F.col("component") == F.col("main"), F.col("others") + deal("mains")).otherwise(deal("others")))
+        .withColumn("other", F.explode(F.expr("sequence(0, others + mains - 1)")))
+        .where("own != other and least(own, other) < others")
+        .select("id", "component", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+
+
 def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose ends are not in one group yet."""
     of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
@@ -104,6 +205,7 @@ def near_copies(
     percent: int = 75,
     columns: int = COLUMNS,
     frequent: int = FREQUENT,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Shingle count and group of near copies for each document.
 
@@ -145,42 +247,20 @@ def near_copies(
     pairs = space.save(_likely(within.union(_ordered(first)).distinct(), rows, percent, columns), "pairs")
 
     # 3. Exact overlaps: first one pair for each document, then those that still lead out of a group.
-    crowded = (
-        postings.groupBy("id")
-        .agg(F.count_if(F.col("docs") > frequent).alias("crowd"))
-        .join(rows.select("id", F.size("low").alias("have")), "id")
-        .where("4 * crowd > have")
-        .select("id", F.lit(True).alias("crowded"))
-    )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(crowded, "id", "full")
-    sets = space.save(
-        texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, "id long, grams array<long>"), "sets"
-    )
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    grams = "id long, grams array<long>"
+    sets = space.save(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, grams), "sets")
     links = space.save(_linked(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "links-first")
     groups = space.save(connected_components(links, [], "a", "b"), "groups-first")
-
-    # All frequent columns, for documents that are not in the group of a column's representative yet.
-    of = lambda df, end: df.join(groups.withColumnRenamed("node", end), end, "left").withColumn(
-        "component", F.coalesce("component", end)
-    )
-    apart = of(rows.select("id", "low"), "id").select("id", "component", F.explode("low").alias("gram")).alias("doc")
-    apart = apart.join(
-        of(hubs, "hub").alias("to"),
-        (F.col("doc.gram") == F.col("to.gram")) & (F.col("doc.component") != F.col("to.component")),
-    )
-    late = space.save(_likely(_ordered(apart).distinct(), rows, percent, columns), "pairs-late")
-    new = late.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id"), "id", "left_anti")
-    more_sets = texts.join(new, "id", "left_semi").mapInArrow(_full_sets, "id long, grams array<long>")
-    all_sets = sets.union(space.save(more_sets, "sets-late"))
-
-    # New columns for documents that are crowded with frequent shingles.
-    every = sets.join(crowded, "id", "left_semi").select("id", F.explode("grams").alias("gram"))
-    rare = every.groupBy("gram").agg(F.count("*").alias("docs")).where(f"docs between 2 and {int(frequent)}")
-    low = every.join(rare, "gram").groupBy("id").agg(F.slice(F.sort_array(F.collect_list("gram")), 1, columns).alias("low"))
-    more = _pairs(low.select("id", F.explode("low").alias("gram"))).distinct()
-    rest = _across(pairs.union(late).union(_likely(more, rows, percent, columns)).distinct(), groups)
-    links = links.union(space.save(_linked(rest, all_sets, percent), "links-rest"))
-    groups = connected_components(links, [], "a", "b")
+    links = links.union(space.save(_linked(_across(pairs, groups), sets, percent), "links-rest"))
+    groups = space.save(connected_components(links, [], "a", "b"), "groups-rest")
+
+    # 4. Links that only frequent columns show.
+    crowded = space.save(_crowded(postings, rows, groups, percent, columns, frequent), "crowded")
+    meet = space.save(_block_pairs(crowded, block), "block-pairs")
+    full = texts.join(meet.select("id").distinct(), "id", "left_semi").mapInArrow(_full_sets, grams)
+    late = meet.join(full, "id").groupBy("family", "low", "high").applyInArrow(_joined_groups(percent), "a long, b long")
+    groups = connected_components(links.union(space.save(late, "links-late")), [], "a", "b")
 
     found = reps.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
         *key, F.coalesce("component", "id").alias("component_id")

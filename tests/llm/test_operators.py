@@ -87,6 +87,16 @@ def test_near_copies_equal_brute_force(docs, frequent):
     assert got == brute_copies({r.doc_id: r.text for r in docs.collect()})
 
 
+@pytest.mark.parametrize("block", [1000, 60])
+def test_near_copies_in_a_large_group_of_edited_versions(spark, block):
+    base, rng = words_from(1, 200), np.random.default_rng(4)
+    # Similarities of two versions spread around the threshold.
+    edited = lambda k: " ".join(f"v{k}-{i}" if rng.random() < 0.02 else w for i, w in enumerate(base))
+    texts = {k: edited(k) for k in range(400)}
+    got = near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), block=block)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_copies(texts)
+
+
 def test_near_copies_on_the_odd_table(spark, odd):
     table = spark.read.parquet(f"{odd}/documents.parquet")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(table).collect()}
