@@ -1,11 +1,10 @@
-"""Find short test items inside long training documents, by MinHash containment search and exact verification.
+"""Find short test items inside long training documents, by an exact prefix filter on shingle hashes and verification.
 
-Items are partitioned by size. Of an item's five-word shingles, the ones with
+Of an item's five-word shingles, the ones with
 the smallest hashes are its sketch. Its size tells how many: if a document
 contains the required share of the item, it cannot miss all of them, however
-long the document is. Documents are searched for sketch hashes only; the sizes
-of a partition bound these hashes, so most of a document's shingles are left out
-unread. Pairs that share one are then compared shingle by shingle.
+long the document is. Documents are searched for sketch hashes only; shingles
+above the largest of these are left out before the search. Pairs that share one are then compared shingle by shingle.
 
 Everything is DataFrame expressions.
 """
