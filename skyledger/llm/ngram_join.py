@@ -1,8 +1,8 @@
-"""Find texts that share most of their five-word shingles, as a sparse product of documents and shingles.
+"""Find texts that share most of their five-word shingles, by sketches of their sets and exact comparison.
 
 Rows of the incidence matrix are documents, columns are shingles. The product
-of the matrix with its transpose counts shared shingles for each pair. It is
-computed in three steps that leave out only what cannot reach the threshold:
+of the matrix with its transpose would count shared shingles for every pair.
+Only pairs that can reach the threshold are counted, in these steps:
 
 1. Documents with equal shingle sets are one row of the matrix from here on.
 2. Columns: the ``columns`` smallest shingle hashes of each document. Hashes
