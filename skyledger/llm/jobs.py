@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, epsilon_join, ngram_join, packing, quality, sharding, token_counts, toxicity, warc
+from skyledger.llm import (
+    clustering,
+    decontamination,
+    epsilon_join,
+    line_dedup,
+    ngram_join,
+    packing,
+    quality,
+    sharding,
+    token_counts,
+    toxicity,
+    warc,
+)
 from skyledger.llm.workspace import Workspace
 
 
@@ -77,3 +89,17 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding around 40 centroids, with a digest of its centroid."""
+    found = clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+    numbers = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(numbers, 256)).drop("centroid")
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines in number and what is left of its text without lines that ten documents share."""
+    docs = _table(spark, folder, "documents")
+    kept = line_dedup.kept_texts(docs, line_dedup.repeated_lines(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
