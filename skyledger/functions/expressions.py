@@ -80,6 +80,12 @@ def airport_code(c: ColumnOrName) -> Column:
     return F.substring(_col(c), 1, 3)
 
 
+def number_or_null(c: ColumnOrName) -> Column:
+    """A measure as a double; NaN and text that is no number are null."""
+    d = _col(c).try_cast("double")
+    return F.when(~F.isnan(d), d)
+
+
 def number_or_zero(c: ColumnOrName, text: bool = False) -> Column:
     """A measure as a double; null, NaN or unparseable text counts 0.
 

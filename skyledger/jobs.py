@@ -28,7 +28,7 @@ from skyledger.plans import (
 )
 from skyledger.plans.facts import AllCarrierFacts, CarrierFacts, store_segments_all_carriers
 from skyledger.session import cut_lineage
-from skyledger.sources.sinks import default_store, read_partitioned, table_path, write_partitioned
+from skyledger.sources.sinks import default_store, table_path, write_partitioned
 from skyledger.sources.tables import Extracts
 
 
@@ -43,14 +43,13 @@ def _stored(spark: SparkSession, fact: DataFrame, store: str | None, name: str,
 # Fact tables -----------------------------------------------------------------
 
 def fact_segments_job(spark: SparkSession, root: str, carrier: str = "WN", store: str | None = None) -> DataFrame:
-    return _stored(spark, _facts(spark, root, carrier).segments, store, "fact_segments", carrier)
+    """Monthly activity of one carrier; only the months that the extract has are replaced in the store."""
+    return _stored(spark, segments.fact_segments(Extracts.load(spark, root).t100, carrier), store, "fact_segments", carrier)
 
 
 def fact_segments_all_carriers_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    rows = AllCarrierFacts.load(spark, root).segments
-    path = table_path(store or default_store(spark), "fact_segments_all_carriers")
-    write_partitioned(rows, path, replace="all")
-    return read_partitioned(spark, path, rows.schema)
+    rows = segments.fact_segments_all_carriers(Extracts.load(spark, root).t100)
+    return write_partitioned(rows, table_path(store or default_store(spark), "fact_segments_all_carriers"), replace="all")
 
 
 def monthly_fuel_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
@@ -80,8 +79,7 @@ def route_economics_job(spark: SparkSession, root: str, carrier: str = "WN", sto
 def route_economics_all_carriers_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     rows = AllCarrierFacts.load(spark, root).economics
     path = table_path(store or default_store(spark), "fact_route_economics_all_carriers")
-    write_partitioned(rows, path, replace="all")
-    return read_partitioned(spark, path, rows.schema)
+    return write_partitioned(rows, path, replace="all")
 
 
 def allocate_month_job(

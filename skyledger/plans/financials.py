@@ -18,6 +18,7 @@ from skyledger.functions.expressions import (
     month_key,
     month_quarter,
     month_year,
+    number_or_null,
     number_or_zero,
     quarter_months,
 )
@@ -45,8 +46,8 @@ def _fuel_rows(p12a: DataFrame) -> DataFrame:
     return p12a.select(
         carrier_code(F.col(carrier).cast("string")).alias("carrier"),
         month_key("year", "month").alias("month"),
-        F.col(f"`{gallons}`").try_cast("double").alias("gallons"),
-        F.col(f"`{cost}`").try_cast("double").alias("cost"),
+        number_or_null(F.col(f"`{gallons}`")).alias("gallons"),
+        number_or_null(F.col(f"`{cost}`")).alias("cost"),
     ).where(F.col("month").isNotNull())
 
 

@@ -9,6 +9,8 @@ again after a stop gives the same stored rows, never a second copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from skyledger.functions.rules import DEFAULT_RULES, AllocationRules
 from skyledger.plans import economics, fares, financials, reports, segments
 from skyledger.session import cut_lineage
 from skyledger.sources.sinks import table_path, write_partitioned, write_report, write_table
-from skyledger.sources.tables import Extracts, read_fact
+from skyledger.sources.tables import FACT_SCHEMAS, Extracts
 
 
 def end_to_end_refresh(
@@ -33,22 +35,22 @@ def end_to_end_refresh(
     extracts leave the store. Returns the stored route economics.
     """
     ext = Extracts.load(spark, root)
-    seg = store_fact(segments.fact_segments(ext.t100, carrier), store, "fact_segments", carrier)
+    seg = store_fact(segments.fact_segments(ext.t100, carrier), store, "fact_segments", carrier, "all")
     fuel = financials.monthly_fuel(ext.p12a, carrier)
     opex = financials.monthly_opex(ext.p52, carrier)
-    fin = store_fact(financials.fact_financials(fuel, opex, seg), store, "fact_financials", carrier)
-    far = store_fact(fares.fact_fares(ext.db1b, seg, carrier), store, "fact_fares", carrier)
-    econ = store_fact(economics.route_economics(seg, fin, far, rules), store, "fact_route_economics", carrier)
+    fin = store_fact(financials.fact_financials(fuel, opex, seg), store, "fact_financials", carrier, "all")
+    far = store_fact(fares.fact_fares(ext.db1b, seg, carrier), store, "fact_fares", carrier, "all")
+    econ = store_fact(economics.route_economics(seg, fin, far, rules), store, "fact_route_economics", carrier, "all")
     write_memo_reports(econ, store, month, carrier)
     return econ
 
 
-def store_fact(df: DataFrame, store: str, name: str, carrier: str, months: list[str] | None = None) -> DataFrame:
-    """Replace a carrier's stored fact table, or only ``months`` of it, and return those rows as stored."""
-    path = table_path(store, name, carrier)
-    write_partitioned(df, path, replace=months or "all")
-    stored = read_fact(df.sparkSession, path, name)
-    return stored.where(F.col("month").isin(months)) if months else stored
+def store_fact(df: DataFrame, store: str, name: str, carrier: str, replace: str | Sequence[str] = ()) -> DataFrame:
+    """Store the months of a carrier's fact table that ``df`` has, and return them as stored.
+
+    Other months stay, but for those that ``replace`` names (``"all"``: every one).
+    """
+    return write_partitioned(df.select(*FACT_SCHEMAS[name].names), table_path(store, name, carrier), replace=replace)
 
 
 def write_memo_reports(econ: DataFrame, store: str, month: str, carrier: str = "WN") -> None:

@@ -8,14 +8,27 @@ holds the tables as an argument.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.sources.conform import clean_header
-from skyledger.sources.sinks import path_exists, read_partitioned
+from skyledger.sources.conform import (
+    DB1B_CARRIER,
+    DB1B_MARKET_FARE,
+    DB1B_PASSENGERS,
+    P12A_CARRIER,
+    P12A_COST,
+    P12A_GALLONS,
+    P52_CARRIER,
+    clean_header,
+    find_field,
+    opex_pool_columns,
+)
+from skyledger.sources.files import csv_layouts, matching_files, path_exists
+from skyledger.sources.sinks import read_partitioned
 
 T100_SCHEMA = T.StructType(
     [
@@ -173,27 +186,81 @@ FACT_SCHEMAS = {
 }
 
 
+#: Fields of each extract that jobs find under several names, and those that no file of it may lack.
+ACCEPTED = {
+    "db1b_markets": {"reporting_carrier": DB1B_CARRIER, "passengers": DB1B_PASSENGERS, "market_fare": DB1B_MARKET_FARE},
+    "p12a_fuel": {"carrier": P12A_CARRIER, "sdomt_gallons": P12A_GALLONS, "sdomt_cost": P12A_COST},
+    "p52_expenses": {"carrier": P52_CARRIER},
+}
+REQUIRED = {
+    "t100_segments": (
+        "year", "month", "carrier", "origin", "dest", "aircraft_type",
+        "departures_performed", "ramp_to_ramp", "seats", "passengers", "distance",
+    ),
+    "db1b_markets": ("year", "quarter", "reporting_carrier", "origin", "dest", "passengers"),
+    "p12a_fuel": ("year", "month", "carrier", "sdomt_gallons", "sdomt_cost"),
+    "p52_expenses": ("year", "quarter", "carrier"),
+}
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw extract under ``root``: ``{name}.parquet`` or ``{name}.csv``, with the columns that it has itself.
+    """One raw extract under ``root``: ``{name}.parquet``, or all CSV files whose names start with ``{name}``.
 
     Columns that the declared schema knows, whatever the case and punctuation of
     their headers, get its types. Others stay as stored, so that a field can be
     found under another accepted name. A column that is absent stays absent, and
     a job that needs it fails by its name.
+
+    CSV files may differ in their headers and the order of their columns. Then
+    fields are found in each file by its own header, and files are stacked by
+    field, repeated rows included.
     """
-    path = os.path.join(root, name)
-    if path_exists(spark, f"{path}.parquet") or not path_exists(spark, f"{path}.csv"):
-        raw = spark.read.parquet(f"{path}.parquet")
-    else:
-        raw = spark.read.option("header", True).option("enforceSchema", False).csv(f"{path}.csv")
-    declared = {clean_header(f.name): f for f in RAW_SCHEMAS[name].fields}
+    path, schema = os.path.join(root, name), RAW_SCHEMAS[name]
+    accepted, required = ACCEPTED.get(name, {}), REQUIRED.get(name, ())
+    files = [] if path_exists(spark, f"{path}.parquet") else matching_files(spark, f"{path}*.csv")
+    if not files:
+        return _typed(spark.read.parquet(f"{path}.parquet"), schema, accepted)
+    parts = []
+    for layout in csv_layouts(spark, files):
+        part = _read_csv(spark, layout)
+        for field in required:
+            names = accepted.get(field, (clean_header(field),))
+            if find_field(part.columns, names) is None:
+                raise KeyError(f"{layout[0]} has no column for {field}: none of {list(names)}")
+        parts.append(part)
+    if len(parts) > 1:
+        parts = [_under_declared_names(part, schema, accepted) for part in parts]
+    if name == "p52_expenses" and len({str(opex_pool_columns(part.columns)) for part in parts}) > 1:
+        raise ValueError("expense files name different columns for the same pools; load them one at a time")
+    stack = lambda a, b: a.unionByName(b, allowMissingColumns=True)
+    return reduce(stack, [_typed(part, schema, accepted) for part in parts])
+
+
+def _read_csv(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """CSV files with the same header, every column as text."""
+    return spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(list(files))
+
+
+def _under_declared_names(raw: DataFrame, schema: T.StructType, accepted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Every field that the schema declares under its name there, other columns under their cleaned headers."""
+    fields = {f.name: find_field(raw.columns, accepted.get(f.name, (clean_header(f.name),))) for f in schema.fields}
+    taken = {clean_header(f) for f in fields} | {clean_header(c) for c in fields.values() if c}
+    others = {clean_header(c): c for c in reversed(raw.columns) if clean_header(c) not in taken}
+    return raw.select(*[F.col(f"`{c}`").alias(f) for f, c in {**fields, **others}.items() if c])
+
+
+def _typed(raw: DataFrame, schema: T.StructType, accepted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The same columns, with the declared types of the fields that they hold under any accepted name."""
+    declared = {clean_header(f.name): f for f in schema.fields}
+    others = {find_field(raw.columns, accepted.get(f.name, (clean_header(f.name),))): f for f in reversed(schema.fields)}
     columns = []
     for stored in raw.schema.fields:
         column, field = F.col(f"`{stored.name}`"), declared.get(clean_header(stored.name))
+        same = field is None or stored.name.upper() == field.name.upper()
+        name, field = (stored.name if same else field.name), field or others.get(stored.name)
         if field is not None and stored.dataType != field.dataType:
             column = _cast_text(column, field.dataType) if isinstance(stored.dataType, T.StringType) else column.cast(field.dataType)
-        same = field is None or stored.name.upper() == field.name.upper()
-        columns.append(column.alias(stored.name if same else field.name))
+        columns.append(column.alias(name))
     return raw.select(*columns)
 
 
@@ -203,35 +270,20 @@ def read_fact(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
-    """Raw CSV extracts, conformed to ``schema`` by header name.
+    """Raw CSV extracts with every column of ``schema``, found by header name, whatever their order in each file.
 
-    Each file is read on its own with every column as text, its headers cleaned,
-    and the result cast to the declared types; files are then stacked by column
-    name, so files whose columns come in a different order still line up and
-    repeated rows are kept. A declared column missing from a file is an error.
+    Files are stacked by column name and repeated rows are kept. A declared
+    column missing from a file is an error.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    wanted = {clean_header(f.name): f for f in schema.fields}
     parts = []
-    for p in paths:
-        raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(p)
-        by_clean = {clean_header(c): c for c in raw.columns}
-        missing = [k for k in wanted if k not in by_clean]
+    for path in [paths] if isinstance(paths, str) else paths:
+        raw = _read_csv(spark, [path])
+        found = {f.name: find_field(raw.columns, (clean_header(f.name),)) for f in schema.fields}
+        missing = [name for name, column in found.items() if column is None]
         if missing:
-            raise KeyError(f"{p}: missing columns {missing}")
-        parts.append(
-            raw.select(
-                *[
-                    _cast_text(F.col(f"`{by_clean[k]}`"), f.dataType).alias(f.name)
-                    for k, f in wanted.items()
-                ]
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            raise KeyError(f"{path}: missing columns {missing}")
+        parts.append(raw.select(*[_cast_text(F.col(f"`{found[f.name]}`"), f.dataType).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _cast_text(c, dtype: T.DataType):
@@ -245,22 +297,29 @@ def _cast_text(c, dtype: T.DataType):
 
 
 class Extracts:
-    """The raw inputs of one run as lazy DataFrames, read on first use."""
+    """The raw inputs of one run, each opened when a job first uses it.
+
+    Inputs are DataFrames, or functions without arguments that return one.
+    """
 
-    def __init__(self, t100: DataFrame, db1b: DataFrame, p12a: DataFrame, p52: DataFrame,
-                 scenarios: DataFrame | None = None):
-        self.t100, self.db1b, self.p12a, self.p52 = t100, db1b, p12a, p52
-        self.scenarios = scenarios
+    def __init__(self, t100, db1b, p12a, p52, scenarios=None):
+        self._sources = {"t100": t100, "db1b": db1b, "p12a": p12a, "p52": p52, "scenarios": scenarios}
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> Extracts:
-        return cls(
-            t100=read_raw(spark, root, "t100_segments"),
-            db1b=read_raw(spark, root, "db1b_markets"),
-            p12a=read_raw(spark, root, "p12a_fuel"),
-            p52=read_raw(spark, root, "p52_expenses"),
-            scenarios=read_raw(spark, root, "scenarios"),
-        )
+        names = ("t100_segments", "db1b_markets", "p12a_fuel", "p52_expenses", "scenarios")
+        return cls(*[partial(read_raw, spark, root, name) for name in names])
+
+    def _table(self, name: str) -> DataFrame:
+        if callable(self._sources[name]):
+            self._sources[name] = self._sources[name]()
+        return self._sources[name]
+
+    t100 = property(lambda self: self._table("t100"))
+    db1b = property(lambda self: self._table("db1b"))
+    p12a = property(lambda self: self._table("p12a"))
+    p52 = property(lambda self: self._table("p52"))
+    scenarios = property(lambda self: self._table("scenarios"))
 
     def quarter_of(self, month: str) -> Extracts:
         """The same extracts with only the quarter of a ``YYYY-MM`` month; the filters reach the scans.
@@ -270,9 +329,9 @@ class Extracts:
         year, quarter = int(month[:4]), (int(month[5:7]) + 2) // 3
         months = (F.col("year") == year) & F.col("month").between(quarter * 3 - 2, quarter * 3)
         return Extracts(
-            t100=self.t100.where(months),
-            db1b=self.db1b.where((F.col("year") == year) & (F.col("quarter") == quarter)),
-            p12a=self.p12a.where(months),
-            p52=self.p52,
-            scenarios=self.scenarios,
+            t100=lambda: self.t100.where(months),
+            db1b=lambda: self.db1b.where((F.col("year") == year) & (F.col("quarter") == quarter)),
+            p12a=lambda: self.p12a.where(months),
+            p52=lambda: self.p52,
+            scenarios=lambda: self.scenarios,
         )

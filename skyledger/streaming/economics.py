@@ -70,8 +70,7 @@ def start_economics_refresh(
     """Start the streaming refresh; the stored economics live under ``store``."""
     spark = stream.sparkSession
 
-    def after(batch: DataFrame, batch_id: int) -> None:
-        touched = [r["month"] for r in batch.select("month").distinct().collect()]
+    def after(touched: list[str]) -> None:
         refresh_months(spark, extracts, store, touched, carrier, rules)
 
     return start_segments_rollup(

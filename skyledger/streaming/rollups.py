@@ -14,30 +14,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.expressions import airport_code, carrier_code, number_or_zero
 from skyledger.plans.segments import SEGMENT_KEYS, SUM_COLUMNS, carrier_rows, segment_measures, segment_sums
 from skyledger.session import cut_lineage
-from skyledger.sources.sinks import empty_table, path_exists, read_partitioned, write_partitioned
+from skyledger.sources.sinks import empty_table, read_partitioned, write_partitioned
 from skyledger.sources.tables import DB1B_SCHEMA, T100_SCHEMA
 
 
-def merge_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: Sequence[str]) -> None:
-    """Replace the rows of ``keys`` in the stored table by ``updates``, writing only touched partitions."""
-    spark = updates.sparkSession
-    merged = updates = cut_lineage(updates)
-    if path_exists(spark, f"{path}/writes"):
-        same = lambda cols: reduce(and_, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in cols])
-        stored = read_partitioned(spark, path, updates.schema, partition_cols).alias("old")
-        touched = stored.join(updates.select(*partition_cols).distinct().alias("new"), same(partition_cols), "left_semi")
-        kept = touched.join(updates.select(*keys).alias("new"), same(keys), "left_anti")
-        merged = kept.unionByName(updates)
-    write_partitioned(merged, path, partition_cols)
+def merge_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: Sequence[str]) -> list[Row]:
+    """Replace the rows of ``keys`` in the stored table by ``updates``; return the partitions that they touch.
+
+    Only the files of those partitions are read and written again.
+    """
+    updates = cut_lineage(updates)
+    touched = updates.select(*partition_cols).distinct().collect()
+    if touched:
+        same = [reduce(and_, [F.col(c).eqNullSafe(F.lit(part[c])) for c in partition_cols]) for part in touched]
+        stored = read_partitioned(updates.sparkSession, path, updates.schema).where(reduce(or_, same)).alias("old")
+        replaced = reduce(and_, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in keys])
+        kept = stored.join(updates.select(*keys).alias("new"), replaced, "left_anti")
+        write_partitioned(kept.unionByName(updates), path, partition_cols)
+    return touched
 
 
 def _start(
@@ -80,15 +83,18 @@ def start_segments_rollup(
     carrier: str = "WN",
     on_time_days: int | None = None,
     available_now: bool = True,
-    after_batch: Callable[[DataFrame, int], None] | None = None,
+    after_batch: Callable[[list[str]], None] | None = None,
 ) -> StreamingQuery:
-    """Maintain stored segment sums (partitioned by month) from a stream of raw T-100 rows."""
+    """Maintain stored segment sums (partitioned by month) from a stream of raw T-100 rows.
+
+    ``after_batch`` is called with the months that each micro-batch has changed.
+    """
     sums = segment_sums_stream(stream, carrier, on_time_days)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(batch, store, SEGMENT_KEYS, ["month"])
+        touched = merge_partitions(batch, store, SEGMENT_KEYS, ["month"])
         if after_batch is not None:
-            after_batch(batch, batch_id)
+            after_batch([part["month"] for part in touched])
 
     return _start(sums, sink, checkpoint, available_now)
 
@@ -139,5 +145,5 @@ def start_fare_sample_rollup(stream: DataFrame, store: str, checkpoint: str, ava
 
 def read_fare_sample_rollup(spark: SparkSession, store: str) -> DataFrame:
     schema = fare_sums_stream(empty_table(spark, DB1B_SCHEMA)).schema
-    return read_partitioned(spark, store, schema, ["year", "quarter"])
+    return read_partitioned(spark, store, schema)
 

@@ -182,7 +182,7 @@ def test_end_to_end_refresh_is_restartable(spark, sf001, workdir):
         t = read_fact(spark, table_path(store, name, "WN"), name)
         keys = [c for c in ("month", "origin", "dest", "fleet_type") if c in t.columns]
         assert t.count() == t.select(*keys).distinct().count()
-    assert os.path.isdir(os.path.join(store, "reports", "top20_routes", "2023-07"))
+    assert os.path.isdir(table_path(store, "reports/top20_routes/2023-07", "WN"))
 
 
 def test_restated_month_matches_full_run_and_leaves_other_months(spark, sf001, workdir):

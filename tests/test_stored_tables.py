@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger import jobs
 from skyledger.plans.facts import CarrierFacts
-from skyledger.sources.sinks import read_partitioned, table_path, write_partitioned
+from skyledger.sources.sinks import read_partitioned, table_path, unused_folders, write_partitioned
 from skyledger.sources.tables import read_fact, read_raw
 
 
@@ -58,6 +58,34 @@ def test_a_write_that_stopped_half_way_is_not_read(spark, tmp_path):
     assert read() == []
 
 
+def test_facts_of_a_later_extract_join_the_stored_months(spark, small, tmp_path):
+    flights = read_raw(spark, small, "t100_segments")
+    for year in (2023, 2024):
+        flights.where(f"year = {year}").write.parquet(f"{tmp_path}/{year}/t100_segments.parquet")
+        own = _months(jobs.fact_segments_job(spark, f"{tmp_path}/{year}", store=f"{tmp_path}/store"))
+        assert own == {f"{year}-{m:02d}" for m in range(1, 13)}
+    assert len(_months(read_fact(spark, table_path(f"{tmp_path}/store", "fact_segments", "WN"), "fact_segments"))) == 24
+
+
+def test_readers_open_the_newest_files_only_and_old_ones_go(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = lambda value: spark.range(3).select(F.format_string("2024-%02d", F.col("id") + 1).alias("month"), F.lit(value).alias("value"))
+    run = lambda df: {re.search("run=[0-9a-f]+", f)[0] for f in df.inputFiles()}
+    first = run(write_partitioned(rows(1), path))
+    second = write_partitioned(rows(2), path)
+    table = read_partitioned(spark, path, second.schema)
+    assert run(table) == run(second) != first
+    # The table as it was before the last write can still be read; what is older is gone.
+    assert set(os.listdir(f"{path}/rows")) == first | run(second)
+    last = write_partitioned(rows(3).where("month = '2024-02'"), path)
+    assert set(os.listdir(f"{path}/rows")) == run(second) | run(last)
+    assert sorted(r.value for r in table.collect()) == [2, 2, 2]
+    assert sorted(r.value for r in read_partitioned(spark, path, second.schema).collect()) == [2, 2, 3]
+    # Made up for the test: what a stopped write of another process left.
+    rows(9).write.partitionBy("month").parquet(f"{path}/rows/run=stopped")
+    assert [os.path.basename(f) for f in unused_folders(spark, path)] == ["run=stopped"]
+
+
 def test_carriers_do_not_share_stored_tables(spark, small, tmp_path):
     store = str(tmp_path / "store")
     other = read_raw(spark, small, "t100_segments").where("carrier = upper(trim(carrier)) and carrier <> 'WN'").first().carrier
