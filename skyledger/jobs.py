@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.rules import DEFAULT_RULES
 from skyledger.plans import (
     carriers,
+    clean_load,
     economics,
     fares,
     financials,
     fits,
+    fleet_costs,
     network,
+    outlook,
+    profit,
     quality,
     refresh,
     reports,
@@ -236,6 +240,33 @@ def route_margin_volatility_job(spark: SparkSession, root: str, carrier: str = "
     return reports.route_margin_volatility(_facts(spark, root, carrier).economics)
 
 
+def fleet_matched_economics_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    f = _facts(spark, root, carrier)
+    return fleet_costs.fleet_matched_economics(f.economics, f.extracts.p52, carrier)
+
+
+def route_contribution_pareto_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    return profit.route_contribution_pareto(_facts(spark, root, carrier).economics)
+
+
+def revenue_variance_drivers_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    return profit.revenue_variance_drivers(_facts(spark, root, carrier).economics)
+
+
+def station_cost_drivers_job(spark: SparkSession, root: str, threshold: float = 0.1, carrier: str = "WN") -> DataFrame:
+    return profit.station_cost_drivers(_facts(spark, root, carrier).economics, threshold)
+
+
+def new_route_screen_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    f = _facts(spark, root, carrier)
+    return outlook.new_route_screen(f.extracts.db1b, f.segments, f.economics, carrier)
+
+
+def route_pnl_forecast_job(spark: SparkSession, root: str, horizon: int = 3, carrier: str = "WN") -> DataFrame:
+    f = _facts(spark, root, carrier)
+    return outlook.route_pnl_forecast(f.economics, f.financials, horizon)
+
+
 # Scenarios ---------------------------------------------------------------------------
 
 def fuel_shock_job(
@@ -296,6 +327,11 @@ def quality_checks_job(spark: SparkSession, root: str, carrier: str = "WN", stri
     return report
 
 
+def clean_segment_load_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Clean monthly activity of every carrier; broken rows are stored beside it with their reasons."""
+    return clean_load.clean_segment_load(Extracts.load(spark, root).t100, store or default_store(spark))
+
+
 def raw_segment_validation_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.raw_segment_validation(Extracts.load(spark, root).t100)
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import cut_lineage
+
 TIE_BREAK = ("origin", "dest", "fleet_type")
 
 
@@ -33,6 +35,25 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, order: list[Col
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def rank_all(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add ``rank``, from 1, and ``size``, the rows of the group, for every row of groups of any size.
+
+    Rows are dealt to tasks by ranges of the order, so a large group is spread
+    over several tasks. A row's rank is its place in its task plus the rows that
+    earlier tasks hold of its group, a table of one row for each task and group.
+    """
+    by = [*map(F.col, group), *order]
+    # A checkpoint keeps each task's rows and their order.
+    dealt = cut_lineage(df.repartitionByRange(*by).sortWithinPartitions(*by))
+    dealt = dealt.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
+    held = dealt.groupBy(*group, "_part").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    whole = Window.partitionBy(*group or [F.lit(0)])
+    before = F.sum("_rows").over(whole.orderBy("_part")) - F.col("_rows")
+    held = held.select(*group, "_part", (before - F.col("_first") + 1).alias("_shift"), F.sum("_rows").over(whole).alias("size"))
+    ranked = dealt.join(held, [*group, "_part"])
+    return ranked.select(*df.columns, (F.col("_place") + F.col("_shift")).alias("rank"), "size")
+
+
 def consecutive_runs(df: DataFrame, entity: Sequence[str], index: str) -> DataFrame:
     """Label runs of consecutive integer ``index`` values per entity.
 

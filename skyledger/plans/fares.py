@@ -8,7 +8,9 @@ carries one row per market-quarter instead of one per sampled ticket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import (
@@ -36,9 +38,11 @@ from skyledger.sources.conform import (
 FARE_COLUMNS = ["month", "origin", "dest", "yield_est", "avg_fare", "pax", "coverage", "confidence"]
 
 
-def fare_rows(db1b: DataFrame) -> DataFrame:
+def fare_rows(db1b: DataFrame, keep: Mapping[str, Column] | None = None) -> DataFrame:
     """Ticket-sample rows with resolved fields: carrier, year, quarter, market, pax ``p``, revenue ``r``.
 
+    ``keep`` adds columns of the raw rows under names of their own.
+
     Revenue is the market fare column when present (a row total, not scaled
     by passengers), else average fare times passengers, else 0.
     """
@@ -63,6 +67,7 @@ def fare_rows(db1b: DataFrame) -> DataFrame:
         airport_code("dest").alias("dest"),
         p.alias("p"),
         r.alias("r"),
+        *[column.alias(name) for name, column in (keep or {}).items()],
     )
 
 

@@ -8,6 +8,8 @@ carrier-quarter rather than every raw row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +66,8 @@ def monthly_fuel(p12a: DataFrame, carrier: str = "WN") -> DataFrame:
     return _fuel_rollup(rows, ["month"])
 
 
-def opex_values(p52: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Expense rows with every pool column parsed and scaled to dollars.
+def opex_values(p52: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Expense rows with every pool column parsed and scaled to dollars, and the columns to ``keep``.
 
     Values that are null, NaN or not a plain number count 0. When the largest
     value of all rows of all carriers is below 1e9 the extract is taken to be
@@ -84,12 +86,13 @@ def opex_values(p52: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
         carrier_code(F.col(carrier).cast("string")).alias("carrier"),
         F.col("year").cast("int").alias("year"),
         F.col("quarter").cast("int").alias("quarter"),
+        *keep,
         *[number_or_zero(F.col(f"`{c}`"), text=types[c] == "string").alias(f"v{i}") for i, c in enumerate(numeric)],
     )
     vcols = [f"v{i}" for i in range(len(numeric))]
     largest = parsed.agg(F.max(F.greatest(*[F.col(v) for v in vcols]) if len(vcols) > 1 else F.col(vcols[0])))
     scale = F.when(largest.scalar() < THOUSANDS_THRESHOLD, F.lit(1000.0)).otherwise(F.lit(1.0))
-    scaled = parsed.select("carrier", "year", "quarter", *[(F.col(v) * scale).alias(v) for v in vcols])
+    scaled = parsed.select("carrier", "year", "quarter", *keep, *[(F.col(v) * scale).alias(v) for v in vcols])
     index = {c: f"v{i}" for i, c in enumerate(numeric)}
     return scaled, {pool: [index[c] for c in cols] for pool, cols in pools.items()}
 
@@ -118,11 +121,14 @@ def quarterly_opex(p52: DataFrame, carrier: str = "WN") -> DataFrame:
     )
 
 
-def monthly_opex(p52: DataFrame, carrier: str = "WN") -> DataFrame:
-    """One carrier's quarterly labor, maintenance and station expenses as monthly pools in dollars."""
-    scaled, pools = opex_values(p52)
+def monthly_opex(p52: DataFrame, carrier: str = "WN", by: Sequence[str] = ()) -> DataFrame:
+    """One carrier's quarterly labor, maintenance and station expenses as monthly pools in dollars.
+
+    ``by`` names columns of the extract, such as the aircraft type, that have pools of their own.
+    """
+    scaled, pools = opex_values(p52, by)
     rows = scaled.where(F.col("carrier") == carrier.strip().upper())
-    return _opex_rollup(rows, pools, [])
+    return _opex_rollup(rows, pools, list(by))
 
 
 def _combine(fuel: DataFrame, opex: DataFrame, flown: DataFrame, keys: list[str]) -> DataFrame:
@@ -233,15 +239,19 @@ def _num(c: str) -> str:
     return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END"
 
 
-# Common table expressions (DuckDB) for carrier WN's quarterly expense sums in dollars.
-_OPEX_QUARTER_CTES = f"""
-  WITH v AS (
-    SELECT {_CLEAN} AS carrier, year, quarter,
+# Common table expressions (DuckDB): expense rows as numbers, and the factor that makes them dollars.
+OPEX_VALUES_SQL_CTES = f"""
+  v AS (
+    SELECT {_CLEAN} AS carrier, year, quarter, aircraft_type,
            {_num('pilot_fly_ops')} AS pilot, {_NUM_TEXT} AS oth, {_num('benefits_fly_ops')} AS ben,
            {_num('tot_dir_maint')} AS maint, {_num('tot_air_op_expenses')} AS station
     FROM p52_expenses
   ),
-  s AS (SELECT CASE WHEN MAX(greatest(pilot, oth, ben, maint, station)) < 1e9 THEN 1000.0 ELSE 1.0 END AS k FROM v),
+  s AS (SELECT CASE WHEN MAX(greatest(pilot, oth, ben, maint, station)) < 1e9 THEN 1000.0 ELSE 1.0 END AS k FROM v)"""
+
+# Common table expressions (DuckDB) for carrier WN's quarterly expense sums in dollars.
+_OPEX_QUARTER_CTES = f"""
+  WITH {OPEX_VALUES_SQL_CTES},
   q AS (
     SELECT year, quarter, SUM(pilot * k) AS pilot, SUM(oth * k) AS oth, SUM(ben * k) AS ben,
            SUM(maint * k) AS maint, SUM(station * k) AS station

@@ -7,6 +7,8 @@ then turned into one row per rule, so a check costs a single scan.
 from __future__ import annotations
 
 import warnings
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,24 +73,21 @@ def enforce_quality_checks(report: DataFrame, strict: bool = True) -> None:
         warnings.warn(message, stacklevel=2)
 
 
-def raw_segment_validation(t100: DataFrame) -> DataFrame:
-    """Raw T-100 rows breaking each basic rule, over all carriers and repeated rows."""
-    def null_any(*cols):
-        out = None
-        for c in cols:
-            cond = F.col(c).isNull()
-            out = cond if out is None else out | cond
-        return out
-
-    rules = {
-        "null_key": null_any("year", "month", "carrier", "origin", "dest", "aircraft_type"),
+def segment_rules() -> dict[str, Column]:
+    """What makes a raw T-100 row unusable: each rule's name and whether a row breaks it."""
+    any_null = lambda *cols: reduce(or_, [F.col(c).isNull() for c in cols])
+    return {
+        "null_key": any_null("year", "month", "carrier", "origin", "dest", "aircraft_type"),
         "negative_departures": F.coalesce(F.col("departures_performed") < 0, F.lit(False)),
         "passengers_over_seats": F.coalesce(F.col("passengers") > F.col("seats"), F.lit(False)),
         "bad_distance": F.col("distance").isNull() | ~(F.col("distance") > 0),
-        "null_measure": null_any("departures_performed", "seats", "passengers", "ramp_to_ramp"),
+        "null_measure": any_null("departures_performed", "seats", "passengers", "ramp_to_ramp"),
     }
-    r = _rule_report(t100, rules)
-    return r.select("rule", "rows", F.col("failing").alias("failing_rows"))
+
+
+def raw_segment_validation(t100: DataFrame) -> DataFrame:
+    """Raw T-100 rows breaking each basic rule, over all carriers and repeated rows."""
+    return _rule_report(t100, segment_rules()).select("rule", "rows", F.col("failing").alias("failing_rows"))
 
 
 def duplicate_extract_rows(t100: DataFrame) -> DataFrame:

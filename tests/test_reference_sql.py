@@ -6,11 +6,15 @@ from helpers import compare_with_sql
 from skyledger import jobs
 from skyledger.plans import (
     carriers,
+    clean_load,
     economics,
     fares,
     financials,
     fits,
+    fleet_costs,
     network,
+    outlook,
+    profit,
     quality,
     reports,
     sampling,
@@ -89,6 +93,12 @@ CASES = {
     "network_sensitivity_grid": (
         jobs.network_sensitivity_grid_job, scenarios.NETWORK_SENSITIVITY_GRID_SQL, ["month", "fuel_pct", "lf_pts"],
     ),
+    "clean_segment_load": (jobs.clean_segment_load_job, clean_load.CLEAN_SEGMENT_LOAD_SQL, ["carrier", *SEG]),
+    "fleet_matched_economics": (jobs.fleet_matched_economics_job, fleet_costs.FLEET_MATCHED_ECONOMICS_SQL, SEG),
+    "route_contribution_pareto": (jobs.route_contribution_pareto_job, profit.ROUTE_CONTRIBUTION_PARETO_SQL, ["month", "percent"]),
+    "revenue_variance_drivers": (jobs.revenue_variance_drivers_job, profit.REVENUE_VARIANCE_DRIVERS_SQL, MKT),
+    "station_cost_drivers": (jobs.station_cost_drivers_job, profit.STATION_COST_DRIVERS_SQL, ["month", "origin"]),
+    "new_route_screen": (jobs.new_route_screen_job, outlook.NEW_ROUTE_SCREEN_SQL, ["origin", "dest"]),
     "margin_bridge": (jobs.margin_bridge_job, reports.MARGIN_BRIDGE_SQL, ["month"]),
     "route_margin_volatility": (jobs.route_margin_volatility_job, reports.ROUTE_MARGIN_VOLATILITY_SQL, ["origin", "dest"]),
 }
