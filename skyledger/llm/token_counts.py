@@ -8,51 +8,67 @@ one of the rules below.
 
 from __future__ import annotations
 
-from array import array
+import json
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from skyledger.llm.tokens import byte_letters
+
 #: Where a token on a boundary counts: with its first character, with the section that has most of it (the first
 #: of equals), or in parts, by characters.
 RULES = ("first", "most", "split")
 
 
+#: How byte-level tokenizers part a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: Blanks that are too many for the fast encoder.
+BLANKS = re.compile(r"\s{100000}")
+
+
 class SpanEncoder:
-    """Character spans of the tokens of a byte-level tokenizer, which parts text before a single space.
+    """Character spans of the tokens of a byte-level tokenizer.
 
-    So each word with its space is encoded once in a process and remembered.
+    Only the tokens' lengths in bytes matter here. So the file's merges are
+    handed to a faster encoder under numbers of its own, which stand for lengths.
     """
 
-    MOST_PARTS = 500_000
-
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.parts: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [array("i", [x for span in e.offsets for x in span]).tobytes() for e in found]
+        with open(path, encoding="utf-8") as f:
+            merges = json.load(f)["model"]["merges"]
+        letters = {letter: bytes([b]) for b, letter in byte_letters().items()}
+        ranks = {own: number for number, own in enumerate(letters.values())}
+        for merge in merges:
+            joined = "".join(merge.split(" ") if isinstance(merge, str) else merge)
+            ranks.setdefault(b"".join(map(letters.__getitem__, joined)), len(ranks))
+        self.encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes = np.array([len(token) for token in ranks])
+        self.path = path
 
     def spans(self, text: str) -> np.ndarray:
-        """Start and end of each token, in characters."""
-        if "  " in text or text[:1] == " ":
-            return np.frombuffer(self._encode([text])[0], np.int32).reshape(-1, 2)
-        parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        missing = list(set(parts).difference(self.parts))
-        if missing:
-            if len(self.parts) > self.MOST_PARTS:
-                self.parts, missing = {}, list(set(parts))
-            self.parts.update(zip(missing, self._encode(missing)))
-        found = [self.parts[p] for p in parts]
-        starts = np.cumsum([0, *map(len, parts[:-1])])
-        tokens = np.fromiter(map(len, found), np.int64, len(found)) // 8
-        return np.frombuffer(b"".join(found), np.int32).reshape(-1, 2) + np.repeat(starts, tokens)[:, None]
+        """Start and end of each token, in characters; a token with a part of a character covers it."""
+        if len(text) > 100_000 and BLANKS.search(text):
+            return self._plain_spans(text)
+        lengths = self.bytes[np.array(self.encoding.encode_ordinary(text), np.int64)]
+        ends = np.cumsum(lengths)
+        starts = ends - lengths
+        if not text.isascii():
+            data = np.frombuffer(text.encode(), np.uint8)
+            # Bytes that go on with a character have 10 as their first bits.
+            character = np.cumsum((data & 0xC0) != 0x80) - 1
+            starts, ends = character[starts], character[ends - 1] + 1
+        return np.column_stack([starts, ends])
+
+    def _plain_spans(self, text: str) -> np.ndarray:
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return np.array(tokenizer.encode(text, add_special_tokens=False).offsets, np.int64).reshape(-1, 2)
 
 
 _ENCODERS: dict[str, SpanEncoder] = {}

@@ -230,6 +230,30 @@ def test_token_counts_add_up(spark, docs):
         token_counts(table, path, rule="last")
 
 
+def test_tokens_of_each_line_equal_a_plain_count(spark, docs, odd):
+    path = tokenizer("byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    # Made up for the test: blanks of all kinds, letters of several bytes, and a special token written out.
+    rng, pieces = np.random.default_rng(8), ["a", " the", " ", "\n", "\n\n", "\t", "\r", "\x1c", "\u3000", "é", "🙂", "'s", "12", ", ", "<|endoftext|>"]
+    mixed = ["".join(rng.choice(pieces, 20)) for _ in range(500)] + ["\n" * 150_000 + "x", " " * 150_000]
+    table = spark.createDataFrame(list(enumerate(mixed)), "doc_id long, text string")
+    given = spark.read.parquet(f"{odd}/documents.parquet").select((F.col("doc_id") + 10**6).alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    table = table.union(given.where("doc_id is not null")).union(docs.where("doc_id > 120").select(F.col("doc_id") + 10**7, "text"))
+    want = {}
+    for r in table.collect():
+        text = r.text or ""
+        starts = np.array([0, *(k + 1 for k, c in enumerate(text) if c == "\n")])
+        lines = np.zeros(len(starts))
+        for a, b in plain.encode(text).offsets:
+            # A token counts where most of its characters are, the first line of equals.
+            first, last = np.searchsorted(starts, [a, b - 1], "right") - 1
+            edges = np.clip([*starts[first : last + 1], b], a, b)
+            lines[first + int(np.argmax(np.diff(edges)))] += 1
+        want |= {(r.doc_id, k): n for k, n in enumerate(lines)}
+    assert {(r.doc_id, r.section): r.tokens for r in token_counts(table, path).collect()} == want
+
+
 def test_rules_for_tokens_on_a_boundary():
     spans, bounds = np.array([[0, 2], [2, 6], [6, 8]]), np.array([0, 3, 6])
     assert share_tokens(spans, bounds, "first").tolist() == [2, 0, 1]
