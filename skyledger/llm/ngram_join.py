@@ -12,7 +12,8 @@ Only pairs that can reach the threshold are counted, in these steps:
    fewer than :func:`least_overlap` asks for with one below 1e-9. Documents
    with fewer shingles have all their columns. Overlaps add up per pair, and
    pairs below that bound, or whose sizes alone rule the threshold out, go.
-3. The pairs that are left get their exact overlap from the full sets.
+3. The pairs that are left get their exact overlap from the whole texts. Texts
+   that candidate pairs connect meet in one task, each sent there once.
 
 A column that many documents share would give pairs by the square. The first few
 such columns pair each document with one document of the column, another one in
@@ -23,7 +24,8 @@ fourth step:
    pair shares at least a known number of columns, so the first one it shares is
    not among the last of either document. Pairs whose first one is not frequent
    are known from step 2. For the others, documents that frequent columns
-   connect, and that are not all in one group yet, are dealt to blocks. Each
+   connect, that share most of a wider sketch with others, and that are not all
+   in one group yet, are dealt to blocks. Each
    pair of blocks that can hold a new link counts the shared shingles of all its
    documents by matrix products.
 """
@@ -31,11 +33,11 @@ fourth step:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.shingles import set_keys, shingle_sets
@@ -47,6 +49,8 @@ COLUMNS = 32
 FREQUENT = 40
 FIRST = 4
 BLOCK = 1000
+DENSE = 256
+SKETCH = "id long, n long, key1 long, key2 long, low array<long>"
 WIDE = 2048
 MISS = 1e-9
 
@@ -55,7 +59,8 @@ def least_overlap(columns: int, similarity: float, miss: float = MISS) -> int:
     """The overlap among the ``columns`` smallest hashes of a union that a linked pair stays below with a chance under ``miss``."""
     total = 0.0
     for k in range(columns + 1):
-        total += comb(columns, k) * similarity**k * (1 - similarity) ** (columns - k)
+        ways = lgamma(columns + 1) - lgamma(k + 1) - lgamma(columns - k + 1)
+        total += exp(ways + k * log(similarity) + (columns - k) * log1p(-similarity)) if similarity < 1 else float(k == columns)
         if total >= miss:
             return k
     return columns
@@ -139,20 +144,17 @@ def _slices(lists: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(ends[:-1], ends[1:]))
 
 
-def _crowded(postings: DataFrame, rows: DataFrame, groups: DataFrame, percent: int, columns: int, frequent: int) -> DataFrame:
-    """Frequent columns that can be the first one a linked pair shares: ``(id, n, component, gram)``."""
+def _crowded(postings: DataFrame, percent: int, columns: int, frequent: int) -> DataFrame:
+    """Frequent columns that can be the first one a linked pair shares: ``(id, n, gram)``."""
     bound = max(1, least_overlap(columns, percent / 100))
     fewest = F.least(F.lit(bound), F.ceil(F.col("n") * percent / 100))
-    own = F.sort_array(F.collect_list(F.struct("docs", "gram"))).alias("own")
     return (
         postings.where(F.col("docs") > frequent)
-        .groupBy("id")
-        .agg(own)
-        .join(rows.select("id", "n"), "id")
+        .groupBy("id", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("docs", "gram"))).alias("own"))
         .withColumn("few", (F.size("own") - fewest + 1).cast("int"))
         .where("few > 0")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("id", "n", F.coalesce("component", "id").alias("component"), F.explode(F.expr("slice(own.gram, 1, few)")).alias("gram"))
+        .select("id", "n", F.explode(F.expr("slice(own.gram, 1, few)")).alias("gram"))
     )
 
 
@@ -187,15 +189,59 @@ def _block_pairs(crowded: DataFrame, block: int) -> DataFrame:
     )
 
 
-def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends are not in one group yet."""
-    of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
-    return (
-        pairs.join(of("a"), "a", "left")
-        .join(of("b"), "b", "left")
-        .where(F.coalesce("_a", "a") != F.coalesce("_b", "b"))
-        .drop("_a", "_b")
+def _dense(crowded: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The crowded documents that share enough of a wider sketch with others to link at all.
+
+    A document with a common passage and much text of its own is not among them.
+    """
+    ids = crowded.select("id").distinct()
+    wide = texts.join(ids, "id", "left_semi").mapInArrow(_sketches(DENSE), SKETCH)
+    columns = wide.select("id", "n", F.explode("low").alias("gram"))
+    held = columns.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1").select("gram")
+    bounds = F.array(*[F.lit(least_overlap(k, percent / 100)) for k in range(DENSE + 1)])
+    shared = columns.join(held, "gram").groupBy("id", "n").agg(F.count("*").alias("shared"))
+    enough = F.col("shared") >= F.get(bounds, F.least("n", F.lit(DENSE)).cast("int"))
+    return crowded.join(shared.where(enough).select("id"), "id", "left_semi")
+
+
+def _compared(percent: int):
+    """The pairs that link, from the whole texts of a cell."""
+
+    def run(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        own = dict(zip(texts["id"].to_pylist(), (s for c in texts["text"].chunks for s in shingle_sets(c))))
+        links = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            both = len(np.intersect1d(own[a], own[b], assume_unique=True))
+            if 100 * both >= percent * (len(own[a]) + len(own[b]) - both):
+                links.append((a, b))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
+
+
+def _links(pairs: DataFrame, rows: DataFrame, texts: DataFrame, percent: int, block: int, space: Workspace) -> DataFrame:
+    """Compare candidate pairs exactly, in cells of about ``block`` documents that candidates connect.
+
+    A text goes to the cells of its pairs once each, so near copies of one text
+    meet in one place however many pairs they form.
+    """
+    families = space.save(connected_components(pairs, [], "a", "b"), "families")
+    load = families.join(rows.select(F.col("id").alias("node"), "n"), "node").groupBy("component").agg(F.sum(1 + F.col("n") / 1000).alias("load"))
+    sizes = load.withColumn("blocks", F.ceil(F.col("load") / block))
+    cells = 1 + int(sizes.where("blocks = 1").agg(F.sum("load")).first()[0] or 0) // block
+    # Small families share cells; large ones have a cell for each two blocks that hold candidates.
+    home = F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(cells)))
+    placed = families.join(sizes, "component").select(
+        F.col("node").alias("id"), (F.col("blocks") > 1).alias("large"), home.alias("home"), F.pmod(F.xxhash64("id"), F.col("blocks")).alias("place")
     )
+    cell = ["large", "home", "low", "high"]
+    dealt = pairs.join(placed.withColumnsRenamed({"id": "a", "place": "_a"}), "a").join(
+        placed.select(F.col("id").alias("b"), F.col("place").alias("_b")), "b"
+    )
+    dealt = space.save(dealt.select("a", "b", "large", "home", F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")), "cells")
+    wanted = dealt.select(F.explode(F.array("a", "b")).alias("id"), *[F.col(c).alias(c) for c in cell]).distinct()
+    found = wanted.join(texts, "id").groupBy(*cell).cogroup(dealt.groupBy(*cell)).applyInArrow(_compared(percent), "a long, b long")
+    return space.save(found, "links")
 
 
 def near_copies(
@@ -221,9 +267,7 @@ def near_copies(
     spark = docs.sparkSession
     space = Workspace(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketches = space.save(
-        texts.mapInArrow(_sketches(columns), "id long, n long, key1 long, key2 long, low array<long>"), "sketches"
-    )
+    sketches = space.save(texts.mapInArrow(_sketches(columns), SKETCH), "sketches")
 
     # 1. One row for each distinct set.
     key = ["n", "key1", "key2"]
@@ -232,33 +276,33 @@ def near_copies(
         sketches.drop(*key[1:]).join(reps.select("id"), "id", "left_semi"), "rows"
     )
 
-    # 2. Candidate pairs from shared columns.
-    entries = rows.select("id", F.explode("low").alias("gram"))
-    shared = (
-        entries.groupBy("gram")
-        .agg(F.count("*").alias("docs"), F.min_by("id", F.xxhash64("id", "gram")).alias("hub"))
-        .where("docs > 1")
-    )
-    shared = space.save(shared, "shared")
+    # 2. Candidate pairs from shared columns, with the number of columns that they share.
+    entries = rows.select("id", "n", F.explode("low").alias("gram"))
+    hub = F.min_by(F.struct("id", "n"), F.xxhash64("id", "gram"))
+    shared = space.save(entries.groupBy("gram").agg(F.count("*").alias("docs"), hub.alias("hub")).where("docs > 1"), "shared")
     postings = space.save(entries.join(shared.drop("hub"), "gram"), "postings")
+    within = _pairs(postings.where(F.col("docs") <= frequent), percent)
+    often = postings.where(F.col("docs") > frequent).groupBy("id").agg(F.count("*").alias("often"))
     hubs = shared.where(F.col("docs") > frequent).select("gram", "hub")
-    first = rows.select("id", F.explode(F.slice("low", 1, FIRST)).alias("gram")).join(hubs, "gram").where("id != hub")
-    within = _pairs(postings.where(F.col("docs") <= frequent))
-    pairs = space.save(_likely(within.union(_ordered(first)).distinct(), rows, percent, columns), "pairs")
-
-    # 3. Exact overlaps: first one pair for each document, then those that still lead out of a group.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    grams = "id long, grams array<long>"
-    sets = space.save(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, grams), "sets")
-    links = space.save(_linked(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "links-first")
-    groups = space.save(connected_components(links, [], "a", "b"), "groups-first")
-    links = links.union(space.save(_linked(_across(pairs, groups), sets, percent), "links-rest"))
-    groups = space.save(connected_components(links, [], "a", "b"), "groups-rest")
+    first = rows.select("id", "n", F.explode(F.slice("low", 1, FIRST)).alias("gram")).join(hubs, "gram").where("id != hub.id")
+    pairs = _likely(within, often, percent, columns).union(_ordered(first, percent)).distinct()
+
+    pairs = space.save(pairs, "pairs")
+    crowded = space.save(_crowded(postings, percent, columns, frequent), "crowded")
+
+    # The texts that are still needed, fetched once. Spark knows the size of the stored ids when it plans this join.
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded.select("id")).distinct()
+    texts = space.save(texts.join(space.save(ids, "ids"), "id", "left_semi"), "texts")
+
+    # 3. Exact overlaps.
+    links = _links(pairs, rows, texts, percent, block, space)
+    groups = space.save(connected_components(links, [], "a", "b"), "groups")
 
     # 4. Links that only frequent columns show.
-    crowded = space.save(_crowded(postings, rows, groups, percent, columns, frequent), "crowded")
+    crowded = _dense(crowded, texts, percent).join(groups.withColumnRenamed("node", "id"), "id", "left")
+    crowded = space.save(crowded.withColumn("component", F.coalesce("component", "id")), "dense")
     meet = space.save(_block_pairs(crowded, block), "block-pairs")
-    full = texts.join(meet.select("id").distinct(), "id", "left_semi").mapInArrow(_full_sets, grams)
+    full = texts.join(meet.select("id").distinct(), "id", "left_semi").mapInArrow(_full_sets, "id long, grams array<long>")
     late = meet.join(full, "id").groupBy("family", "low", "high").applyInArrow(_joined_groups(percent), "a long, b long")
     groups = connected_components(links.union(space.save(late, "links-late")), [], "a", "b")
 
@@ -270,38 +314,31 @@ def near_copies(
     )
 
 
-def _ordered(found: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of a document and the representative of one of its columns."""
-    return found.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sets' sizes let their similarity reach the threshold."""
+    return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
-def _pairs(postings: DataFrame) -> DataFrame:
-    """All pairs ``a < b`` within each column; only for columns of a bounded number of documents."""
-    ids = postings.groupBy("gram").agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
-    return ids.select(F.posexplode("ids").alias("at", "a"), "ids").select(
-        "a", F.explode(F.expr("slice(ids, at + 2, size(ids))")).alias("b")
-    )
 
+def _ordered(found: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of a document and the representative of one of its columns."""
+    return found.where(_alike("n", "hub.n", percent)).select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
 
-def _likely(pairs: DataFrame, rows: DataFrame, percent: int, columns: int) -> DataFrame:
-    """Drop pairs whose sizes, or overlap among the smallest hashes of their union, rule the threshold out."""
-    side = lambda c: rows.select(F.col("id").alias(c), F.col("n").alias(f"n{c}"), F.col("low").alias(f"low{c}"))
-    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        f"100 * least(na, nb) >= {percent} * greatest(na, nb)"
-    )
-    bound = least_overlap(columns, percent / 100)
-    union = F.slice(F.array_sort(F.array_union("lowa", "lowb")), 1, columns)
-    shared = F.size(F.array_intersect(F.array_intersect("lowa", "lowb"), union))
-    whole = F.greatest("na", "nb") < columns
-    return sized.where(whole | (shared >= bound)).select("a", "b")
 
+def _pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` within columns of a bounded number of documents: ``(a, b, n, both)``.
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("grams").alias(f"grams{c}"))
-    both = F.size(F.array_intersect("gramsa", "gramsb"))
-    return (
-        pairs.join(side("b"), "b")
-        .join(side("a"), "a")
-        .where(100 * both >= percent * (F.size("gramsa") + F.size("gramsb") - both))
-        .select("a", "b")
-    )
+    ``n`` is the size of the larger set, and ``both`` the number of columns they share.
+    """
+    docs = postings.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("docs")).where("size(docs) > 1")
+    pairs = docs.select(F.posexplode("docs").alias("at", "a"), "docs").select("a", F.explode(F.expr("slice(docs, at + 2, size(docs))")).alias("b"))
+    pairs = pairs.where(_alike("a.n", "b.n", percent))
+    return pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.max(F.greatest("a.n", "b.n")).alias("n"), F.count("*").alias("both"))
+
+
+def _likely(pairs: DataFrame, often: DataFrame, percent: int, columns: int) -> DataFrame:
+    """Drop pairs that share too few columns, even if they share all frequent ones that both have (``often``)."""
+    enough = least_overlap(columns, percent / 100)
+    of = lambda side: often.select(F.col("id").alias(side), F.col("often").alias(f"_{side}"))
+    counted = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    both = F.col("both") + F.least(F.coalesce("_a", F.lit(0)), F.coalesce("_b", F.lit(0)))
+    return counted.where((F.col("n") < columns) | (both >= enough)).select("a", "b")
