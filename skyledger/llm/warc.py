@@ -124,8 +124,9 @@ def write_warc(
 
 def _headers(stream: io.BufferedIOBase) -> tuple[str, dict[str, str]]:
     """The first line of a block of headers, and the headers by lower-case name."""
-    first, found = stream.readline().decode().strip(), {}
-    while line := stream.readline().decode().strip():
+    # Any bytes may stand in a header; those that are no UTF-8 are replaced.
+    first, found = stream.readline().decode(errors="replace").strip(), {}
+    while line := stream.readline().decode(errors="replace").strip():
         name, _, value = line.partition(":")
         found[name.lower()] = value.strip()
     return first, found

@@ -334,6 +334,14 @@ def test_archives_hold_every_page_once(spark, workdir):
     assert read_warc(spark, f"{workdir}/empty").count() == 0
 
 
+def test_archives_with_headers_in_latin_1_are_read(spark, tmp_path):
+    # Made up for the test: one record whose HTTP headers are no UTF-8.
+    http = b"HTTP/1.1 200 OK\r\nX-Name: caf\xe9\r\n\r\nbody"
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: {len(http)}\r\n\r\n"
+    (tmp_path / "old.warc").write_bytes(head.encode() + http + b"\r\n\r\n")
+    assert [(r.record_id, r.payload) for r in read_warc(spark, str(tmp_path)).collect()] == [("<urn:page:1>", b"body")]
+
+
 def test_digest_form():
     assert payload_digest(b"") == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     assert len(hashlib.sha1(b"").digest()) == 20
