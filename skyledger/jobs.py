@@ -20,12 +20,15 @@ from skyledger.plans import (
     financials,
     fits,
     fleet_costs,
+    month_end,
     network,
     outlook,
+    pricing,
     profit,
     quality,
     refresh,
     reports,
+    robustness,
     sampling,
     scenarios,
     segments,
@@ -332,6 +335,17 @@ def clean_segment_load_job(spark: SparkSession, root: str, store: str | None = N
     return clean_load.clean_segment_load(Extracts.load(spark, root).t100, store or default_store(spark))
 
 
+def month_close_job(
+    spark: SparkSession, root: str, carrier: str = "WN", tolerance: float = 0.02, store: str | None = None
+) -> DataFrame:
+    """Which months can be published; their route economics are stored, those of other months are left as they were."""
+    return month_end.month_close(Extracts.load(spark, root), store or default_store(spark), carrier, tolerance)
+
+
+def month_restatement_history_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    return month_end.month_restatement_history(Extracts.load(spark, root), carrier)
+
+
 def raw_segment_validation_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.raw_segment_validation(Extracts.load(spark, root).t100)
 
@@ -389,6 +403,26 @@ def carrier_unit_benchmark_job(spark: SparkSession, root: str) -> DataFrame:
     return carriers.carrier_unit_benchmark(AllCarrierFacts.load(spark, root).economics)
 
 
+def rival_entry_impact_job(spark: SparkSession, root: str, carrier: str = "WN", months: int = 3) -> DataFrame:
+    every = AllCarrierFacts.load(spark, root)
+    return carriers.rival_entry_impact(every.segments, every.of(carrier).economics, carrier, months)
+
+
+def connecting_revenue_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    f = _facts(spark, root, carrier)
+    return pricing.connecting_revenue(f.extracts.db1b, f.segments, carrier)
+
+
+def price_response_job(spark: SparkSession, root: str, carrier: str = "WN") -> DataFrame:
+    f = _facts(spark, root, carrier)
+    return pricing.price_response(f.extracts.db1b, f.segments, carrier)
+
+
+def ranking_robustness_job(spark: SparkSession, root: str, k: int = 20, carrier: str = "WN") -> DataFrame:
+    f = _facts(spark, root, carrier)
+    return robustness.ranking_robustness(f.segments, f.financials, f.fares, k)
+
+
 def fare_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
     return sampling.fare_percentiles(Extracts.load(spark, root).db1b)
 

@@ -66,24 +66,29 @@ def clean_segment_load(t100: DataFrame, store: str) -> DataFrame:
     return write_partitioned(activity, table_path(store, "clean_segments"), replace=months)
 
 
-# Reference SQL (DuckDB) for the clean monthly activity of every carrier.
-CLEAN_SEGMENT_LOAD_SQL = """
-WITH raw AS (
+# DuckDB: distinct traffic rows with NaN as null, and the condition that a row breaks no rule.
+DISTINCT_SEGMENTS_SQL_BODY = """
   SELECT DISTINCT * REPLACE (
     nullif(departures_scheduled, 'nan') AS departures_scheduled, nullif(departures_performed, 'nan') AS departures_performed,
     nullif(seats, 'nan') AS seats, nullif(passengers, 'nan') AS passengers, nullif(freight, 'nan') AS freight,
     nullif(mail, 'nan') AS mail, nullif(distance, 'nan') AS distance, nullif(ramp_to_ramp, 'nan') AS ramp_to_ramp,
     nullif(air_time, 'nan') AS air_time)
   FROM t100_segments
-),
+"""
+SOUND_SEGMENT_SQL = """
+  year IS NOT NULL AND month IS NOT NULL AND carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+  AND aircraft_type IS NOT NULL AND departures_performed >= 0 AND passengers <= seats AND distance > 0
+  AND ramp_to_ramp IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for the clean monthly activity of every carrier.
+CLEAN_SEGMENT_LOAD_SQL = f"""
+WITH raw AS ({DISTINCT_SEGMENTS_SQL_BODY}),
 g AS (
   SELECT upper(regexp_replace(carrier, '^\\s+|\\s+$', '', 'g')) AS carrier, printf('%04d-%02d', year, month) AS month,
          origin, dest, CAST(aircraft_type AS VARCHAR) AS fleet_type, SUM(departures_performed) AS deps,
          SUM(ramp_to_ramp) AS ramp, SUM(seats) AS seats, SUM(passengers) AS pax, AVG(distance) AS miles
-  FROM raw
-  WHERE year IS NOT NULL AND month IS NOT NULL AND carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
-    AND aircraft_type IS NOT NULL AND departures_performed >= 0 AND passengers <= seats AND distance > 0
-    AND ramp_to_ramp IS NOT NULL
+  FROM raw WHERE {SOUND_SEGMENT_SQL}
   GROUP BY ALL
 )
 SELECT carrier, month, origin, dest, fleet_type, CAST(trunc(deps) AS BIGINT) AS departures, ramp / 60.0 AS block_hours,

@@ -169,6 +169,13 @@ class AllCarrierFacts:
             self.segments, self.financials, self.fares, self.rules, keys=["carrier"]
         )
 
+    def of(self, carrier: str) -> CarrierFacts:
+        """One carrier's facts from the same segment facts, without another scan of the traffic."""
+        facts = CarrierFacts(self.extracts, carrier, self.rules, materialize=False)
+        own = self.segments.where(self.segments["carrier"] == facts.carrier.strip().upper())
+        facts.__dict__["segments"] = own.select(*segments.SEGMENT_COLUMNS)
+        return facts
+
 
 def store_segments_all_carriers(t100: DataFrame, path: str) -> None:
     """Store every carrier's segment facts once, partitioned by month and sorted by carrier.

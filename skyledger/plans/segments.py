@@ -7,6 +7,8 @@ and the all-carrier job share one definition.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +30,12 @@ SEGMENT_COLUMNS = SEGMENT_KEYS + ["departures", "block_hours", "ASMs", "RPMs", "
 SUM_COLUMNS = ["dep_sum", "ramp_sum", "seats_sum", "pax_sum", "dist_sum", "dist_n"]
 
 
-def conform_segments(t100: DataFrame) -> DataFrame:
+def conform_segments(t100: DataFrame, keep: Mapping[str, Column] | None = None) -> DataFrame:
     """Raw rows with a normalised carrier, a month key and a text fleet type.
 
     Rows missing year, month, origin, dest or aircraft type cannot be placed and
-    are dropped; every service class and every repeated row is kept.
+    are dropped; every service class and every repeated row is kept. ``keep``
+    adds columns of the raw rows under names of their own.
     """
     return t100.select(
         carrier_code("carrier").alias("carrier"),
@@ -45,6 +48,7 @@ def conform_segments(t100: DataFrame) -> DataFrame:
         "seats",
         "passengers",
         "distance",
+        *[column.alias(name) for name, column in (keep or {}).items()],
     ).where(
         F.col("month").isNotNull()
         & F.col("origin").isNotNull()

@@ -12,11 +12,14 @@ from skyledger.plans import (
     financials,
     fits,
     fleet_costs,
+    month_end,
     network,
     outlook,
+    pricing,
     profit,
     quality,
     reports,
+    robustness,
     sampling,
     scenarios,
     segments,
@@ -99,6 +102,10 @@ CASES = {
     "revenue_variance_drivers": (jobs.revenue_variance_drivers_job, profit.REVENUE_VARIANCE_DRIVERS_SQL, MKT),
     "station_cost_drivers": (jobs.station_cost_drivers_job, profit.STATION_COST_DRIVERS_SQL, ["month", "origin"]),
     "new_route_screen": (jobs.new_route_screen_job, outlook.NEW_ROUTE_SCREEN_SQL, ["origin", "dest"]),
+    "month_close": (jobs.month_close_job, month_end.MONTH_CLOSE_SQL, ["month"]),
+    "connecting_revenue": (jobs.connecting_revenue_job, pricing.CONNECTING_REVENUE_SQL, ["year", "quarter", "origin", "dest"]),
+    "ranking_robustness": (jobs.ranking_robustness_job, robustness.RANKING_ROBUSTNESS_SQL, SEG),
+    "rival_entry_impact": (jobs.rival_entry_impact_job, carriers.RIVAL_ENTRY_IMPACT_SQL, MKT),
     "margin_bridge": (jobs.margin_bridge_job, reports.MARGIN_BRIDGE_SQL, ["month"]),
     "route_margin_volatility": (jobs.route_margin_volatility_job, reports.ROUTE_MARGIN_VOLATILITY_SQL, ["origin", "dest"]),
 }
