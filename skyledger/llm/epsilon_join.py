@@ -1,5 +1,7 @@
 """Link vectors of high cosine similarity by an epsilon grid order join.
 
+Vectors of one direction are compared as one, with their number.
+
 On the unit sphere, a cosine of c is a distance of sqrt(2 - 2c), the epsilon.
 Vectors are sorted by the cells of a grid of that width over their leading
 principal directions. The sorted sequence is cut into intervals, and intervals
@@ -30,10 +32,12 @@ DIRECTIONS = 8
 INTERVAL = 4096
 STRETCH = 512
 FAN = 16
+#: A direction that more than one vector in so many has is looked up by broadcast; there are fewer of these.
+FREQUENT = 1000
 
 
-def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors in double precision, and which rows have one.
+def unit_rows(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of ``width`` components in double precision, and which rows have one.
 
     Null vectors, zero vectors and those with null or non-finite components
     have none. Shorter vectors are filled up with zeros.
@@ -42,7 +46,6 @@ def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         column.offsets.to_numpy()
     )
     flat = column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
-    width = int(sizes.max()) if len(sizes) else 0
     rows = np.zeros((len(sizes), width))
     rows[np.arange(width) < sizes[:, None]] = flat
     largest = np.abs(rows).max(1, initial=0)
@@ -53,45 +56,48 @@ def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, good
 
 
-def _widen(rows: np.ndarray, width: int) -> np.ndarray:
-    return np.pad(rows, ((0, 0), (0, width - rows.shape[1]))) if rows.shape[1] < width else rows
+def _units(width: int):
+    """Unit vectors as bytes, null for vectors that have none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, good = unit_rows(batch["v"], width)
+            units = pa.array([r.tobytes() if g else None for r, g in zip(rows, good)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["id"], units], ["id", "unit"])
+
+    return run
+
+
+def _vectors(column: pa.Array, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, width)
 
 
 def _products(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width + 1, width))
+        total = np.zeros((width, width))
         for batch in batches:
-            rows = _widen(unit_rows(batch["v"])[0], width)
-            total[0] += rows.sum(0)
-            total[1:] += rows.T @ rows
+            rows = _vectors(batch["unit"], width)
+            total += rows.T @ rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "total"])
 
     return run
 
 
 def _cells(directions: np.ndarray, epsilon: float):
-    """The grid cells of usable vectors, and the unit vectors themselves as bytes."""
+    """Add the grid cell of each unit vector."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, good = unit_rows(batch["v"])
-            rows = _widen(rows, len(directions))[good]
-            cells = np.floor(rows @ directions / epsilon).astype(np.int32)
+            cells = np.floor(_vectors(batch["unit"], len(directions)) @ directions / epsilon).astype(np.int32)
             ends = pa.array(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["id"].filter(pa.array(good)),
-                    pa.ListArray.from_arrays(ends, pa.array(cells.ravel())),
-                    pa.array([r.tobytes() for r in rows], pa.binary()),
-                ],
-                ["id", "cell", "unit"],
-            )
+            cell = pa.ListArray.from_arrays(ends, pa.array(cells.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, cell], [*batch.schema.names, "cell"])
 
     return run
 
 
 def _intervals(directions: np.ndarray, interval: int):
-    """Cut a sorted partition into intervals: one row with the vectors, their ids and their bounding box."""
+    """Cut a sorted partition into intervals: one row with the vectors, their ids and copies, and their bounding box."""
 
     def row(part: int, number: int, ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
         seen = rows @ directions
@@ -100,11 +106,10 @@ def _intervals(directions: np.ndarray, interval: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
-        ids, rows = np.zeros(0, np.int64), np.zeros((0, len(directions)))
+        ids, rows = np.zeros((0, 2), np.int64), np.zeros((0, len(directions)))
         for batch in batches:
-            ids = np.concatenate([ids, batch["id"].to_numpy()])
-            own = np.frombuffer(b"".join(batch["unit"].to_pylist()), np.float64).reshape(-1, len(directions))
-            rows = np.concatenate([rows, own])
+            ids = np.concatenate([ids, np.column_stack([batch["id"].to_numpy(), batch["copies"].to_numpy()])])
+            rows = np.concatenate([rows, _vectors(batch["unit"], len(directions))])
             while len(ids) >= interval:
                 yield row(part, number, ids[:interval], rows[:interval])
                 ids, rows, number = ids[interval:], rows[interval:], number + 1
@@ -121,11 +126,12 @@ def _near(a: np.ndarray, b: np.ndarray, epsilon: float) -> bool:
 
 
 def links_between(
-    a: np.ndarray, b: np.ndarray, directions: np.ndarray, least: float, same: bool
+    a: np.ndarray, b: np.ndarray, copies_a: np.ndarray, copies_b: np.ndarray, directions: np.ndarray, least: float, same: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Links of two intervals: their numbers for each row of ``a`` and ``b``, and a spanning set of edges (rows of a, of b).
 
-    With ``same``, both are one interval, and each pair counts once on either side.
+    A link to a row counts as often as the row has copies. With ``same``, both are
+    one interval, and each pair counts once on either side.
     """
     epsilon = np.sqrt(2 - 2 * least)
     seen_a, seen_b = a @ directions, b @ directions
@@ -147,8 +153,8 @@ def links_between(
         if same and i == k:
             linked = np.triu(linked, 1)
         if linked.any():
-            count_a[i:j] += linked.sum(1)
-            count_b[k:m] += linked.sum(0)
+            count_a[i:j] += linked @ copies_b[k:m]
+            count_b[k:m] += copies_a[i:j] @ linked
             edges.append(_spanning(linked, i, k))
     join = lambda side: np.concatenate([np.zeros(0, np.int64), *(e[side] for e in edges)])
     return count_a, count_b, join(0), join(1)
@@ -183,10 +189,10 @@ def _compare(directions: np.ndarray, least: float):
         for batch in batches:
             for n in range(len(batch)):
                 get = lambda name, kind: np.frombuffer(batch[name][n].as_buffer(), kind)
-                ids_a, ids_b = get("ids_a", np.int64), get("ids_b", np.int64)
+                (ids_a, copies_a), (ids_b, copies_b) = (get(f"ids_{s}", np.int64).reshape(-1, 2).T for s in "ab")
                 a, b = (get(f"rows_{s}", np.float64).reshape(-1, len(directions)) for s in "ab")
                 same = batch["a"][n].as_py() == batch["b"][n].as_py()
-                count_a, count_b, left, right = links_between(a, b, directions, least, same)
+                count_a, count_b, left, right = links_between(a, b, copies_a, copies_b, directions, least, same)
                 # A counted row has no neighbour, an edge no count.
                 ids = np.concatenate([ids_a[count_a > 0], ids_b[count_b > 0], ids_a[left]])
                 other = np.concatenate([np.zeros((count_a > 0).sum() + (count_b > 0).sum(), np.int64), ids_b[right]])
@@ -206,26 +212,30 @@ def near_vectors(
     whether that is its own, so that keeping these rows keeps one of each group.
 
     Null and zero vectors, and those with null or non-finite components, link
-    with nothing. A vector that is shorter than others is filled up with zeros.
-    Equal vectors are linked. Ids must be unique. Other columns are ignored, and
-    an empty table gives an empty result.
+    with nothing, nor do vectors without an id. A vector that is shorter than
+    others is filled up with zeros. Equal vectors are linked, repeated rows
+    included; different vectors of one id share their links. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     space = Workspace(vectors.sparkSession)
-    given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    number, vector = F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")
+    given = vectors.select(number.alias("id"), F.when(number.isNotNull(), vector).alias("v"))
     width = max(1, given.agg(F.max(F.size("v"))).first()[0] or 1)
-    total = np.zeros((width + 1) * width)
-    sums = given.select("v").mapInArrow(_products(width), "at long, total double").groupBy("at").agg(F.sum("total").alias("total"))
+    units = given.mapInArrow(_units(width), "id long, unit binary")
+    distinct = space.save(units.where("unit is not null").groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct")
+
+    total = np.zeros(width * width)
+    sums = distinct.select("unit").mapInArrow(_products(width), "at long, total double").groupBy("at").agg(F.sum("total").alias("total"))
     for row in sums.collect():
         total[row.at] = row.total
-    total = total.reshape(width + 1, width)
     # The number of rows only scales the products; the mean's share of them does not matter for an order.
-    directions = np.linalg.eigh(total[1:])[1][:, ::-1][:, : min(DIRECTIONS, width)]
+    directions = np.linalg.eigh(total.reshape(width, width))[1][:, ::-1][:, : min(DIRECTIONS, width)]
     epsilon = float(np.sqrt(2 - 2 * least))
 
-    cells = space.save(given.mapInArrow(_cells(directions, epsilon), "id long, cell array<int>, unit binary"), "cells")
+    cells = distinct.mapInArrow(_cells(directions, epsilon), "unit binary, id long, copies long, cell array<int>")
     order = [F.get("cell", F.lit(k)) for k in range(directions.shape[1])]
-    parts = max(1, cells.count() // (8 * INTERVAL))
-    sorted_ = cells.repartitionByRange(parts, *order, "id").sortWithinPartitions(*order, "id").select("id", "unit")
+    parts = max(1, distinct.count() // (8 * INTERVAL))
+    sorted_ = cells.repartitionByRange(parts, *order, "id").sortWithinPartitions(*order, "id").select("id", "copies", "unit")
     blocks = space.save(
         sorted_.mapInArrow(
             _intervals(directions, INTERVAL),
@@ -267,15 +277,22 @@ def near_vectors(
     )
     counts = found.where("links > 0").groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("links = 0"), [], "id", "other")
-    component = F.coalesce("component", "id")
-    return (
-        given.select("id")
+    digest = F.unhex(F.sha2("unit", 256)).alias("digest")
+    known = space.save(
+        distinct.select("id", "copies", digest)
         .join(counts, "id", "left")
         .join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
         .select(
-            F.col("id").alias(id_col),
-            F.coalesce("links", F.lit(0).cast("long")).alias("n_links"),
-            component.alias("component_id"),
-            (component == F.col("id")).alias("kept"),
-        )
-    )
+            "digest", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+            F.coalesce("component", "id").alias("component"),
+        ),
+        "known",
+    )
+    # Each vector takes the result of its direction. Frequent directions need no shuffle for it.
+    each = space.save(units.select("id", digest), "digests")
+    frequent = F.col("copies") * FREQUENT > known.agg(F.sum("copies")).first()[0]
+    often = F.broadcast(known.where(frequent))
+    rest = each.join(often, "digest", "left_anti").join(known.where(~frequent), "digest")
+    linked = each.join(often, "digest").union(rest).select("id", "links", "component")
+    alone = each.where("digest is null").select("id", F.lit(0).cast("long"), "id")
+    return linked.union(alone).toDF(id_col, "n_links", "component_id").withColumn("kept", F.col("component_id").eqNullSafe(F.col(id_col)))

@@ -174,6 +174,26 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors(frame.limit(0)).count() == 0
 
 
+def test_many_equal_vectors_cost_no_more_than_one(spark):
+    # A direction in three lengths that most vectors have, some pairs of another, and vectors without an id.
+    many = spark.range(30_000).selectExpr("id as vec_id", "array(3D, 4D * (1 + 0 * id), 0D) as embedding")
+    few = spark.range(30_000, 30_020).selectExpr("id as vec_id", "array(cos(id div 2), sin(id div 2), 9D * (id div 2 - 14990)) as embedding")
+    lost = spark.range(3).selectExpr("cast(null as long) as vec_id", "array(3D, 4D, 0D) as embedding")
+    scaled = many.selectExpr("vec_id", "transform(embedding, x -> x * pow(2, vec_id % 3)) as embedding")
+    vectors = np.array([[3, 4, 0.0]] + [r.embedding for r in few.collect()])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = vectors @ vectors.T >= 0.95
+    weight = np.array([30_000] + [1] * 20)
+    want = components(range(21), np.argwhere(linked).tolist())
+    names = [0, *range(30_000, 30_020)]
+    got = near_vectors(scaled.union(few).union(lost)).toPandas()
+    assert len(got) == 30_023 and got.vec_id.isna().sum() == 3 and (got.n_links[got.vec_id.isna()] == 0).all()
+    got = got.dropna().astype({"vec_id": int, "component_id": int}).set_index("vec_id")
+    assert (got.n_links[:30_000].nunique(), got.component_id[got.index < 30_000].nunique()) == (1, 1)
+    for k, name in enumerate(names):
+        assert (got.n_links[name], got.component_id[name]) == (linked[k] @ weight - 1, names[want[k]])
+
+
 def test_pieces_hold_the_tokens_and_fill_sequences(spark, docs):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
