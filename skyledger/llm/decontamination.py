@@ -25,10 +25,11 @@ def words(text: Column) -> Column:
 
 
 def _shingles(make) -> Column:
-    """``make(five words)`` for each run of five words of the column ``words``."""
+    """``make(five words)`` for each run of five words of the column ``words``; fewer words are one run."""
     last = F.size("words") - WIDTH
+    # Places after the last word are null, which both hashing and joining pass over.
     run = lambda i: make(*[F.get("words", i + k) for k in range(WIDTH)])
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), run)).otherwise(F.array())
+    return F.when(F.size("words") > 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), run)).otherwise(F.array())
 
 
 def leaked_items(
@@ -44,8 +45,9 @@ def leaked_items(
 
     Returns ``(id_col, item_col, shared, shingles)``, one row per pair: how many
     of the item's distinct five-word shingles the document has, and how many
-    there are. Items of fewer than five words, null and empty texts, and rows
-    without an id match nothing. Repeated documents or items count once. Other
+    there are. A text of fewer than five words is one shingle, so such an item is
+    found where it is the whole document. Null and empty texts and rows without
+    an id match nothing. Repeated documents or items count once. Other
     columns are ignored, and an empty table on either side gives no rows.
     """
     space = Workspace(docs.sparkSession)
@@ -60,11 +62,11 @@ def leaked_items(
 
     # A document that has the required share lacks at most size - needed of the shingles: one more can't all be missing.
     needed = F.ceil(F.col("size") * percent / 100)
-    hashes = F.array_sort(F.transform("phrases", lambda p: F.xxhash64(F.split(p, " ")[0], *[F.split(p, " ")[k] for k in range(1, WIDTH)])))
-    sketch = item.select("item", F.ceil(F.log2("size")).alias("part"), F.slice(hashes, F.lit(1), (F.col("size") - needed + 1).cast("int")).alias("low"))
-    sketch = space.save(sketch.select("part", F.explode("low").alias("hash"), "item"), "sketches")
-    # The largest sketch hash of all partitions: nothing above it can match.
-    ceiling = sketch.groupBy("part").agg(F.max("hash").alias("top")).agg(F.max("top")).first()[0]
+    hashes = F.array_sort(F.transform("phrases", lambda p: F.xxhash64(*[F.get(F.split(p, " "), k) for k in range(WIDTH)])))
+    sketch = item.select("item", F.slice(hashes, F.lit(1), (F.col("size") - needed + 1).cast("int")).alias("low"))
+    sketch = space.save(sketch.select(F.explode("low").alias("hash"), "item"), "sketches")
+    # The largest sketch hash of all items: nothing above it can match.
+    ceiling = sketch.agg(F.max("hash")).first()[0]
     if ceiling is None:
         ceiling = -(1 << 63)
     found = (

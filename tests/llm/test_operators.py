@@ -108,13 +108,16 @@ def test_leaked_items_equal_brute_force(spark, docs, sf001):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text").union(
         spark.createDataFrame([(900, " ".join(words_from(2, 60))), (901, "one two"), (902, None), (903, "")], "item_id long, text string")
     )
-    five = lambda t: {s for s in shingles(t) if len(s) == 5}
-    want, wanted = set(), {r.item_id: five(r.text) for r in items.collect()}
+    want, wanted = set(), {r.item_id: shingles(r.text) for r in items.collect()}
     for r in table.collect():
-        own = five(r.text)
+        own = shingles(r.text)
         want |= {(r.doc_id, i, len(own & s)) for i, s in wanted.items() if s and 100 * len(own & s) >= 75 * len(s)}
     assert {(r.doc_id, r.item_id, r.shared) for r in leaked_items(table, items).collect()} == want
     assert len({d for d, i, _ in want if i == 900}) == 110
+    # Two documents are nothing but the item of two words.
+    assert len({d for d, i, _ in want if i == 901}) == 2
+    clashing = items.withColumns({"id": F.lit(1), "hash": F.lit("x"), "words": F.lit(2)})
+    assert leaked_items(docs.limit(0), clashing).isEmpty() and leaked_items(docs, clashing.limit(0)).isEmpty()
 
 
 @pytest.mark.parametrize("score,label", [(quality_scores, "quality"), (toxicity_scores, "toxic")])
