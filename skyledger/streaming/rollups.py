@@ -54,7 +54,15 @@ def _start(
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    # Each micro-batch commits every part of the state, however few rows it changes, so the state
+    # gets one part for each core. A new query takes the number from the session when it starts.
+    spark = sums.sparkSession
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(parts), max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
 
 
 # Segments ------------------------------------------------------------------------------
