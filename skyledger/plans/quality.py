@@ -90,13 +90,15 @@ def raw_segment_validation(t100: DataFrame) -> DataFrame:
     return _rule_report(t100, segment_rules()).select("rule", "rows", F.col("failing").alias("failing_rows"))
 
 
-def duplicate_extract_rows(t100: DataFrame) -> DataFrame:
+def duplicate_extract_rows(t100: DataFrame, rows_per_task: int = 750_000) -> DataFrame:
     """Per extract file: rows, distinct rows and extra copies (nothing is removed).
 
-    Copies are counted by grouping on every column with a map-side partial
-    count, so a row repeated many times is collapsed before the shuffle.
+    Copies are counted by grouping on every column. Whole rows take many times
+    their stored size in memory, so they are first dealt to tasks of about
+    ``rows_per_task`` rows, equal ones together, and only counted there.
     """
-    copies = t100.groupBy(*t100.columns).agg(F.count(F.lit(1)).alias("_n"))
+    tasks = 1 + t100.count() // rows_per_task
+    copies = t100.repartition(tasks, *t100.columns).groupBy(*t100.columns).agg(F.count(F.lit(1)).alias("_n"))
     g = copies.groupBy("source_file").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

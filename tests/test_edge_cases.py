@@ -358,3 +358,12 @@ def test_pattern_fallback_matches_reference_sql():
     pools = opex_pool_columns(["carrier", "maint_personnel", "Station Costs"])
     want = sorted((p, c) for p, cols in pools.items() for c in cols)
     assert got == want == [("labor", "maint_personnel"), ("maintenance", "maint_personnel"), ("station", "Station Costs")]
+
+
+def test_repeated_rows_are_counted_over_many_tasks(spark):
+    from skyledger.plans.quality import duplicate_extract_rows
+
+    rows = [("a.csv", 1.0, None)] * 3 + [("a.csv", None, 1.0), ("b.csv", 0.0, 2.0), ("b.csv", -0.0, 2.0), (None, None, None)]
+    table = spark.createDataFrame(rows, "source_file string, seats double, passengers double")
+    got = {tuple(r) for r in duplicate_extract_rows(table, rows_per_task=2).collect()}
+    assert got == {("a.csv", 4, 2, 2), ("b.csv", 2, 1, 1), (None, 1, 1, 0)}
