@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.shingles import set_keys, shingle_sets
 from skyledger.llm.workspace import Workspace
 from skyledger.operators.graph import connected_components
-from skyledger.session import cut_lineage
+from skyledger.session import cut_lineage, merged
 
 COLUMNS = 32
 FREQUENT = 40
@@ -165,10 +165,12 @@ def _block_pairs(crowded: DataFrame, block: int) -> DataFrame:
     comparison within itself, so it has blocks of its own, which meet only others.
     """
     mixed = crowded.groupBy("gram").agg(F.min("id").alias("hub"), F.min("component").alias("c"), F.max("component").alias("d"))
-    members = cut_lineage(crowded.join(mixed.where("c != d").select("gram", "hub"), "gram"))
+    members = cut_lineage(merged(crowded, mixed.where("c != d").select("gram", "hub"), "gram"))
     families = connected_components(members.where("id != hub").select("id", "hub").distinct(), [], "id", "hub")
-    members = members.select("id", "n", "component").distinct().join(
-        families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id"
+    members = merged(
+        members.select("id", "n", "component").distinct(),
+        families.select(F.col("node").alias("id"), F.col("component").alias("family")),
+        "id",
     )
     # A block has up to `block` documents, and fewer long ones.
     load = members.groupBy("family", "component").agg(F.sum(1 + F.col("n") / 1000).alias("load"))
@@ -181,7 +183,7 @@ def _block_pairs(crowded: DataFrame, block: int) -> DataFrame:
     )
     deal = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
     return (
-        members.join(sizes, "family")
+        merged(members, sizes, "family")
         .withColumn("own", F.when(F.col("component") == F.col("main"), F.col("others") + deal("mains")).otherwise(deal("others")))
         .withColumn("other", F.explode(F.expr("sequence(0, others + mains - 1)")))
         .where("own != other and least(own, other) < others")
@@ -189,19 +191,29 @@ def _block_pairs(crowded: DataFrame, block: int) -> DataFrame:
     )
 
 
+def _mixed(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Crowded columns whose documents are not all in one group yet, with each document's ``component``.
+
+    The other columns, such as all those within one large group of near copies, can join nothing new.
+    """
+    held = merged(crowded, groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    ends = held.groupBy("gram").agg(F.min("component").alias("c"), F.max("component").alias("d"))
+    return merged(held, ends.where("c != d").select("gram"), "gram", "left_semi")
+
+
 def _dense(crowded: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The crowded documents that share enough of a wider sketch with others to link at all.
 
     A document with a common passage and much text of its own is not among them.
     """
     ids = crowded.select("id").distinct()
-    wide = texts.join(ids, "id", "left_semi").mapInArrow(_sketches(DENSE), SKETCH)
+    wide = merged(texts, ids, "id", "left_semi").mapInArrow(_sketches(DENSE), SKETCH)
     columns = wide.select("id", "n", F.explode("low").alias("gram"))
     held = columns.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1").select("gram")
     bounds = F.array(*[F.lit(least_overlap(k, percent / 100)) for k in range(DENSE + 1)])
-    shared = columns.join(held, "gram").groupBy("id", "n").agg(F.count("*").alias("shared"))
+    shared = merged(columns, held, "gram").groupBy("id", "n").agg(F.count("*").alias("shared"))
     enough = F.col("shared") >= F.get(bounds, F.least("n", F.lit(DENSE)).cast("int"))
-    return crowded.join(shared.where(enough).select("id"), "id", "left_semi")
+    return merged(crowded, shared.where(enough).select("id"), "id", "left_semi")
 
 
 def _compared(percent: int):
@@ -226,21 +238,20 @@ def _links(pairs: DataFrame, rows: DataFrame, texts: DataFrame, percent: int, bl
     meet in one place however many pairs they form.
     """
     families = space.save(connected_components(pairs, [], "a", "b"), "families")
-    load = families.join(rows.select(F.col("id").alias("node"), "n"), "node").groupBy("component").agg(F.sum(1 + F.col("n") / 1000).alias("load"))
+    load = merged(families, rows.select(F.col("id").alias("node"), "n"), "node").groupBy("component").agg(F.sum(1 + F.col("n") / 1000).alias("load"))
     sizes = load.withColumn("blocks", F.ceil(F.col("load") / block))
     cells = 1 + int(sizes.where("blocks = 1").agg(F.sum("load")).first()[0] or 0) // block
     # Small families share cells; large ones have a cell for each two blocks that hold candidates.
     home = F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(cells)))
-    placed = families.join(sizes, "component").select(
+    placed = merged(families, sizes, "component").select(
         F.col("node").alias("id"), (F.col("blocks") > 1).alias("large"), home.alias("home"), F.pmod(F.xxhash64("id"), F.col("blocks")).alias("place")
     )
     cell = ["large", "home", "low", "high"]
-    dealt = pairs.join(placed.withColumnsRenamed({"id": "a", "place": "_a"}), "a").join(
-        placed.select(F.col("id").alias("b"), F.col("place").alias("_b")), "b"
-    )
+    dealt = merged(pairs, placed.withColumnsRenamed({"id": "a", "place": "_a"}), "a")
+    dealt = merged(dealt, placed.select(F.col("id").alias("b"), F.col("place").alias("_b")), "b")
     dealt = space.save(dealt.select("a", "b", "large", "home", F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")), "cells")
     wanted = dealt.select(F.explode(F.array("a", "b")).alias("id"), *[F.col(c).alias(c) for c in cell]).distinct()
-    found = wanted.join(texts, "id").groupBy(*cell).cogroup(dealt.groupBy(*cell)).applyInArrow(_compared(percent), "a long, b long")
+    found = merged(wanted, texts, "id").groupBy(*cell).cogroup(dealt.groupBy(*cell)).applyInArrow(_compared(percent), "a long, b long")
     return space.save(found, "links")
 
 
@@ -272,44 +283,42 @@ def near_copies(
     # 1. One row for each distinct set.
     key = ["n", "key1", "key2"]
     reps = sketches.where("n > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("id"))
-    rows = space.save(
-        sketches.drop(*key[1:]).join(reps.select("id"), "id", "left_semi"), "rows"
-    )
+    rows = space.save(merged(sketches.drop(*key[1:]), reps.select("id"), "id", "left_semi"), "rows")
 
     # 2. Candidate pairs from shared columns, with the number of columns that they share.
     entries = rows.select("id", "n", F.explode("low").alias("gram"))
     hub = F.min_by(F.struct("id", "n"), F.xxhash64("id", "gram"))
     shared = space.save(entries.groupBy("gram").agg(F.count("*").alias("docs"), hub.alias("hub")).where("docs > 1"), "shared")
-    postings = space.save(entries.join(shared.drop("hub"), "gram"), "postings")
+    postings = space.save(merged(entries, shared.drop("hub"), "gram"), "postings")
     within = _pairs(postings.where(F.col("docs") <= frequent), percent)
     often = postings.where(F.col("docs") > frequent).groupBy("id").agg(F.count("*").alias("often"))
     hubs = shared.where(F.col("docs") > frequent).select("gram", "hub")
-    first = rows.select("id", "n", F.explode(F.slice("low", 1, FIRST)).alias("gram")).join(hubs, "gram").where("id != hub.id")
+    first = merged(rows.select("id", "n", F.explode(F.slice("low", 1, FIRST)).alias("gram")), hubs, "gram").where("id != hub.id")
     pairs = _likely(within, often, percent, columns).union(_ordered(first, percent)).distinct()
 
     pairs = space.save(pairs, "pairs")
     crowded = space.save(_crowded(postings, percent, columns, frequent), "crowded")
 
-    # The texts that are still needed, fetched once. Spark knows the size of the stored ids when it plans this join.
+    # The texts that are still needed, fetched once.
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded.select("id")).distinct()
-    texts = space.save(texts.join(space.save(ids, "ids"), "id", "left_semi"), "texts")
+    texts = space.save(merged(texts, ids, "id", "left_semi"), "texts")
 
     # 3. Exact overlaps.
     links = _links(pairs, rows, texts, percent, block, space)
     groups = space.save(connected_components(links, [], "a", "b"), "groups")
 
     # 4. Links that only frequent columns show.
-    crowded = _dense(crowded, texts, percent).join(groups.withColumnRenamed("node", "id"), "id", "left")
-    crowded = space.save(crowded.withColumn("component", F.coalesce("component", "id")), "dense")
+    crowded = space.save(_mixed(crowded, groups), "mixed")
+    crowded = space.save(_dense(crowded, texts, percent), "dense")
     meet = space.save(_block_pairs(crowded, block), "block-pairs")
-    full = texts.join(meet.select("id").distinct(), "id", "left_semi").mapInArrow(_full_sets, "id long, grams array<long>")
-    late = meet.join(full, "id").groupBy("family", "low", "high").applyInArrow(_joined_groups(percent), "a long, b long")
+    full = merged(texts, meet.select("id").distinct(), "id", "left_semi").mapInArrow(_full_sets, "id long, grams array<long>")
+    late = merged(meet, full, "id").groupBy("family", "low", "high").applyInArrow(_joined_groups(percent), "a long, b long")
     groups = connected_components(links.union(space.save(late, "links-late")), [], "a", "b")
 
-    found = reps.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
+    found = merged(reps, groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
         *key, F.coalesce("component", "id").alias("component_id")
     )
-    return sketches.drop("low").join(found, key, "left").select(
+    return merged(sketches.drop("low"), found, key, "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
 
@@ -339,6 +348,6 @@ def _likely(pairs: DataFrame, often: DataFrame, percent: int, columns: int) -> D
     """Drop pairs that share too few columns, even if they share all frequent ones that both have (``often``)."""
     enough = least_overlap(columns, percent / 100)
     of = lambda side: often.select(F.col("id").alias(side), F.col("often").alias(f"_{side}"))
-    counted = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    counted = merged(merged(pairs, of("a"), "a", "left"), of("b"), "b", "left")
     both = F.col("both") + F.least(F.coalesce("_a", F.lit(0)), F.coalesce("_b", F.lit(0)))
     return counted.where((F.col("n") < columns) | (both >= enough)).select("a", "b")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import cut_lineage
+from skyledger.session import cut_lineage, merged
 
 
 def connected_components(
@@ -37,16 +37,16 @@ def connected_components(
     while True:
         # Neighbour minimum: each node takes the smallest label seen across its edges.
         near = (
-            und.join(labels.select(*g, F.col("node").alias("b"), "label"), [*g, "b"])
+            merged(und, labels.select(*g, F.col("node").alias("b"), "label"), [*g, "b"])
             .groupBy(*g, F.col("a").alias("node"))
             .agg(F.min("label").alias("near"))
         )
-        step = labels.join(near, [*g, "node"]).select(
+        step = merged(labels, near, [*g, "node"]).select(
             *g, "node", F.col("label").alias("old"), F.least("label", "near").alias("label")
         )
         # Pointer jumping: follow the label to the label it had itself.
         own = labels.select(*g, F.col("node").alias("label"), F.col("label").alias("next"))
-        step = step.join(own, [*g, "label"]).select(*g, "node", "old", F.least("label", "next").alias("label"))
+        step = merged(step, own, [*g, "label"]).select(*g, "node", "old", F.least("label", "next").alias("label"))
         step = cut_lineage(step)
         labels = step.drop("old")
         if step.where("label != old").isEmpty():

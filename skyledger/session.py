@@ -61,3 +61,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return it with a short plan."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def merged(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, always by sorting them.
+
+    Spark would send a side that it takes for small whole to every machine,
+    through the driver, where packed numbers need many times their stored size.
+    """
+    return left.join(right.hint("merge"), on, how)

@@ -15,7 +15,7 @@ from corpus_pipeline import keep_good
 from skyledger.llm import chat
 from skyledger.llm.decontamination import leaked_items
 from skyledger.llm.epsilon_join import near_vectors
-from skyledger.llm.ngram_join import near_copies
+from skyledger.llm.ngram_join import _mixed, near_copies
 from skyledger.llm.packing import best_fit, empty_bins, pack_documents, training_sequences
 from skyledger.llm.quality import quality_scores
 from skyledger.llm.sharding import shard_documents
@@ -97,6 +97,16 @@ def test_near_copies_in_a_large_group_of_edited_versions(spark, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_copies(texts)
 
 
+def test_near_copies_send_no_table_through_the_driver(docs):
+    assert "Broadcast" not in near_copies(docs)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_columns_within_one_group_of_near_copies_are_done(spark):
+    crowded = spark.createDataFrame([(1, 9, 70), (2, 9, 70), (2, 9, 80), (3, 9, 80)], "id long, n long, gram long")
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    assert sorted((r.gram, r.id, r.component) for r in _mixed(crowded, groups).collect()) == [(80, 2, 1), (80, 3, 3)]
+
+
 def test_near_copies_on_the_odd_table(spark, odd):
     table = spark.read.parquet(f"{odd}/documents.parquet")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(table).collect()}
