@@ -1,8 +1,9 @@
 """Connected components of many small graphs at once, by iterative minimum-label propagation.
 
 Each round every node takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), which roughly
-halves the remaining distance per round. Rounds are joins and aggregates over
+neighbours and passes it on to the node that its old label names, so that whole
+groups move at once. Then it jumps to its label's label (pointer jumping), which
+roughly halves the remaining distance per round. Rounds are joins and aggregates over
 the edge and label tables, and go on until no label changes. Each round's
 labels go to the reliable checkpoint folder, so a lost executor never replays
 the whole iteration.
@@ -41,8 +42,11 @@ def connected_components(
             .groupBy(*g, F.col("a").alias("node"))
             .agg(F.min("label").alias("near"))
         )
-        step = merged(labels, near, [*g, "node"]).select(
-            *g, "node", F.col("label").alias("old"), F.least("label", "near").alias("label")
+        step = merged(labels, near, [*g, "node"]).select(*g, "node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        # The node that a label names takes the smallest label that its followers have found.
+        found = F.explode(F.array(F.struct("node", "old", "label"), F.struct(F.col("old").alias("node"), F.lit(None).alias("old"), "label")))
+        step = step.select(*g, found.alias("found")).groupBy(*g, F.col("found.node").alias("node")).agg(
+            F.max("found.old").alias("old"), F.min("found.label").alias("label")
         )
         # Pointer jumping: follow the label to the label it had itself.
         own = labels.select(*g, F.col("node").alias("label"), F.col("label").alias("next"))

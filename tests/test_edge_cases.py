@@ -287,6 +287,20 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{("m", k): 0 for k in range(61)}, ("n", 5): 5, ("n", 7): 5}
 
 
+def test_components_of_a_shuffled_chain_take_few_rounds(spark, monkeypatch):
+    import random
+
+    from skyledger.operators import graph
+
+    rounds, cut = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    ids = random.Random(5).sample(range(200), 200)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    got = graph.connected_components(edges, []).collect()
+    assert sorted(r.node for r in got) == list(range(200)) and {r.component for r in got} == {0}
+    assert len(rounds) < 20
+
+
 def test_fuel_shock_job_stores_shocked_pools_beside_baseline(spark, sf001, workdir):
     from skyledger import jobs
 
