@@ -49,20 +49,43 @@ def _start(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    many_groups: bool = False,
 ) -> StreamingQuery:
     w = sums.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    # Each micro-batch commits every part of the state, however few rows it changes, so the state
-    # gets one part for each core. A new query takes the number from the session when it starts.
+    # A new query takes these settings from the session when it starts.
     spark = sums.sparkSession
-    parts = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", min(int(parts), max(1, spark.sparkContext.defaultParallelism)))
+    settings = _state_settings(spark, many_groups)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         return w.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _state_settings(spark: SparkSession, many_groups: bool) -> dict[str, str]:
+    """How a new query keeps its sums.
+
+    Each micro-batch commits every part of the state, however few rows it changes,
+    so the state gets one part for each core. The default store holds all groups in
+    memory, in two versions; ``many_groups`` keeps them in RocksDB on the executors'
+    disks, where a commit uploads only what has changed.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {"spark.sql.shuffle.partitions": str(min(parts, max(1, spark.sparkContext.defaultParallelism)))}
+    if many_groups:
+        store = "spark.sql.streaming.stateStore"
+        settings[f"{store}.providerClass"] = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        settings[f"{store}.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return settings
 
 
 # Segments ------------------------------------------------------------------------------
@@ -148,7 +171,7 @@ def start_fare_sample_rollup(stream: DataFrame, store: str, checkpoint: str, ava
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_partitions(batch, store, FARE_SUM_KEYS, ["year", "quarter"])
 
-    return _start(fare_sums_stream(stream), sink, checkpoint, available_now)
+    return _start(fare_sums_stream(stream), sink, checkpoint, available_now, many_groups=True)
 
 
 def read_fare_sample_rollup(spark: SparkSession, store: str) -> DataFrame:
