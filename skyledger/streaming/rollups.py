@@ -39,7 +39,12 @@ def merge_partitions(updates: DataFrame, path: str, keys: Sequence[str], partiti
         stored = read_partitioned(updates.sparkSession, path, updates.schema).where(reduce(or_, same)).alias("old")
         replaced = reduce(and_, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in keys])
         kept = stored.join(updates.select(*keys).alias("new"), replaced, "left_anti")
-        write_partitioned(kept.unionByName(updates), path, partition_cols)
+        # Each partition's rows go to a few tasks, and all partitions together to one task for each
+        # core. Otherwise every task would write a file into every partition.
+        cores = max(1, updates.sparkSession.sparkContext.defaultParallelism)
+        part = F.pmod(F.xxhash64(*keys), F.lit(-(-cores // len(touched))))
+        rows = kept.unionByName(updates).repartition(cores, *partition_cols, part)
+        write_partitioned(rows, path, partition_cols)
     return touched
 
 
