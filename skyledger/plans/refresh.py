@@ -50,7 +50,8 @@ def store_fact(df: DataFrame, store: str, name: str, carrier: str, replace: str
 
     Other months stay, but for those that ``replace`` names (``"all"``: every one).
     """
-    return write_partitioned(df.select(*FACT_SCHEMAS[name].names), table_path(store, name, carrier), replace=replace)
+    rows = df.select(*FACT_SCHEMAS[name].names).hint("rebalance", "month")
+    return write_partitioned(rows, table_path(store, name, carrier), replace=replace)
 
 
 def write_memo_reports(econ: DataFrame, store: str, month: str, carrier: str = "WN") -> None:
