@@ -296,6 +296,15 @@ def _cast_text(c, dtype: T.DataType):
     return F.trim(c).try_cast(dtype)
 
 
+def _opened(name: str) -> property:
+    """An input that is opened at its first use, and that can be replaced by another."""
+
+    def put(self: Extracts, table: DataFrame) -> None:
+        self._sources[name] = table
+
+    return property(lambda self: self._table(name), put)
+
+
 class Extracts:
     """The raw inputs of one run, each opened when a job first uses it.
 
@@ -315,11 +324,11 @@ class Extracts:
             self._sources[name] = self._sources[name]()
         return self._sources[name]
 
-    t100 = property(lambda self: self._table("t100"))
-    db1b = property(lambda self: self._table("db1b"))
-    p12a = property(lambda self: self._table("p12a"))
-    p52 = property(lambda self: self._table("p52"))
-    scenarios = property(lambda self: self._table("scenarios"))
+    t100 = _opened("t100")
+    db1b = _opened("db1b")
+    p12a = _opened("p12a")
+    p52 = _opened("p52")
+    scenarios = _opened("scenarios")
 
     def quarter_of(self, month: str) -> Extracts:
         """The same extracts with only the quarter of a ``YYYY-MM`` month; the filters reach the scans.
